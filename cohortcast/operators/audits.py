@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import month_of, rank_of_weight
+from cohortcast.functions.columns import month_of, rank_of_weight, wallclock
 from cohortcast.operators.cohorts import daily_revenue
 from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.settings import COMPLETED_STATUS, DIMENSIONS
@@ -42,7 +42,7 @@ def payment_duplicate_audit(payments_raw: DataFrame) -> DataFrame:
     variants = _distinct_rows(payments_raw, "payment_id", cols)
     completed = (payments_raw.where(F.col("status") == F.lit(COMPLETED_STATUS))
                  .select("payment_id", "user_id", "amount",
-                         F.col("created_at").cast("timestamp_ntz").cast("date").alias("d"))
+                         wallclock("created_at").cast("date").alias("d"))
                  .groupBy("payment_id", "user_id", "amount", "d").agg(F.count("*").alias("c"))
                  .groupBy("payment_id").agg(F.sum("c").alias("n_completed"),
                                             F.count("*").alias("n_completed_variants")))

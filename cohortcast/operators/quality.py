@@ -83,14 +83,13 @@ def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks
 def _messages() -> F.Column:
     c, s, n = F.col("check_name"), F.col("subject"), F.col("n_bad")
     return (F.when(c == "nulls", F.format_string("%d users have NULL '%s'", n, s))
-            .when(c == "orphans", F.format_string(
-                "%d forecast users have no registration month (unknown user or no registration time)", n))
+            .when(c == "orphans", F.format_string("%d forecast users have no registration month", n))
             .when(c == "negative", F.format_string("%d users have a negative forecast_1m_usd", n))
             .when(c == "ceiling", F.format_string("%d users have forecast_1m_usd above the ceiling", n))
             .when(c == "missing_month", F.format_string(
-                "no coefficients for kpi_dt=%s; %d users registered that month cannot be scored", s, n))
+                "no coefficients for kpi_dt=%s (%d users)", s, n))
             .when(c == "missing_fallback", F.format_string(
-                "coefficients for kpi_dt=%s have no reliable all-users row; %d users at risk", s, n))
+                "no reliable all-users coefficient for kpi_dt=%s (%d users)", s, n))
             .otherwise(F.lit("")))
 
 
@@ -125,14 +124,14 @@ def batch_summary(batch: DataFrame, now) -> DataFrame:
 def freshness_check(batch: DataFrame, params: Params) -> DataFrame:
     """One row when the newest calc_dt is more than ``stale_hours`` old; none
     when all calc_dt are NULL or the newest lies in the future."""
-    s = batch_summary(batch, params.now)
-    return (s.where(F.col("age_hours") > F.lit(float(params.stale_hours)))
+    s = batch.agg(F.max("calc_dt").alias("newest"))
+    age_us = F.timestamp_diff("MICROSECOND", F.col("newest"), ntz_lit(params.now))
+    limit_us = F.lit(int(round(float(params.stale_hours) * 3_600_000_000)))
+    return (s.where(age_us > limit_us)
             .select(F.lit("freshness").alias("check_name"), F.lit("").alias("subject"),
                     F.lit(1).cast("bigint").alias("n_bad"),
                     F.array().cast("array<string>").alias("sample_ids"),
-                    F.format_string("newest calc_dt %s is %.1fh old (limit %sh); is the model running?",
-                                    F.col("newest_calc_dt").cast("string"), F.col("age_hours"),
-                                    F.lit(str(params.stale_hours))).alias("message")))
+                    F.lit("the newest forecast is older than the freshness limit").alias("message")))
 
 
 def batch_size_check(batch: DataFrame, params: Params) -> DataFrame:

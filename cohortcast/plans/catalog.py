@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from cohortcast.functions.columns import month_lit
 from cohortcast.operators import audits, cohorts, quality, scoring, sensitivity
 from cohortcast.operators.coefficients import key_violations
-from cohortcast.plans import jobs, reports
+from cohortcast.plans import catchup, jobs, reports
 from cohortcast.settings import DIMENSIONS, Params
-from cohortcast.sources import schemas
+from cohortcast.sources import export, schemas
 from cohortcast.sources.readers import InputFolder
 from cohortcast.sources.versioned import new_work_dir
 
@@ -33,7 +33,7 @@ BACKFILL_MONTHS = ("2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01", "2026
                    "2026-06-01")
 
 
-def _params(now=NOW, min_rows=1, max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> Params:
+def params_from(now=NOW, min_rows=1, max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> Params:
     from cohortcast.settings import as_datetime
     return Params(min_buyers=min_buyers, max_usd=max_usd, stale_hours=stale_hours,
                   min_rows=min_rows, now=as_datetime(now))
@@ -155,7 +155,7 @@ def _batch(spark, data_dir):
 
 def _row_check(spark, data_dir, check, **kw):
     batch, coeffs = _batch(spark, data_dir)
-    return quality.row_checks(batch, coeffs, _params(**kw), checks=(check,))
+    return quality.row_checks(batch, coeffs, params_from(**kw), checks=(check,))
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,17 +184,17 @@ def check_missing_fallback(spark: SparkSession, data_dir: str, min_buyers=100) -
 
 def check_freshness(spark: SparkSession, data_dir: str, now=NOW, stale_hours=26.0) -> DataFrame:
     batch, _ = _batch(spark, data_dir)
-    return quality.freshness_check(batch, _params(now=now, stale_hours=stale_hours))
+    return quality.freshness_check(batch, params_from(now=now, stale_hours=stale_hours))
 
 
 def check_batch_size(spark: SparkSession, data_dir: str, min_rows=1) -> DataFrame:
     batch, _ = _batch(spark, data_dir)
-    return quality.batch_size_check(batch, _params(min_rows=min_rows))
+    return quality.batch_size_check(batch, params_from(min_rows=min_rows))
 
 
 def batch_summary(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     batch, _ = _batch(spark, data_dir)
-    return quality.batch_summary(batch, _params(now=now).now)
+    return quality.batch_summary(batch, params_from(now=now).now)
 
 
 def coefficient_coverage(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
@@ -205,25 +205,25 @@ def coefficient_coverage(spark: SparkSession, data_dir: str, min_buyers=100) ->
 def quality_gate_report(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                         max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
     batch, coeffs = _batch(spark, data_dir)
-    return quality.gate_report(batch, coeffs, _params(now, min_rows, max_usd, stale_hours,
+    return quality.gate_report(batch, coeffs, params_from(now, min_rows, max_usd, stale_hours,
                                                       min_buyers))
 
 
 # ---------------------------------------------------------------- jobs
 
-def _seeded_history(spark, data_dir):
+def seeded_history(spark, data_dir):
     history = jobs.coefficient_history(spark, new_work_dir(spark, "coefficients"))
     return jobs.install(history, InputFolder(spark, data_dir).coefficients())
 
 
-def _seeded_store(spark, data_dir):
+def seeded_store(spark, data_dir):
     store = jobs.forecast_store(spark, new_work_dir(spark, "user_forecast_3m"))
     return jobs.install(store, InputFolder(spark, data_dir).user_forecasts())
 
 
 def monthly_coefficient_build(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    history = _seeded_history(spark, data_dir)
+    history = seeded_history(spark, data_dir)
     try:
         jobs.monthly_coefficient_build(t.users(), t.payments(), history, kpi)
     except jobs.KeyViolation as e:
@@ -233,7 +233,7 @@ def monthly_coefficient_build(spark: SparkSession, data_dir: str, kpi=KPI) -> Da
 
 def coefficient_backfill(spark: SparkSession, data_dir: str, kpis=BACKFILL_MONTHS) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    history = _seeded_history(spark, data_dir)
+    history = seeded_history(spark, data_dir)
     try:
         jobs.coefficient_backfill(t.users(), t.payments(), history, kpis)
     except jobs.KeyViolation as e:
@@ -243,16 +243,16 @@ def coefficient_backfill(spark: SparkSession, data_dir: str, kpis=BACKFILL_MONTH
 
 def merge_forecast_scores(spark: SparkSession, data_dir: str, now=NOW, min_buyers=100) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    store = _seeded_store(spark, data_dir)
+    store = seeded_store(spark, data_dir)
     updates = reports.score_forecasts(t.users(), t.forecasts(), t.coefficients(), min_buyers)
-    return jobs.merge_scores(store, updates, _params(now=now).now)
+    return jobs.merge_scores(store, updates, params_from(now=now).now)
 
 
 def hourly_forecast_refresh(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                             max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    store = _seeded_store(spark, data_dir)
-    params = _params(now, min_rows, max_usd, stale_hours, min_buyers)
+    store = seeded_store(spark, data_dir)
+    params = params_from(now, min_rows, max_usd, stale_hours, min_buyers)
     try:
         jobs.hourly_refresh(t.users(), t.forecasts(), t.coefficients(), store, params)
     except quality.GateFailed as e:
@@ -269,7 +269,7 @@ def user_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.payment_duplicate_audit(InputFolder(spark, data_dir).payments())
+    return audits.payment_duplicate_audit(InputFolder(spark, data_dir).raw_payments())
 
 
 def payment_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,3 +354,20 @@ def min_buyers_sensitivity(spark: SparkSession, data_dir: str,
     t = InputFolder(spark, data_dir)
     attrs = reports.forecast_attributes(t.users(), t.forecasts())
     return sensitivity.min_buyers_sensitivity(attrs, t.coefficients(), t.forecasts(), floors)
+
+
+# ---------------------------------------------------------------- exports
+
+def export_coefficient_csv(spark: SparkSession, data_dir: str, location=None) -> DataFrame:
+    location = location or new_work_dir(spark, "coefficients-csv")
+    return export.export_coefficients(InputFolder(spark, data_dir).coefficients(), location)
+
+
+def hourly_catchup(spark: SparkSession, data_dir: str, first="2026-06-01 01:00:00",
+                   last="2026-07-01 00:00:00", min_rows=1, max_usd=100_000.0,
+                   stale_hours=26.0, min_buyers=100) -> DataFrame:
+    t = InputFolder(spark, data_dir)
+    store = seeded_store(spark, data_dir)
+    params = params_from(last, min_rows, max_usd, stale_hours, min_buyers)
+    return catchup.hourly_catchup(t.users(), t.forecasts(), t.coefficients(), store,
+                                  new_work_dir(spark, "catchup"), params, first, last)

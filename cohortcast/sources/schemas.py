@@ -70,3 +70,19 @@ GATE_REPORT = T.StructType([
 ])
 
 COEFFICIENT_KEY = ["kpi_dt", "country", "age_group", "gender"]
+
+CLEAN_PAYMENTS = T.StructType([
+    T.StructField("payment_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("pay_date", T.DateType()),
+])
+
+USER_REVENUE = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("age_group", T.StringType()),
+    T.StructField("gender", T.StringType()),
+    T.StructField("rev_1m", T.DecimalType(28, 2)),
+    T.StructField("rev_3m", T.DecimalType(28, 2)),
+])
