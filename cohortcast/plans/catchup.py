@@ -111,7 +111,8 @@ def gate_by_hour(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame
         "user_id", F.explode(F.array(*[F.struct(F.lit("nulls").alias("check_name"),
                                                  F.lit(c).alias("subject"))
                                        for c in (*DIMENSIONS, "reg_month")]
-                                     + [F.struct(F.lit("orphans"), F.lit(""))])).alias("x"))
+                                     + [F.struct(F.lit("orphans").alias("check_name"),
+                                                 F.lit("").alias("subject"))])).alias("x"))
         .select("user_id", "x.check_name", "x.subject", F.lit(1).cast("bigint").alias("cnt")))
     static_events = (static_flags.unionByName(unknown_flags).join(firsts, "user_id")
                      .select(F.col("first_k").alias("k"), "check_name", "subject",
