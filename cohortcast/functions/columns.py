@@ -96,6 +96,13 @@ def rank_of_weight(weight: Column) -> Column:
     return expr.cast("int")
 
 
+def literal_table(spark, name: str, values, type_name: str):
+    """A one-column table of constant values, built in the JVM (no Python
+    worker is needed to scan it)."""
+    items = [F.lit(v).cast(type_name) for v in values]
+    return spark.range(1).select(F.explode(F.array(*items)).alias(name))
+
+
 def null_safe_key_equal(left, right, columns) -> Column:
     """Conjunction of ``left.c <=> right.c`` over ``columns``."""
     cond = None

@@ -69,8 +69,9 @@ def mature_cohorts(users: DataFrame, kpi_months: DataFrame) -> DataFrame:
 
     A user registered in month M belongs to the cohorts of M + 4 and M + 5
     months, so each users row is expanded to those two candidates and kept
-    where the month was requested. ``kpi_months`` is bounded by the caller's
-    month list, so it is broadcast.
+    where the month was requested. ``kpi_months`` holds calendar months (a
+    semi join needs no de-duplication), at most a few hundred rows, so it is
+    broadcast.
     """
     reg = registrations(users).where(F.col("reg_date").isNotNull())
     candidates = reg.select(
@@ -78,11 +79,38 @@ def mature_cohorts(users: DataFrame, kpi_months: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.add_months("reg_month", n)
                             for n in range(COHORT_END_MONTHS + 1, COHORT_START_MONTHS + 1)]))
         .alias("kpi_dt"))
-    months = F.broadcast(kpi_months.select("kpi_dt").distinct())
+    months = F.broadcast(kpi_months.select("kpi_dt"))
     return (candidates.join(months, "kpi_dt", "left_semi")
             .select("kpi_dt", "user_id", *ATTRS, "reg_date"))
 
 
+def payment_date_bounds(kpi_months):
+    """The calendar days on which a payment can count for any of the KPI
+    months ``kpi_months`` (a list of first days): from the earliest cohort
+    start to the last registration day of the latest cohort plus 89 days."""
+    import datetime as dt
+    lo = min(kpi_months)
+    hi = max(kpi_months)
+    start = _add_months(lo, -COHORT_START_MONTHS)
+    last_reg = _add_months(hi, -COHORT_END_MONTHS) - dt.timedelta(days=1)
+    return start, last_reg + dt.timedelta(days=THREE_MONTH_DAYS[1])
+
+
+def _add_months(d, n):
+    import datetime as dt
+    m = d.month - 1 + n
+    return dt.date(d.year + m // 12, m % 12 + 1, 1)
+
+
+def within_dates(clean: DataFrame, bounds) -> DataFrame:
+    """Clean payments dated within ``bounds``. Applied after de-duplication,
+    so the survivor of every payment id is unchanged; for buyer-based outputs
+    this drops only payments that no revenue window can count."""
+    lo, hi = bounds
+    return clean.where(F.col("pay_date").between(F.lit(lo.isoformat()).cast("date"),
+                                                 F.lit(hi.isoformat()).cast("date")))
+
+
 def revenue_windows(cohort: DataFrame, clean: DataFrame, how: str = "inner") -> DataFrame:
     """First-month and three-month revenue per (kpi_dt, user_id, attributes).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import rank_of_weight
+from cohortcast.functions.columns import literal_table, rank_of_weight
 from cohortcast.operators import scoring
 
 
@@ -29,7 +29,7 @@ def min_buyers_sensitivity(attrs: DataFrame, coefficients: DataFrame, forecasts:
               .agg(F.count("*").alias("users")))
     n_users = forecasts.select("user_id").distinct().agg(F.count("*")).scalar()
     scored = best.groupBy("min_buyers").agg(F.count("*").alias("scored"))
-    all_floors = forecasts.sparkSession.createDataFrame([(f,) for f in floors], "min_buyers bigint")
+    all_floors = literal_table(forecasts.sparkSession, "min_buyers", floors, "bigint")
     unscored = (all_floors.join(scored, "min_buyers", "left")
                 .select("min_buyers", F.lit(0).alias("rank"),
                         (n_users - F.coalesce(F.col("scored"), F.lit(0))).alias("users"))

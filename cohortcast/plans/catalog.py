@@ -83,7 +83,7 @@ def coefficient_report(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame
 
 def segment_revenue_cube(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    return reports.revenue_cube(t.users(), t.payments(), reports.month_table(spark, kpi))
+    return reports.revenue_cube(t.users(), t.payments(), reports.month_table(spark, kpi), kpi)
 
 
 def cohort_conversion_cube(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
@@ -93,7 +93,7 @@ def cohort_conversion_cube(spark: SparkSession, data_dir: str, kpi=KPI) -> DataF
 
 def coefficient_key_violations(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    rows = reports.coefficient_table(t.users(), t.payments(), reports.month_table(spark, kpi))
+    rows = reports.coefficients_for(t.users(), t.payments(), kpi)
     return key_violations(rows, schemas.COEFFICIENT_KEY)
 
 
@@ -305,7 +305,7 @@ def coefficient_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coefficient_reconciliation(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    computed = reports.coefficient_table(t.users(), t.payments(), reports.month_table(spark, kpi))
+    computed = reports.coefficients_for(t.users(), t.payments(), kpi)
     stored = t.coefficients().where(F.col("kpi_dt") == month_lit(kpi))
     return audits.coefficient_reconciliation(computed, stored)
 

@@ -139,8 +139,9 @@ def gate_by_hour(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame
     off_events = (vflags.where(F.col("next_k").isNotNull())
                   .select(F.col("next_k").alias("k"), "x.check_name", "x.subject",
                           (-F.col("m")).alias("delta")))
-    seed = spark.createDataFrame([(0, "batch_size", "", 0)],
-                                 "k int, check_name string, subject string, delta bigint")
+    seed = spark.range(1).select(F.lit(0).cast("bigint").alias("k"),
+                                 F.lit("batch_size").alias("check_name"), F.lit("").alias("subject"),
+                                 F.lit(0).cast("bigint").alias("delta"))
     events = (static_events.unionByName(size_events).unionByName(on_events)
               .unionByName(off_events).unionByName(seed)
               .groupBy("k", "check_name", "subject").agg(F.sum("delta").alias("delta")))
@@ -197,5 +198,5 @@ def hourly_catchup(users: DataFrame, forecasts: DataFrame, coefficients: DataFra
         return store.read()
     visible = forecasts.where(F.col("calc_dt").isNull() | (F.col("calc_dt") < ntz_lit(last_pass)))
     jobs.hourly_refresh(users, visible, coefficients, store, params.with_(now=last_pass))
-    progress.commit(spark.createDataFrame([(last_pass,)], PROGRESS))
+    progress.commit(spark.range(1).select(ntz_lit(last_pass).alias("applied_hour")))
     return store.read()

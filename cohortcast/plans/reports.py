@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import month_lit
+from cohortcast.functions.columns import literal_table, month_lit
 from cohortcast.operators import cohorts, quality, scoring
 from cohortcast.operators.coefficients import coefficients_from_cube, segment_cube
 from cohortcast.settings import DIMENSIONS, month_start
@@ -15,41 +15,63 @@ ATTRS = list(DIMENSIONS)
 
 def month_table(spark: SparkSession, kpis) -> DataFrame:
     """A one-column (kpi_dt) table of the distinct months that ``kpis`` name."""
+    months = month_list(kpis)
+    return literal_table(spark, "kpi_dt", [m.isoformat() for m in months], "date")
+
+
+def month_list(kpis):
     if isinstance(kpis, (str,)) or not hasattr(kpis, "__iter__"):
         kpis = [kpis]
-    months = sorted({month_start(k) for k in kpis})
-    return spark.createDataFrame([(m,) for m in months], "kpi_dt date")
+    return sorted({month_start(k) for k in kpis})
+
 
+def clean_for_months(payments: DataFrame, kpis=None) -> DataFrame:
+    """Clean payments, narrowed to the days that can count for ``kpis`` when
+    the months are known up front."""
+    clean = cohorts.clean_payments(payments)
+    if kpis is None:
+        return clean
+    return cohorts.within_dates(clean, cohorts.payment_date_bounds(month_list(kpis)))
 
-def monthly_buyers(users: DataFrame, payments: DataFrame, months: DataFrame) -> DataFrame:
+
+def monthly_buyers(users: DataFrame, payments: DataFrame, months: DataFrame,
+                   kpis=None) -> DataFrame:
     cohort = cohorts.mature_cohorts(users, months)
-    revenue = cohorts.revenue_windows(cohort, cohorts.clean_payments(payments))
+    revenue = cohorts.revenue_windows(cohort, clean_for_months(payments, kpis))
     return cohorts.buyers_only(revenue)
 
 
-def revenue_cube(users: DataFrame, payments: DataFrame, months: DataFrame) -> DataFrame:
-    """Buyer counts and revenue sums per segment for every month in ``months``."""
-    return segment_cube(monthly_buyers(users, payments, months), months)
+def revenue_cube(users: DataFrame, payments: DataFrame, months: DataFrame,
+                 kpis=None) -> DataFrame:
+    """Buyer counts and revenue sums per segment for every month in ``months``;
+    ``kpis`` lists the same months when they are known up front."""
+    return segment_cube(monthly_buyers(users, payments, months, kpis), months)
 
 
-def coefficient_table(users: DataFrame, payments: DataFrame, months: DataFrame) -> DataFrame:
+def coefficient_table(users: DataFrame, payments: DataFrame, months: DataFrame,
+                      kpis=None) -> DataFrame:
     """Coefficient rows for every month in ``months``, in one pass over the
     payments: one de-duplication, one join and one eight-way grouping."""
-    return coefficients_from_cube(revenue_cube(users, payments, months))
+    return coefficients_from_cube(revenue_cube(users, payments, months, kpis))
+
+
+def coefficients_for(users: DataFrame, payments: DataFrame, kpis) -> DataFrame:
+    """Coefficient rows of the listed months (any dates in them)."""
+    months = month_table(users.sparkSession, kpis)
+    return coefficient_table(users, payments, months, kpis)
 
 
 def coefficient_report(users: DataFrame, payments: DataFrame, kpi) -> DataFrame:
     """Coefficients of KPI month ``kpi`` (any date in it), ordered by segment;
     roll-ups sort first because ``''`` does."""
-    months = month_table(users.sparkSession, kpi)
-    return coefficient_table(users, payments, months).orderBy(*ATTRS)
+    return coefficients_for(users, payments, kpi).orderBy(*ATTRS)
 
 
 def cohort_conversion_cube(users: DataFrame, payments: DataFrame, kpi) -> DataFrame:
     """Cohort members, first-month buyers and conversion per segment."""
     months = month_table(users.sparkSession, kpi)
     cohort = cohorts.mature_cohorts(users, months)
-    per_member = cohorts.revenue_windows(cohort, cohorts.clean_payments(payments), how="left")
+    per_member = cohorts.revenue_windows(cohort, clean_for_months(payments, kpi), how="left")
     cube = (per_member.select("kpi_dt", *ATTRS, (F.col("rev_1m") > 0).alias("is_buyer"))
             .groupingSets([[*s] for s in _subsets()], "kpi_dt", *ATTRS)
             .agg(F.grouping_id().cast("int").alias("grouping_level"),
@@ -88,8 +110,7 @@ def forecast_report(users: DataFrame, payments: DataFrame, forecasts: DataFrame,
                     min_buyers: int) -> DataFrame:
     """Forecasts of users registered in ``kpi``'s month, scored with that
     month's coefficients computed inline from payments; ordered by user_id."""
-    months = month_table(users.sparkSession, kpi)
-    coeffs = coefficient_table(users, payments, months)
+    coeffs = coefficients_for(users, payments, kpi)
     attrs = forecast_attributes(users, forecasts).where(F.col("reg_month") == month_lit(kpi))
     reliable = scoring.reliable_segments(coeffs, min_buyers)
     return scoring.score(attrs, reliable, small_segments=False).orderBy("user_id")
