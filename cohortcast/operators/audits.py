@@ -267,3 +267,40 @@ def forecast_quantiles_by_month(attrs: DataFrame, accuracy: int = 10_000) -> Dat
             .agg(F.count("*").alias("n"), q.alias("q"), F.max(v).alias("max_usd"))
             .select("reg_month", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"), "max_usd"))
+
+
+def forecast_backtest(stored: DataFrame, users: DataFrame, clean: DataFrame, as_of) -> DataFrame:
+    """Stored three-month forecasts against the revenue the same users earned
+    in days 0-89 after registration, per registration month.
+
+    Only users whose 90-day window has ended before ``as_of`` count, each
+    once, at the earliest registration date among their users rows.
+    ``bias`` is ``sum(forecast) / sum(actual) - 1`` (NULL when nothing was
+    earned); ``mean_abs_error`` is the
+    mean of ``|forecast - actual|`` per user.
+    """
+    import datetime as dt
+
+    from cohortcast.settings import THREE_MONTH_DAYS, as_datetime
+    last_reg = as_datetime(as_of).date() - dt.timedelta(days=THREE_MONTH_DAYS[1] + 1)
+    first = (users.select("user_id", F.col("registered_at").cast("date").alias("reg_date"))
+             .where(F.col("reg_date").isNotNull())
+             .groupBy("user_id").agg(F.min("reg_date").alias("reg_date"))
+             .where(F.col("reg_date") <= F.lit(last_reg.isoformat()).cast("date")))
+    scored = (stored.where(F.col("forecast_3m_usd").isNotNull())
+              .select("user_id", "forecast_3m_usd").join(first, "user_id"))
+    offset = F.datediff("pay_date", "reg_date")
+    actual = (scored.join(daily_revenue(clean), "user_id", "left")
+              .groupBy("user_id", "reg_date", "forecast_3m_usd")
+              .agg(F.coalesce(F.sum(F.when(offset.between(*THREE_MONTH_DAYS), F.col("amount"))),
+                              F.lit(0)).alias("actual")))
+    return (actual.groupBy(F.trunc("reg_date", "month").alias("reg_month"))
+            .agg(F.count("*").alias("users"),
+                 F.sum("forecast_3m_usd").cast("decimal(38,2)").alias("forecast_3m_sum"),
+                 F.sum("actual").cast("decimal(38,2)").alias("actual_3m_sum"),
+                 F.avg(F.abs(F.col("forecast_3m_usd") - F.col("actual")).cast("double"))
+                 .alias("mean_abs_error"))
+            .select("reg_month", "users", "forecast_3m_sum", "actual_3m_sum",
+                    (F.try_divide(F.col("forecast_3m_sum").cast("double"),
+                                  F.col("actual_3m_sum").cast("double")) - F.lit(1.0)).alias("bias"),
+                    "mean_abs_error"))

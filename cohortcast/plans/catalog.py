@@ -371,3 +371,9 @@ def hourly_catchup(spark: SparkSession, data_dir: str, first="2026-06-01 01:00:0
     params = params_from(last, min_rows, max_usd, stale_hours, min_buyers)
     return catchup.hourly_catchup(t.users(), t.forecasts(), t.coefficients(), store,
                                   new_work_dir(spark, "catchup"), params, first, last)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of=NOW) -> DataFrame:
+    t = InputFolder(spark, data_dir)
+    return audits.forecast_backtest(t.user_forecasts(), t.users(),
+                                    cohorts.clean_payments(t.payments()), as_of)
