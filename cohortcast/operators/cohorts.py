@@ -8,7 +8,7 @@ registration: days 0-30 are the first month, days 0-89 the first three.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import month_of
@@ -29,18 +29,17 @@ def completed_payments(payments: DataFrame) -> DataFrame:
 def dedupe_payments(completed: DataFrame) -> DataFrame:
     """One row per payment_id: the first by (pay_date, user_id, amount), NULLs last.
 
-    A single aggregate with map-side partial aggregation, so exact double
-    imports collapse before the shuffle and no payment id forms a hot group.
-    The same function folds a new batch into an already clean table, because
-    the survivor rule is a minimum.
+    Planned as ``row_number() == 1``, which Spark runs as a group limit on
+    each map partition before the shuffle and again after it: a payment id
+    repeated many times sends at most one row per partition across the
+    network. The same function folds a new batch into an already clean
+    table, because the survivor rule is a minimum.
     """
-    survivor = F.min(F.struct(
-        F.col("pay_date").isNull().alias("k1"), F.col("pay_date"),
-        F.col("user_id").isNull().alias("k2"), F.col("user_id"),
-        F.col("amount").isNull().alias("k3"), F.col("amount"),
-    )).alias("s")
-    return (completed.groupBy("payment_id").agg(survivor)
-            .select("payment_id", "s.user_id", "s.amount", "s.pay_date"))
+    w = Window.partitionBy("payment_id").orderBy(F.col("pay_date").asc_nulls_last(),
+                                                 F.col("user_id").asc_nulls_last(),
+                                                 F.col("amount").asc_nulls_last())
+    return (completed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select("payment_id", "user_id", "amount", "pay_date"))
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:

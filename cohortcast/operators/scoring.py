@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import month_of, priority_weight, round_money, specificity
@@ -24,16 +24,15 @@ def latest_forecast(forecasts: DataFrame) -> DataFrame:
     """One row per user_id: the largest calc_dt, where NULL counts as later
     than any time; ties go to the larger forecast, NULL lowest.
 
-    A single max-aggregate with map-side partial aggregation: a user with a
-    very long history is reduced before the shuffle. The rule is a maximum,
-    so folding new rows into an earlier result gives the same answer.
+    ``row_number() == 1`` is planned with a group limit before the shuffle,
+    so a user with a very long history sends one row per map partition. The
+    rule is a maximum, so folding new rows into an earlier result gives the
+    same answer.
     """
-    best = F.max(F.struct(
-        F.col("calc_dt").isNull().alias("k1"), F.col("calc_dt"),
-        F.col("forecast_1m_usd").isNotNull().alias("k2"), F.col("forecast_1m_usd"),
-    )).alias("b")
-    return (forecasts.groupBy("user_id").agg(best)
-            .select("user_id", "b.forecast_1m_usd", "b.calc_dt"))
+    w = Window.partitionBy("user_id").orderBy(F.col("calc_dt").desc_nulls_first(),
+                                              F.col("forecast_1m_usd").desc_nulls_last())
+    return (forecasts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select("user_id", "forecast_1m_usd", "calc_dt"))
 
 
 def forecast_batch(latest: DataFrame, users: DataFrame) -> DataFrame:
@@ -101,17 +100,13 @@ def candidates(attrs: DataFrame, segments: DataFrame, small_segments: bool = Tru
 
 def best_segments(cands: DataFrame) -> DataFrame:
     """The winner per user_id: highest specificity, then weight, then buyers,
-    then the smallest coefficient with NULL last."""
-    best = F.max(F.struct(
-        F.col("specificity"), F.col("weight"), F.col("buyers"),
-        F.col("coeff_1m_to_3m").isNotNull().alias("has_coeff"),
-        (-F.col("coeff_1m_to_3m")).alias("neg_coeff"),
-        F.col("kpi_dt"), F.col("coeff_1m_to_3m"),
-    )).alias("b")
-    return (cands.groupBy("user_id")
-            .agg(best, F.any_value("forecast_1m_usd").alias("forecast_1m_usd"))
-            .select("user_id", "forecast_1m_usd", "b.kpi_dt", "b.coeff_1m_to_3m",
-                    "b.buyers", "b.specificity", "b.weight"))
+    then the smallest coefficient with NULL last (then the latest month)."""
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("specificity").desc(), F.col("weight").desc(), F.col("buyers").desc(),
+        F.col("coeff_1m_to_3m").asc_nulls_last(), F.col("kpi_dt").desc())
+    return (cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select("user_id", "forecast_1m_usd", "kpi_dt", "coeff_1m_to_3m",
+                    "buyers", "specificity", "weight"))
 
 
 def project(best: DataFrame) -> DataFrame:
