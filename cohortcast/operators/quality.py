@@ -52,13 +52,23 @@ def coefficient_coverage(batch: DataFrame, coefficients: DataFrame, min_buyers:
                     (F.coalesce(F.col("n_fallback"), F.lit(0)) > 0).alias("has_fallback")))
 
 
-def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks) -> DataFrame:
-    """One row (check_name, subject, user_id) per failed row-level condition."""
+BATCH = "__batch"
+
+
+def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks,
+               with_batch_rows: bool = False) -> DataFrame:
+    """One row (check_name, subject, user_id, calc_dt) per failed row-level
+    condition. ``with_batch_rows`` adds one ``__batch`` row per batch row plus
+    one padding row with a NULL user_id, so that a grouped count over the
+    result always holds the batch size and newest calc_dt, even when the
+    batch is empty."""
     cov = broadcast_if_small(coverage_by_month(coefficients, params.min_buyers))
     rows = batch.join(cov.withColumnRenamed("kpi_dt", "reg_month"), "reg_month", "left")
     month_text = F.date_format("reg_month", "yyyy-MM-dd")
     f = F.col("forecast_1m_usd")
     conds = []
+    if with_batch_rows:
+        conds.append((F.lit(True), BATCH, F.lit("")))
     if "nulls" in checks:
         conds += [(F.col(c).isNull(), "nulls", F.lit(c)) for c in NULL_COLUMNS]
     if "orphans" in checks:
@@ -76,8 +86,15 @@ def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks
     flags = F.array(*[F.struct(F.coalesce(c, F.lit(False)).alias("bad"),
                                F.lit(name).alias("check_name"), subj.alias("subject"))
                       for c, name, subj in conds])
-    return (rows.select("user_id", F.explode(F.filter(flags, lambda s: s["bad"])).alias("x"))
-            .select("x.check_name", "x.subject", "user_id"))
+    bad = (rows.select("user_id", "calc_dt", F.explode(F.filter(flags, lambda s: s["bad"])).alias("x"))
+           .select("x.check_name", "x.subject", "user_id", "calc_dt"))
+    if with_batch_rows:
+        pad = batch.sparkSession.range(1).select(
+            F.lit(BATCH).alias("check_name"), F.lit("").alias("subject"),
+            F.lit(None).cast("string").alias("user_id"),
+            F.lit(None).cast("timestamp_ntz").alias("calc_dt"))
+        bad = bad.unionByName(pad)
+    return bad
 
 
 def _messages() -> F.Column:
@@ -93,23 +110,30 @@ def _messages() -> F.Column:
             .otherwise(F.lit("")))
 
 
-def row_checks(batch: DataFrame, coefficients: DataFrame, params: Params,
-               checks=tuple(ROW_CHECKS)) -> DataFrame:
-    """Report rows of the row-level checks.
+def _checked(bad: DataFrame) -> DataFrame:
+    """Count, newest calc_dt and samples per (check_name, subject).
 
     Counts come from a grouped count with map-side partial aggregation. The
     samples use ``dense_rank() <= 5`` per check, which Spark plans as a group
     limit before and after the shuffle, so no check ever gathers more than a
     handful of ids per partition however many rows fail.
     """
-    bad = _offenders(batch, coefficients, params, checks)
-    counts = bad.groupBy("check_name", "subject").agg(F.count("*").alias("n_bad"))
+    counts = bad.groupBy("check_name", "subject").agg(F.count("user_id").alias("n_bad"),
+                                                      F.max("calc_dt").alias("newest"))
     w = Window.partitionBy("check_name", "subject").orderBy("user_id")
-    samples = (bad.withColumn("r", F.dense_rank().over(w)).where(F.col("r") <= SAMPLE_SIZE)
+    samples = (bad.where((F.col("check_name") != F.lit(BATCH)) & F.col("user_id").isNotNull())
+               .withColumn("r", F.dense_rank().over(w)).where(F.col("r") <= SAMPLE_SIZE)
                .groupBy("check_name", "subject")
                .agg(F.sort_array(F.collect_set("user_id")).alias("sample_ids")))
-    return (counts.join(samples, ["check_name", "subject"])
-            .select("check_name", "subject", "n_bad", "sample_ids", _messages().alias("message")))
+    return counts.join(samples, ["check_name", "subject"], "left")
+
+
+def row_checks(batch: DataFrame, coefficients: DataFrame, params: Params,
+               checks=tuple(ROW_CHECKS)) -> DataFrame:
+    """Report rows of the row-level checks only, whatever the batch size."""
+    per_check = _checked(_offenders(batch, coefficients, params, checks))
+    return per_check.select("check_name", "subject", "n_bad", "sample_ids",
+                            _messages().alias("message"))
 
 
 def batch_summary(batch: DataFrame, now) -> DataFrame:
@@ -145,13 +169,42 @@ def batch_size_check(batch: DataFrame, params: Params) -> DataFrame:
 
 
 def gate_report(batch: DataFrame, coefficients: DataFrame, params: Params) -> DataFrame:
-    """All failures of the gate. A batch below ``min_rows`` reports only that;
-    the row count is a scalar subquery, so the plan stays one lazy query."""
-    n = batch.agg(F.count("*")).scalar()
-    others = (row_checks(batch, coefficients, params)
-              .unionByName(freshness_check(batch, params))
-              .where(n >= F.lit(params.min_rows)))
-    return batch_size_check(batch, params).unionByName(others)
+    """All failures of the gate. A batch below ``min_rows`` reports only that.
+
+    One grouped aggregate over the flagged rows yields every count together
+    with the batch size and newest calc_dt; a window over those few dozen
+    grouped rows spreads the batch figures to each of them, and each row then
+    becomes zero, one or two report rows.
+    """
+    per_check = _checked(_offenders(batch, coefficients, params, ROW_CHECKS, with_batch_rows=True))
+    everything = Window.partitionBy()
+    is_batch = F.col("check_name") == F.lit(BATCH)
+    per_check = per_check.select(
+        "*", F.max(F.when(is_batch, F.col("n_bad"))).over(everything).alias("_n"),
+        F.max(F.when(is_batch, F.col("newest"))).over(everything).alias("_newest"))
+    n, newest = F.col("_n"), F.col("_newest")
+    limit_us = F.lit(int(round(float(params.stale_hours) * 3_600_000_000)))
+    stale = F.timestamp_diff("MICROSECOND", newest, ntz_lit(params.now)) > limit_us
+    ok = n >= F.lit(params.min_rows)
+    empty = F.array().cast("array<string>")
+
+    def row(name, subject, n_bad, samples, message):
+        return F.struct(F.lit(name).alias("check_name") if isinstance(name, str) else name,
+                        subject.alias("subject"), n_bad.cast("bigint").alias("n_bad"),
+                        samples.alias("sample_ids"), message.alias("message"))
+
+    size_row = row("batch_size", F.lit(""), n, empty,
+                   F.format_string("batch too small: %d users (minimum %d)", n,
+                                   F.lit(params.min_rows)))
+    fresh_row = row("freshness", F.lit(""), F.lit(1), empty,
+                    F.lit("the newest forecast is older than the freshness limit"))
+    check_row = row(F.col("check_name"), F.col("subject"), F.col("n_bad"),
+                    F.coalesce(F.col("sample_ids"), empty), _messages())
+    out = F.when(is_batch, F.array(F.when(~ok, size_row),
+                                   F.when(ok & F.coalesce(stale, F.lit(False)), fresh_row))) \
+        .otherwise(F.array(F.when(ok, check_row)))
+    return (per_check.select(F.explode(F.filter(out, lambda x: x.isNotNull())).alias("r"))
+            .select("r.*"))
 
 
 def ordered_failures(report_rows):
