@@ -35,9 +35,16 @@ def clean_for_months(payments: DataFrame, kpis=None) -> DataFrame:
 
 
 def monthly_buyers(users: DataFrame, payments: DataFrame, months: DataFrame,
-                   kpis=None) -> DataFrame:
+                   kpis=None, clean: DataFrame = None) -> DataFrame:
+    """First-month buyers of every month in ``months``. ``clean`` may pass an
+    already de-duplicated payment table (such as the one a payment stream
+    maintains) instead of cleaning ``payments`` again."""
     cohort = cohorts.mature_cohorts(users, months)
-    revenue = cohorts.revenue_windows(cohort, clean_for_months(payments, kpis))
+    if clean is None:
+        clean = clean_for_months(payments, kpis)
+    elif kpis is not None:
+        clean = cohorts.within_dates(clean, cohorts.payment_date_bounds(month_list(kpis)))
+    revenue = cohorts.revenue_windows(cohort, clean)
     return cohorts.buyers_only(revenue)
 
 
@@ -55,6 +62,14 @@ def coefficient_table(users: DataFrame, payments: DataFrame, months: DataFrame,
     return coefficients_from_cube(revenue_cube(users, payments, months, kpis))
 
 
+def coefficients_from_clean(users: DataFrame, clean: DataFrame, kpis) -> DataFrame:
+    """Coefficient rows of the listed months from a maintained clean-payment
+    table, which saves the whole-history de-duplication shuffle."""
+    months = month_table(users.sparkSession, kpis)
+    buyers = monthly_buyers(users, None, months, kpis, clean=clean)
+    return coefficients_from_cube(segment_cube(buyers, months))
+
+
 def coefficients_for(users: DataFrame, payments: DataFrame, kpis) -> DataFrame:
     """Coefficient rows of the listed months (any dates in them)."""
     months = month_table(users.sparkSession, kpis)

@@ -98,3 +98,16 @@ def test_payment_bounds_cover_both_cohort_months():
     lo, hi = cohorts.payment_date_bounds([dt.date(2026, 6, 1)])
     assert lo == dt.date(2026, 1, 1)
     assert hi == dt.date(2026, 2, 28) + dt.timedelta(days=89)
+
+
+def test_coefficients_from_a_clean_table_equal_the_full_build(spark, data_root):
+    import os
+
+    from cohortcast.sources.readers import InputFolder
+    from tests.compare import rows_of
+    t = InputFolder(spark, os.path.join(data_root, "odd"))
+    kpis = ["2026-04-01", "2026-06-01"]
+    clean = cohorts.clean_payments(t.payments())
+    a = reports.coefficients_from_clean(t.users(), clean, kpis)
+    b_ = reports.coefficients_for(t.users(), t.payments(), kpis)
+    assert rows_of(a) == rows_of(b_)
