@@ -17,3 +17,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     adaptive execution splits skewed keys."""
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the session's shared checkpoint folder and
+    cuts its lineage, so it can be counted, broadcast or read twice without
+    being recomputed, and survives the loss of an executor."""
+    from cohortcast.sources.versioned import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -80,10 +80,11 @@ def _key_variants():
 def candidates(attrs: DataFrame, segments: DataFrame, small_segments: bool = True) -> DataFrame:
     """Every segment that could score each users row, with specificity and weight.
 
-    ``segments`` are the reliable coefficient rows. Stored segments are a few
-    hundred rows per month and are broadcast after a size check, so the user
-    side is never shuffled for the match; computed ones are left to adaptive
-    execution, which measures them at run time.
+    ``segments`` are the reliable coefficient rows, a few hundred per month.
+    They are broadcast after a size check, so the user side is never shuffled
+    on the segment key, whose all-users value every user shares. Callers pass
+    ``small_segments=False`` for a segment table too costly to count twice;
+    adaptive execution then measures it at run time.
     """
     keyed = attrs.select("user_id", "forecast_1m_usd",
                          F.explode(_key_variants()).alias("k")).select(

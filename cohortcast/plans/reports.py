@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.columns import literal_table, month_lit
 from cohortcast.operators import cohorts, quality, scoring
 from cohortcast.operators.coefficients import coefficients_from_cube, segment_cube
+from cohortcast.operators.joins import materialize
 from cohortcast.settings import DIMENSIONS, month_start
 
 ATTRS = list(DIMENSIONS)
@@ -124,11 +125,16 @@ def score_forecasts(users: DataFrame, forecasts: DataFrame, coefficients: DataFr
 def forecast_report(users: DataFrame, payments: DataFrame, forecasts: DataFrame, kpi,
                     min_buyers: int) -> DataFrame:
     """Forecasts of users registered in ``kpi``'s month, scored with that
-    month's coefficients computed inline from payments; ordered by user_id."""
+    month's coefficients computed inline from payments; ordered by user_id.
+
+    The reliable computed segments are materialised once (a few hundred rows
+    per month), counted and broadcast, so the user side is never shuffled on
+    the segment key, whose all-users value every user shares.
+    """
     coeffs = coefficients_for(users, payments, kpi)
     attrs = forecast_attributes(users, forecasts).where(F.col("reg_month") == month_lit(kpi))
-    reliable = scoring.reliable_segments(coeffs, min_buyers)
-    return scoring.score(attrs, reliable, small_segments=False).orderBy("user_id")
+    reliable = materialize(scoring.reliable_segments(coeffs, min_buyers))
+    return scoring.score(attrs, reliable).orderBy("user_id")
 
 
 def forecast_report_all_months(users: DataFrame, payments: DataFrame, forecasts: DataFrame,
@@ -139,8 +145,8 @@ def forecast_report_all_months(users: DataFrame, payments: DataFrame, forecasts:
     months = attrs.where(F.col("reg_month").isNotNull()).select(
         F.col("reg_month").alias("kpi_dt")).distinct()
     coeffs = coefficient_table(users, payments, months)
-    reliable = scoring.reliable_segments(coeffs, min_buyers)
-    return scoring.score(attrs, reliable, small_segments=False)
+    reliable = materialize(scoring.reliable_segments(coeffs, min_buyers))
+    return scoring.score(attrs, reliable)
 
 
 def gate_report(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame, params) -> DataFrame:
