@@ -53,9 +53,22 @@ def month_of(c: Column) -> Column:
     return F.trunc(c.cast("date"), "month")
 
 
+def _micros_of_day(c: Column) -> Column:
+    whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * F.lit(1_000_000)
+    return whole + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """Exact microseconds from ``earlier`` to ``later``, two wall-clock
+    (``TIMESTAMP_NTZ``) values. Computed from calendar days and time of day,
+    so no session time zone or daylight-saving shift can enter."""
+    days = F.datediff(later.cast("date"), earlier.cast("date")).cast("bigint")
+    return days * F.lit(86_400_000_000) + _micros_of_day(later) - _micros_of_day(earlier)
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
-    """Exact hours with fractions between two timestamps."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3_600_000_000.0)
+    """Exact hours with fractions between two wall-clock timestamps."""
+    return micros_between(later, earlier) / F.lit(3_600_000_000.0)
 
 
 def round_money(c: Column, places: int, precision: int) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import hours_between, ntz_lit
+from cohortcast.functions.columns import hours_between, micros_between, ntz_lit
 from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.settings import DIMENSIONS, Params
 
@@ -149,7 +149,7 @@ def freshness_check(batch: DataFrame, params: Params) -> DataFrame:
     """One row when the newest calc_dt is more than ``stale_hours`` old; none
     when all calc_dt are NULL or the newest lies in the future."""
     s = batch.agg(F.max("calc_dt").alias("newest"))
-    age_us = F.timestamp_diff("MICROSECOND", F.col("newest"), ntz_lit(params.now))
+    age_us = micros_between(ntz_lit(params.now), F.col("newest"))
     limit_us = F.lit(int(round(float(params.stale_hours) * 3_600_000_000)))
     return (s.where(age_us > limit_us)
             .select(F.lit("freshness").alias("check_name"), F.lit("").alias("subject"),
@@ -184,7 +184,7 @@ def gate_report(batch: DataFrame, coefficients: DataFrame, params: Params) -> Da
         F.max(F.when(is_batch, F.col("newest"))).over(everything).alias("_newest"))
     n, newest = F.col("_n"), F.col("_newest")
     limit_us = F.lit(int(round(float(params.stale_hours) * 3_600_000_000)))
-    stale = F.timestamp_diff("MICROSECOND", newest, ntz_lit(params.now)) > limit_us
+    stale = micros_between(ntz_lit(params.now), newest) > limit_us
     ok = n >= F.lit(params.min_rows)
     empty = F.array().cast("array<string>")
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortcast.functions.columns import month_of, ntz_lit
+from cohortcast.functions.columns import micros_between, month_of, ntz_lit
 from cohortcast.operators import quality
 from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.plans import jobs
@@ -58,7 +58,7 @@ def _floor_div(a: F.Column, b: int) -> F.Column:
 
 def _hour_index(ts: F.Column, first: dt.datetime) -> F.Column:
     """Index of the first whole hour strictly after ``ts`` (0 = ``first``)."""
-    d = F.timestamp_diff("MICROSECOND", ntz_lit(first), ts)
+    d = micros_between(ts, ntz_lit(first))
     return _floor_div(d, HOUR_US) + F.lit(1)
 
 
@@ -161,7 +161,7 @@ def gate_by_hour(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame
     newest = (dated.withColumn("newest", F.max("newest").over(
                   w_all.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("until", F.coalesce(F.lead("k").over(w_all), F.lit(n_hours))))
-    d_newest = F.timestamp_diff("MICROSECOND", ntz_lit(first), F.col("newest"))
+    d_newest = micros_between(F.col("newest"), ntz_lit(first))
     stale_from = _floor_div(d_newest + F.lit(stale_us), HOUR_US) + F.lit(1)
     stale = newest.select(F.greatest(F.col("k"), stale_from).alias("k"), "until",
                           F.lit("freshness").alias("check_name"), F.lit("").alias("subject"),

@@ -117,3 +117,19 @@ def test_sample_window_is_limited_before_the_shuffle(spark, june):
     df = quality.row_checks(batch, coeffs, Params())
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_time_differences_ignore_the_session_time_zone(spark):
+    from cohortcast.functions.columns import micros_between, ntz_lit
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(
+            micros_between(ntz_lit("2026-03-08 04:00:00.250000"),
+                           ntz_lit("2026-03-08 01:00:00")).alias("d"),
+            micros_between(ntz_lit("2026-01-01 00:00:00"),
+                           ntz_lit("2026-01-02 00:00:01")).alias("neg")).first()
+        assert row.d == 3 * 3_600_000_000 + 250_000
+        assert row.neg == -(86_400_000_000 + 1_000_000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
