@@ -49,17 +49,26 @@ def read_jdbc_by_hash(spark: SparkSession, url: str, table: str, properties: dic
     """Reads a table back in ``parts`` parallel ranges that cover every row
     exactly once: each range takes one residue of a hash of the key, and rows
     with a NULL key go to the first range."""
+    df = spark.read.jdbc(url, table, predicates=hash_range_predicates(key, parts),
+                         properties=properties)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def hash_range_predicates(key: str, parts: int) -> list[str]:
+    """``parts`` SQL conditions that together select every row exactly once:
+    one residue each of a hash of ``key``, with NULL and empty keys in the
+    first."""
     predicates = []
     for i in range(parts):
-        cond = f"MOD(ABS({_sql_hash(key)}), {parts}) = {i}"
+        cond = f"(LENGTH({key}) > 0 AND MOD({_sql_hash(key)}, {parts}) = {i})"
         if i == 0:
-            cond = f"({cond}) OR {key} IS NULL"
+            cond = f"{cond} OR {key} IS NULL OR LENGTH({key}) = 0"
         predicates.append(cond)
-    df = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return predicates
 
 
 def _sql_hash(key: str) -> str:
-    """A portable integer hash of a text key: its length plus the code of its
-    last character, enough to spread rows over parallel ranges."""
-    return f"(LENGTH({key}) * 31 + ASCII(SUBSTR({key}, LENGTH({key}), 1)))"
+    """A portable non-negative integer hash of a non-empty text key, from its
+    length and the codes of its first and last characters."""
+    return (f"(LENGTH({key}) * 31 + ASCII(SUBSTR({key}, 1, 1)) * 7"
+            f" + ASCII(SUBSTR({key}, LENGTH({key}), 1)))")
