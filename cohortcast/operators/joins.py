@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is ever broadcast on the strength of a count.
-# A full month of segments is a few hundred rows; a million leaves room for
-# many months of dirty attribute values and is still a few tens of MB.
-BROADCAST_ROW_LIMIT = 1_000_000
+# A full month of segments is a few hundred rows; this leaves room for
+# many months of dirty attribute values and stays near 25 MB.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
