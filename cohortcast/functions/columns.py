@@ -26,12 +26,6 @@ def wallclock(name: str) -> Column:
             .otherwise(parsed))
 
 
-def date_lit(value) -> Column:
-    """A DATE literal of the first day of ``value``'s day (no zone involved)."""
-    d = as_datetime(value).date()
-    return F.lit(d.isoformat()).cast("date")
-
-
 def month_lit(value) -> Column:
     """A DATE literal of the first day of ``value``'s month."""
     return F.lit(month_start(value).isoformat()).cast("date")
@@ -103,9 +97,9 @@ def rank_of_weight(weight: Column) -> Column:
     """
     # weight -> rank: 7->1, 6->2, 5->3, 3->4, 4->5, 2->6, 1->7, 0->8
     ranks = {7: 1, 6: 2, 5: 3, 3: 4, 4: 5, 2: 6, 1: 7, 0: 8}
-    expr = F.when(F.lit(False), F.lit(None))
+    expr = None
     for w, r in ranks.items():
-        expr = expr.when(weight == w, F.lit(r))
+        expr = F.when(weight == w, F.lit(r)) if expr is None else expr.when(weight == w, F.lit(r))
     return expr.cast("int")
 
 
@@ -114,12 +108,3 @@ def literal_table(spark, name: str, values, type_name: str):
     worker is needed to scan it)."""
     items = [F.lit(v).cast(type_name) for v in values]
     return spark.range(1).select(F.explode(F.array(*items)).alias(name))
-
-
-def null_safe_key_equal(left, right, columns) -> Column:
-    """Conjunction of ``left.c <=> right.c`` over ``columns``."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
