@@ -304,3 +304,31 @@ def forecast_backtest(stored: DataFrame, users: DataFrame, clean: DataFrame, as_
                     (F.try_divide(F.col("forecast_3m_sum").cast("double"),
                                   F.col("actual_3m_sum").cast("double")) - F.lit(1.0)).alias("bias"),
                     "mean_abs_error"))
+
+
+def cohort_retention_matrix(users: DataFrame, clean: DataFrame) -> DataFrame:
+    """Payers and revenue per registration month and calendar-month offset.
+
+    Members are the distinct (user_id, registration date) pairs; a payment
+    counts from its member's registration day on, in the calendar month
+    ``month_offset`` months after the registration month. ``retention`` is
+    payers over members. Per-user sums come first, so the second grouping
+    counts payers without a distinct aggregate.
+    """
+    members = (users.select("user_id", F.col("registered_at").cast("date").alias("reg_date"))
+               .where(F.col("reg_date").isNotNull()).distinct()
+               .withColumn("reg_month", F.trunc("reg_date", "month")))
+    n_members = members.groupBy("reg_month").agg(F.count("*").alias("members"))
+    month_index = F.year("pay_date") * 12 + F.month("pay_date")
+    reg_index = F.year("reg_month") * 12 + F.month("reg_month")
+    per_user = (members.join(daily_revenue(clean).where(F.col("pay_date").isNotNull()), "user_id")
+                .where(F.col("pay_date") >= F.col("reg_date"))
+                .groupBy("reg_month", (month_index - reg_index).cast("int").alias("month_offset"),
+                         "user_id")
+                .agg(F.sum("amount").alias("revenue")))
+    cells = (per_user.groupBy("reg_month", "month_offset")
+             .agg(F.count("*").alias("payers"), F.sum("revenue").alias("revenue")))
+    return (cells.join(n_members, "reg_month")
+            .select("reg_month", "month_offset", "members", "payers",
+                    F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+                    (F.col("payers") / F.col("members")).cast("double").alias("retention")))

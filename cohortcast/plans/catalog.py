@@ -377,3 +377,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of=NOW) -> DataFram
     t = InputFolder(spark, data_dir)
     return audits.forecast_backtest(t.user_forecasts(), t.users(),
                                     cohorts.clean_payments(t.payments()), as_of)
+
+
+def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = InputFolder(spark, data_dir)
+    return audits.cohort_retention_matrix(t.users(), cohorts.clean_payments(t.payments()))

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from cohortcast.functions.columns import micros_between, month_of, ntz_lit
 from cohortcast.operators import quality
-from cohortcast.operators.joins import broadcast_if_small
+from cohortcast.operators.joins import broadcast_if_small, materialize
 from cohortcast.plans import jobs
 from cohortcast.settings import DIMENSIONS, Params, as_datetime
 from cohortcast.sources.versioned import VersionedTable
@@ -85,6 +85,8 @@ def gate_by_hour(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame
                 .withColumn("next_k", F.lead("k").over(w_user))
                 .withColumn("first_k", F.min("k").over(Window.partitionBy("user_id")))
                 .withColumn("user_has_null", F.max("has_null").over(Window.partitionBy("user_id"))))
+    # Three branches read the versions; compute them once.
+    versions = materialize(versions)
 
     # Users rows: multiplicity and the flags that do not change over time.
     cov = broadcast_if_small(quality.coverage_by_month(coefficients, params.min_buyers))
@@ -156,6 +158,7 @@ def gate_by_hour(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame
     # Freshness: newest calc_dt among users whose latest row is dated.
     dated = (versions.where(~F.col("user_has_null"))
              .groupBy("k").agg(F.max("b.calc_dt").alias("newest")))
+    # At most one row per hour, so a single ordered partition is bounded.
     w_all = Window.orderBy("k")
     stale_us = int(round(float(params.stale_hours) * HOUR_US))
     newest = (dated.withColumn("newest", F.max("newest").over(
