@@ -142,8 +142,8 @@ def forecast_report_all_months(users: DataFrame, payments: DataFrame, forecasts:
     """Every forecast user scored with coefficients recomputed for the user's
     own registration month. All months are learned in one pass."""
     attrs = forecast_attributes(users, forecasts)
-    months = attrs.where(F.col("reg_month").isNotNull()).select(
-        F.col("reg_month").alias("kpi_dt")).distinct()
+    months = materialize(attrs.where(F.col("reg_month").isNotNull()).select(
+        F.col("reg_month").alias("kpi_dt")).distinct())
     coeffs = coefficient_table(users, payments, months)
     reliable = materialize(scoring.reliable_segments(coeffs, min_buyers))
     return scoring.score(attrs, reliable)

@@ -76,3 +76,21 @@ def test_gate_log_agrees_with_the_gate_report(spark):
         visible = forecasts.where((forecasts.calc_dt < h) | forecasts.calc_dt.isNull())
         report = reports.gate_report(users, visible, coeffs, params.with_(now=h)).collect()
         assert passed == (len(report) == 0), h
+
+
+def test_catchup_with_null_times_fails_every_hour_and_keeps_the_table(spark, scratch):
+    users = b.users(spark, SCORED_USERS[:5])
+    rows = FORECASTS[:-1] + [("n5", None, None), ("n3", None, "2026-06-30 16:30:00")]
+    forecasts = b.forecasts(spark, rows)
+    coeffs = b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500)])
+    seed = b.stored(spark, [("old", "1", "0.1", "1.10", "2026-06-01 00:00:00")])
+    params = Params(stale_hours=2.0)
+    replay_store = jobs.install(jobs.forecast_store(spark, scratch + "/replay"), seed)
+    outcomes = _replay(spark, users, forecasts, coeffs, replay_store, params)
+    log = catchup.gate_by_hour(users, forecasts, coeffs, params, FIRST, LAST)
+    assert {r.hour: r.passed for r in log.collect()} == outcomes
+    assert not any(outcomes.values())
+    store = jobs.install(jobs.forecast_store(spark, scratch + "/one-pass"), seed)
+    got = catchup.hourly_catchup(users, forecasts, coeffs, store, scratch + "/state", params,
+                                 FIRST, LAST)
+    assert rows_of(got) == rows_of(replay_store.read()) == rows_of(seed)
