@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import month_of
-from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.settings import (COHORT_END_MONTHS, COHORT_START_MONTHS, COMPLETED_STATUS,
                                  DIMENSIONS, FIRST_MONTH_DAYS, THREE_MONTH_DAYS)
 
@@ -70,7 +69,8 @@ def mature_cohorts(users: DataFrame, kpi_months: DataFrame) -> DataFrame:
     A user registered in month M belongs to the cohorts of M + 4 and M + 5
     months, so each users row is expanded to those two candidates and kept
     where the month was requested. ``kpi_months`` holds calendar months (a
-    semi join needs no de-duplication); it is broadcast after a size check.
+    semi join needs no de-duplication); callers hint its broadcast, either
+    because it is a literal list or after counting it.
     """
     reg = registrations(users).where(F.col("reg_date").isNotNull())
     candidates = reg.select(
@@ -78,7 +78,7 @@ def mature_cohorts(users: DataFrame, kpi_months: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.add_months("reg_month", n)
                             for n in range(COHORT_END_MONTHS + 1, COHORT_START_MONTHS + 1)]))
         .alias("kpi_dt"))
-    months = broadcast_if_small(kpi_months.select("kpi_dt"))
+    months = kpi_months.select("kpi_dt")
     return (candidates.join(months, "kpi_dt", "left_semi")
             .select("kpi_dt", "user_id", *ATTRS, "reg_date"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.columns import literal_table, month_lit
 from cohortcast.operators import cohorts, quality, scoring
 from cohortcast.operators.coefficients import coefficients_from_cube, segment_cube
-from cohortcast.operators.joins import materialize
+from cohortcast.operators.joins import broadcast_if_small, materialize
 from cohortcast.settings import DIMENSIONS, month_start
 
 ATTRS = list(DIMENSIONS)
@@ -17,7 +17,8 @@ ATTRS = list(DIMENSIONS)
 def month_table(spark: SparkSession, kpis) -> DataFrame:
     """A one-column (kpi_dt) table of the distinct months that ``kpis`` name."""
     months = month_list(kpis)
-    return literal_table(spark, "kpi_dt", [m.isoformat() for m in months], "date")
+    # A literal list of months: its size is the caller's, so it is broadcast.
+    return F.broadcast(literal_table(spark, "kpi_dt", [m.isoformat() for m in months], "date"))
 
 
 def month_list(kpis):
@@ -142,8 +143,8 @@ def forecast_report_all_months(users: DataFrame, payments: DataFrame, forecasts:
     """Every forecast user scored with coefficients recomputed for the user's
     own registration month. All months are learned in one pass."""
     attrs = forecast_attributes(users, forecasts)
-    months = materialize(attrs.where(F.col("reg_month").isNotNull()).select(
-        F.col("reg_month").alias("kpi_dt")).distinct())
+    months = broadcast_if_small(materialize(attrs.where(F.col("reg_month").isNotNull()).select(
+        F.col("reg_month").alias("kpi_dt")).distinct()))
     coeffs = coefficient_table(users, payments, months)
     reliable = materialize(scoring.reliable_segments(coeffs, min_buyers))
     return scoring.score(attrs, reliable)
