@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the catalog queries return.
+"""SQL statements, for DuckDB, of what the catalog queries return.
 
 Each constant is a plain SQL query over the five tables registered as views
 under their own names (``users``, ``payments``, ``forecast_1m``,

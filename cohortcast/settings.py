@@ -26,7 +26,7 @@ class Params:
     """Thresholds of the scoring and of the quality gate.
 
     ``now`` is the run time as a wall-clock UTC value; it stamps upserted rows
-    and is the reference point of the freshness check.
+    and is the point the freshness check measures from.
     """
 
     min_buyers: int = 100

@@ -1,35 +1,35 @@
-"""Every catalog query equals its reference SQL on the shared test tables."""
+"""Every catalog query equals its SQL statement on the shared test tables."""
 
 import os
 
 import pytest
 
-from cohortcast.plans import catalog, reference_sql
+from cohortcast.plans import catalog, sql_statements
 from cohortcast.streaming import catalog as streaming_catalog
 from tests.compare import diff, duck_rows, rows_of
 
 PAIRS = {
-    name: (getattr(catalog, name), getattr(reference_sql, name.upper()))
+    name: (getattr(catalog, name), getattr(sql_statements, name.upper()))
     for name in dir(catalog)
-    if not name.startswith("_") and hasattr(reference_sql, name.upper())
+    if not name.startswith("_") and hasattr(sql_statements, name.upper())
     and callable(getattr(catalog, name))
 }
 PAIRS.update({
     "streaming_latest_forecast": (streaming_catalog.streaming_latest_forecast,
-                                  reference_sql.LATEST_FORECAST),
+                                  sql_statements.LATEST_FORECAST),
     "streaming_clean_payments": (streaming_catalog.streaming_clean_payments,
-                                 reference_sql.CLEAN_PAYMENTS),
+                                 sql_statements.CLEAN_PAYMENTS),
     "streaming_user_revenue": (streaming_catalog.streaming_user_revenue,
-                               reference_sql.STREAMING_USER_REVENUE),
+                               sql_statements.STREAMING_USER_REVENUE),
     "incremental_forecast_refresh": (streaming_catalog.incremental_forecast_refresh,
-                                     reference_sql.HOURLY_FORECAST_REFRESH),
+                                     sql_statements.HOURLY_FORECAST_REFRESH),
 })
 SCALES = [s for s in os.environ.get("COHORTCAST_TEST_SCALES", "sf0.001,odd").split(",") if s]
 
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_sql_statements(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} missing")
