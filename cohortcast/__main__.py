@@ -13,7 +13,7 @@ import argparse
 import ast
 
 from cohortcast.plans import catalog
-from cohortcast.session import build_session
+from cohortcast.session import build_session, input_bytes, shuffle_partitions_for
 from cohortcast.streaming import catalog as streaming_catalog
 
 
@@ -36,6 +36,10 @@ def main(argv=None) -> None:
     query = getattr(module, args.query)
     params = dict(p.split("=", 1) for p in args.params)
     spark = build_session(f"cohortcast-{args.query}")
+    if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        tables = ("users", "payments", "forecast_1m", "coefficients", "user_forecast_3m")
+        size = input_bytes(spark, [f"{args.data_dir.rstrip('/')}/{t}.parquet" for t in tables])
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(size)))
     df = query(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -33,3 +33,23 @@ def build_session(app_name: str = "cohortcast", master: str | None = None,
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size in bytes of the files under ``paths`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath):
+            total += fs.getContentSummary(jpath).getLength()
+    return int(total)
+
+
+def shuffle_partitions_for(total_bytes: int, target_bytes: int = 256 << 20,
+                           minimum: int = 8) -> int:
+    """Shuffle partitions that give about ``target_bytes`` each when a job
+    shuffles as much as it reads; adaptive execution merges smaller ones."""
+    return max(minimum, -(-int(total_bytes) // int(target_bytes)))

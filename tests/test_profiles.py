@@ -89,3 +89,12 @@ def test_all_text_forms_parse_to_wall_clock(spark):
     got = {r.user_id: r.registered_at for r in users.collect()}
     assert str(got["a"]) == str(got["b"]) == str(got["c"]) == "2026-01-05 13:04:59"
     assert str(got["d"]) == "2026-01-05 00:00:00" and got["e"] is None
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_root):
+    from cohortcast.session import input_bytes, shuffle_partitions_for
+    folder = os.path.join(data_root, "sf0.1")
+    size = input_bytes(spark, [folder + "/payments.parquet", folder + "/missing.parquet"])
+    assert size == os.path.getsize(folder + "/payments.parquet")
+    assert shuffle_partitions_for(size) == 8
+    assert shuffle_partitions_for(100 << 40) == 409600
