@@ -35,42 +35,51 @@ def typed_payments(raw: DataFrame) -> DataFrame:
                       wallclock("created_at").alias("created_at"))
 
 
-def read_users(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return typed_users(_read(spark, path, schemas.RAW_USERS, fmt))
+def read_users(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return typed_users(_read(spark, path, schemas.RAW_USERS, fmt, **options))
 
 
-def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return typed_payments(_read(spark, path, schemas.RAW_PAYMENTS, fmt))
+def read_payments(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return typed_payments(_read(spark, path, schemas.RAW_PAYMENTS, fmt, **options))
 
 
-def read_forecasts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, schemas.FORECASTS, fmt)
+def read_forecasts(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return _read(spark, path, schemas.FORECASTS, fmt, **options)
 
 
-def read_coefficients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    df = _read(spark, path, schemas.COEFFICIENTS, fmt)
+def read_coefficients(spark: SparkSession, path: str, fmt: str = "parquet",
+                      **options) -> DataFrame:
+    df = _read(spark, path, schemas.COEFFICIENTS, fmt, **options)
     return df.select(*[F.col(f.name) for f in schemas.COEFFICIENTS.fields])
 
 
-def read_user_forecasts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, schemas.USER_FORECASTS, fmt)
+def read_user_forecasts(spark: SparkSession, path: str, fmt: str = "parquet",
+                        **options) -> DataFrame:
+    return _read(spark, path, schemas.USER_FORECASTS, fmt, **options)
 
 
 class InputFolder:
-    """The five tables of one folder, each stored as ``<name>.parquet``."""
+    """The five tables of one folder, each stored as ``<name>.<fmt>``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``options`` go to every reader, for example ``nullValue`` for CSV files,
+    whose default would turn an empty attribute (the wildcard) into NULL.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", **options):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.fmt = fmt
+        self.options = options
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{self.fmt}"
 
     def raw_users(self) -> DataFrame:
-        return _read(self.spark, self.path("users"), schemas.RAW_USERS)
+        return _read(self.spark, self.path("users"), schemas.RAW_USERS, self.fmt, **self.options)
 
     def raw_payments(self) -> DataFrame:
-        return _read(self.spark, self.path("payments"), schemas.RAW_PAYMENTS)
+        return _read(self.spark, self.path("payments"), schemas.RAW_PAYMENTS, self.fmt,
+                     **self.options)
 
     def users(self) -> DataFrame:
         return typed_users(self.raw_users())
@@ -79,10 +88,11 @@ class InputFolder:
         return typed_payments(self.raw_payments())
 
     def forecasts(self) -> DataFrame:
-        return read_forecasts(self.spark, self.path("forecast_1m"))
+        return read_forecasts(self.spark, self.path("forecast_1m"), self.fmt, **self.options)
 
     def coefficients(self) -> DataFrame:
-        return read_coefficients(self.spark, self.path("coefficients"))
+        return read_coefficients(self.spark, self.path("coefficients"), self.fmt, **self.options)
 
     def user_forecasts(self) -> DataFrame:
-        return read_user_forecasts(self.spark, self.path("user_forecast_3m"))
+        return read_user_forecasts(self.spark, self.path("user_forecast_3m"), self.fmt,
+                                   **self.options)

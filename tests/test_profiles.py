@@ -98,3 +98,15 @@ def test_shuffle_partitions_follow_input_size(spark, data_root):
     assert size == os.path.getsize(folder + "/payments.parquet")
     assert shuffle_partitions_for(size) == 8
     assert shuffle_partitions_for(100 << 40) == 409600
+
+
+def test_csv_inputs_keep_empty_attributes(spark, scratch):
+    from cohortcast.sources.readers import read_users
+    raw = spark.createDataFrame(
+        [("u1", "", "25-34", None, "2026-01-05"), ("u2", "US", "", "F", "2026-01-05T10:00:00")],
+        "user_id string, country string, age_group string, gender string, registered_at string")
+    raw.write.option("header", True).option("nullValue", "\\N").csv(scratch + "/users.csv")
+    got = {r.user_id: r for r in read_users(spark, scratch + "/users.csv", "csv",
+                                            nullValue="\\N").collect()}
+    assert (got["u1"].country, got["u1"].gender) == ("", None)
+    assert got["u2"].age_group == "" and str(got["u2"].registered_at) == "2026-01-05 10:00:00"
