@@ -87,12 +87,12 @@ def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks
                                F.lit(name).alias("check_name"), subj.alias("subject"))
                       for c, name, subj in conds])
     bad = (rows.select("user_id", "calc_dt", F.explode(F.filter(flags, lambda s: s["bad"])).alias("x"))
-           .select("x.check_name", "x.subject", "user_id", "calc_dt"))
+           .select("x.check_name", "x.subject", "user_id", "calc_dt", F.lit(False).alias("_pad")))
     if with_batch_rows:
         pad = batch.sparkSession.range(1).select(
             F.lit(BATCH).alias("check_name"), F.lit("").alias("subject"),
             F.lit(None).cast("string").alias("user_id"),
-            F.lit(None).cast("timestamp_ntz").alias("calc_dt"))
+            F.lit(None).cast("timestamp_ntz").alias("calc_dt"), F.lit(True).alias("_pad"))
         bad = bad.unionByName(pad)
     return bad
 
@@ -118,10 +118,11 @@ def _checked(bad: DataFrame) -> DataFrame:
     limit before and after the shuffle, so no check ever gathers more than a
     handful of ids per partition however many rows fail.
     """
-    counts = bad.groupBy("check_name", "subject").agg(F.count("user_id").alias("n_bad"),
+    counts = bad.groupBy("check_name", "subject").agg(F.count_if(~F.col("_pad")).alias("n_bad"),
                                                       F.max("calc_dt").alias("newest"))
     w = Window.partitionBy("check_name", "subject").orderBy("user_id")
-    samples = (bad.where((F.col("check_name") != F.lit(BATCH)) & F.col("user_id").isNotNull())
+    samples = (bad.where((F.col("check_name") != F.lit(BATCH)) & ~F.col("_pad")
+                         & F.col("user_id").isNotNull())
                .withColumn("r", F.dense_rank().over(w)).where(F.col("r") <= SAMPLE_SIZE)
                .groupBy("check_name", "subject")
                .agg(F.sort_array(F.collect_set("user_id")).alias("sample_ids")))
