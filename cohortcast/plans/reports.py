@@ -141,8 +141,13 @@ def forecast_report(users: DataFrame, payments: DataFrame, forecasts: DataFrame,
 def forecast_report_all_months(users: DataFrame, payments: DataFrame, forecasts: DataFrame,
                                min_buyers: int) -> DataFrame:
     """Every forecast user scored with coefficients recomputed for the user's
-    own registration month. All months are learned in one pass."""
-    attrs = forecast_attributes(users, forecasts)
+    own registration month. All months are learned in one pass.
+
+    The users' latest forecasts are materialised once: they give both the
+    list of months to learn and the rows to score, so the forecast history
+    is reduced only once.
+    """
+    attrs = materialize(forecast_attributes(users, forecasts))
     months = broadcast_if_small(materialize(attrs.where(F.col("reg_month").isNotNull()).select(
         F.col("reg_month").alias("kpi_dt")).distinct()))
     coeffs = coefficient_table(users, payments, months)
