@@ -114,17 +114,23 @@ def revenue_windows(cohort: DataFrame, clean: DataFrame, how: str = "inner") ->
     """First-month and three-month revenue per (kpi_dt, user_id, attributes).
 
     Each cohort row counts its payments against its own reg_date, so a users
-    row repeated n times counts every payment n times. A window with no
-    payment sums to NULL. ``how="left"`` keeps cohort rows without payments.
+    row repeated n times counts every payment n times. Identical cohort rows
+    are first collapsed into one row with their count ``n``, and amounts are
+    weighted by it: however many copies a row has, it joins as one row. A
+    window with no payment sums to NULL. ``how="left"`` keeps cohort rows
+    without payments.
     """
     daily = daily_revenue(clean)
     offset = F.datediff("pay_date", "reg_date")
     lo1, hi1 = FIRST_MONTH_DAYS
     lo3, hi3 = THREE_MONTH_DAYS
-    joined = cohort.join(daily, "user_id", how)
+    weighted = cohort.groupBy("kpi_dt", "user_id", *ATTRS, "reg_date").agg(
+        F.count("*").alias("_copies"))
+    joined = weighted.join(daily, "user_id", how)
+    amount = F.col("amount") * F.col("_copies")
     return (joined.groupBy("kpi_dt", "user_id", *ATTRS)
-            .agg(F.sum(F.when(offset.between(lo1, hi1), F.col("amount"))).alias("rev_1m"),
-                 F.sum(F.when(offset.between(lo3, hi3), F.col("amount"))).alias("rev_3m"))
+            .agg(F.sum(F.when(offset.between(lo1, hi1), amount)).alias("rev_1m"),
+                 F.sum(F.when(offset.between(lo3, hi3), amount)).alias("rev_3m"))
             .select("kpi_dt", "user_id", *ATTRS,
                     F.col("rev_1m").cast("decimal(28,2)").alias("rev_1m"),
                     F.col("rev_3m").cast("decimal(28,2)").alias("rev_3m")))

@@ -111,3 +111,14 @@ def test_coefficients_from_a_clean_table_equal_the_full_build(spark, data_root):
     a = reports.coefficients_from_clean(t.users(), clean, kpis)
     b_ = reports.coefficients_for(t.users(), t.payments(), kpis)
     assert rows_of(a) == rows_of(b_)
+
+
+def test_repeated_users_rows_count_every_payment_per_copy(spark):
+    users = b.users(spark, b.COHORT_USERS + [b.COHORT_USERS[0]] * 2)
+    payments = b.payments(spark, b.COHORT_PAYMENTS)
+    months = reports.month_table(spark, "2026-06-01")
+    rev = cohorts.revenue_windows(cohorts.mature_cohorts(users, months),
+                                  cohorts.clean_payments(payments))
+    got = {r.user_id: (r.rev_1m, r.rev_3m) for r in rev.collect()}
+    assert got["u1"] == (Decimal("300.00"), Decimal("540.00"))
+    assert got["u3"] == (Decimal("50.00"), Decimal("60.00"))
