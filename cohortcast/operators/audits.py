@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.columns import month_of, rank_of_weight, wallclock
 from cohortcast.operators.cohorts import daily_revenue
 from cohortcast.operators.joins import broadcast_if_small
+from cohortcast.operators.scoring import expand_copies
 from cohortcast.settings import COMPLETED_STATUS, DIMENSIONS
 
 ATTRS = list(DIMENSIONS)
@@ -259,7 +260,10 @@ def approx_payers_by_month(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def forecast_quantiles_by_month(attrs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 50/90/99th percentiles of latest forecasts per registration month."""
+    """Approximate 50/90/99th percentiles of latest forecasts per registration
+    month, counting every users row (collapsed copies are expanded first)."""
+    if "_m" in attrs.columns:
+        attrs = expand_copies(attrs)
     v = F.col("forecast_1m_usd").cast("double")
     q = F.percentile_approx(v, [0.5, 0.9, 0.99], accuracy)
     return (attrs.where(F.col("reg_month").isNotNull() & F.col("forecast_1m_usd").isNotNull())

@@ -43,7 +43,7 @@ def coverage_by_month(coefficients: DataFrame, min_buyers: int) -> DataFrame:
 def coefficient_coverage(batch: DataFrame, coefficients: DataFrame, min_buyers: int) -> DataFrame:
     """Per registration month of the batch: users, stored rows and fallback."""
     months = (batch.where(F.col("reg_month").isNotNull())
-              .groupBy("reg_month").agg(F.count("*").alias("n_users")))
+              .groupBy("reg_month").agg(F.sum("_m").cast("bigint").alias("n_users")))
     cov = broadcast_if_small(coverage_by_month(coefficients, min_buyers))
     cov = cov.withColumnRenamed("kpi_dt", "reg_month")
     return (months.join(cov, "reg_month", "left")
@@ -57,11 +57,10 @@ BATCH = "__batch"
 
 def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks,
                with_batch_rows: bool = False) -> DataFrame:
-    """One row (check_name, subject, user_id, calc_dt) per failed row-level
-    condition. ``with_batch_rows`` adds one ``__batch`` row per batch row plus
-    one padding row with a NULL user_id, so that a grouped count over the
-    result always holds the batch size and newest calc_dt, even when the
-    batch is empty."""
+    """One row (check_name, subject, user_id, calc_dt, _m) per failed
+    row-level condition, ``_m`` being the number of identical batch rows. ``with_batch_rows`` adds one ``__batch`` row per batch row plus
+    one padding row of weight 0, so that a grouped sum over the result always
+    holds the batch size and newest calc_dt, even when the batch is empty."""
     cov = broadcast_if_small(coverage_by_month(coefficients, params.min_buyers))
     rows = batch.join(cov.withColumnRenamed("kpi_dt", "reg_month"), "reg_month", "left")
     month_text = F.date_format("reg_month", "yyyy-MM-dd")
@@ -86,13 +85,16 @@ def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks
     flags = F.array(*[F.struct(F.coalesce(c, F.lit(False)).alias("bad"),
                                F.lit(name).alias("check_name"), subj.alias("subject"))
                       for c, name, subj in conds])
-    bad = (rows.select("user_id", "calc_dt", F.explode(F.filter(flags, lambda s: s["bad"])).alias("x"))
-           .select("x.check_name", "x.subject", "user_id", "calc_dt", F.lit(False).alias("_pad")))
+    bad = (rows.select("user_id", "calc_dt", "_m",
+                       F.explode(F.filter(flags, lambda s: s["bad"])).alias("x"))
+           .select("x.check_name", "x.subject", "user_id", "calc_dt", "_m",
+                   F.lit(False).alias("_pad")))
     if with_batch_rows:
         pad = batch.sparkSession.range(1).select(
             F.lit(BATCH).alias("check_name"), F.lit("").alias("subject"),
             F.lit(None).cast("string").alias("user_id"),
-            F.lit(None).cast("timestamp_ntz").alias("calc_dt"), F.lit(True).alias("_pad"))
+            F.lit(None).cast("timestamp_ntz").alias("calc_dt"), F.lit(0).cast("bigint").alias("_m"),
+            F.lit(True).alias("_pad"))
         bad = bad.unionByName(pad)
     return bad
 
@@ -118,8 +120,8 @@ def _checked(bad: DataFrame) -> DataFrame:
     limit before and after the shuffle, so no check ever gathers more than a
     handful of ids per partition however many rows fail.
     """
-    counts = bad.groupBy("check_name", "subject").agg(F.count_if(~F.col("_pad")).alias("n_bad"),
-                                                      F.max("calc_dt").alias("newest"))
+    counts = bad.groupBy("check_name", "subject").agg(
+        F.sum("_m").cast("bigint").alias("n_bad"), F.max("calc_dt").alias("newest"))
     w = Window.partitionBy("check_name", "subject").orderBy("user_id")
     samples = (bad.where((F.col("check_name") != F.lit(BATCH)) & ~F.col("_pad")
                          & F.col("user_id").isNotNull())
@@ -139,9 +141,10 @@ def row_checks(batch: DataFrame, coefficients: DataFrame, params: Params,
 
 def batch_summary(batch: DataFrame, now) -> DataFrame:
     """Row count, newest calc_dt, NULL calc_dt count and age in exact hours."""
-    return (batch.agg(F.count("*").alias("n_rows"),
+    return (batch.agg(F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("n_rows"),
                       F.max("calc_dt").alias("newest_calc_dt"),
-                      F.count_if(F.col("calc_dt").isNull()).alias("n_null_calc_dt"))
+                      F.coalesce(F.sum(F.when(F.col("calc_dt").isNull(), F.col("_m"))), F.lit(0))
+                      .cast("bigint").alias("n_null_calc_dt"))
             .select("n_rows", "newest_calc_dt", "n_null_calc_dt",
                     hours_between(ntz_lit(now), F.col("newest_calc_dt")).alias("age_hours")))
 
@@ -161,7 +164,7 @@ def freshness_check(batch: DataFrame, params: Params) -> DataFrame:
 
 def batch_size_check(batch: DataFrame, params: Params) -> DataFrame:
     """One row when the batch has fewer than ``min_rows`` rows."""
-    return (batch.agg(F.count("*").alias("n"))
+    return (batch.agg(F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("n"))
             .where(F.col("n") < F.lit(params.min_rows))
             .select(F.lit("batch_size").alias("check_name"), F.lit("").alias("subject"),
                     F.col("n").alias("n_bad"), F.array().cast("array<string>").alias("sample_ids"),

@@ -36,17 +36,28 @@ def latest_forecast(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_batch(latest: DataFrame, users: DataFrame) -> DataFrame:
-    """Latest forecasts left-joined to users, one row per users row.
+    """Latest forecasts left-joined to users.
 
-    ``_known`` tells a user missing from users (attributes NULL) apart from a
+    Identical users rows (same id, attributes and registration month) are
+    collapsed first and ``_m`` counts them, so a row repeated any number of
+    times joins once; counts downstream sum ``_m``, and :func:`expand_copies`
+    restores one row per users row where a result must list them. ``_known``
+    tells a user missing from users (attributes NULL, ``_m`` 1) apart from a
     known user whose attributes are NULL.
     """
-    u = users.select("user_id", *ATTRS,
-                     month_of(F.col("registered_at")).alias("reg_month"),
-                     F.lit(True).alias("_known"))
+    u = (users.select("user_id", *ATTRS, month_of(F.col("registered_at")).alias("reg_month"))
+         .groupBy("user_id", *ATTRS, "reg_month").agg(F.count("*").alias("_m"))
+         .withColumn("_known", F.lit(True)))
     return (latest.join(u, "user_id", "left")
             .select("user_id", "forecast_1m_usd", "calc_dt", *ATTRS, "reg_month",
-                    F.coalesce(F.col("_known"), F.lit(False)).alias("_known")))
+                    F.coalesce(F.col("_known"), F.lit(False)).alias("_known"),
+                    F.coalesce(F.col("_m"), F.lit(1)).alias("_m")))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """One row per counted copy (column ``_m``), without the count."""
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))).alias("_copy")
+    return df.select("*", copies).drop("_copy", "_m")
 
 
 def user_attributes(batch: DataFrame) -> DataFrame:
@@ -79,6 +90,7 @@ def _key_variants():
 
 def candidates(attrs: DataFrame, segments: DataFrame, small_segments: bool = True) -> DataFrame:
     """Every segment that could score each users row, with specificity and weight.
+    ``_m`` carries the number of identical users rows behind each match.
 
     ``segments`` are the reliable coefficient rows, a few hundred per month.
     They are broadcast after a size check, so the user side is never shuffled
@@ -86,9 +98,10 @@ def candidates(attrs: DataFrame, segments: DataFrame, small_segments: bool = Tru
     ``small_segments=False`` for a segment table too costly to count twice;
     adaptive execution then measures it at run time.
     """
-    keyed = attrs.select("user_id", "forecast_1m_usd",
+    copies = [F.col("_m")] if "_m" in attrs.columns else [F.lit(1).cast("bigint").alias("_m")]
+    keyed = attrs.select("user_id", "forecast_1m_usd", *copies,
                          F.explode(_key_variants()).alias("k")).select(
-        "user_id", "forecast_1m_usd", "k.*")
+        "user_id", "forecast_1m_usd", "_m", "k.*")
     seg = segments.select("kpi_dt", *ATTRS, "coeff_1m_to_3m", "buyers")
     if small_segments:
         seg = broadcast_if_small(seg)
@@ -96,7 +109,7 @@ def candidates(attrs: DataFrame, segments: DataFrame, small_segments: bool = Tru
     return matched.select("user_id", "forecast_1m_usd", "kpi_dt", *ATTRS,
                           "coeff_1m_to_3m", "buyers",
                           specificity().alias("specificity"),
-                          priority_weight().alias("weight"))
+                          priority_weight().alias("weight"), "_m")
 
 
 def best_segments(cands: DataFrame) -> DataFrame:

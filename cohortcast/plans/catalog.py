@@ -109,19 +109,19 @@ def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    return reports.forecast_attributes(t.users(), t.forecasts())
+    return scoring.expand_copies(reports.forecast_attributes(t.users(), t.forecasts()))
 
 
 def quality_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputFolder(spark, data_dir)
-    return reports.quality_batch(t.users(), t.forecasts()).drop("_known")
+    return scoring.expand_copies(reports.quality_batch(t.users(), t.forecasts()).drop("_known"))
 
 
 def segment_candidates(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
     t = InputFolder(spark, data_dir)
     attrs = reports.forecast_attributes(t.users(), t.forecasts())
     reliable = scoring.reliable_segments(t.coefficients(), min_buyers)
-    return scoring.candidates(attrs, reliable).drop("forecast_1m_usd")
+    return scoring.expand_copies(scoring.candidates(attrs, reliable).drop("forecast_1m_usd"))
 
 
 def best_segment(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortcast.operators import audits, cohorts
+from cohortcast.operators import audits, cohorts, scoring
 from cohortcast.plans import catalog, reports
 from cohortcast.sources import export
 from cohortcast.sources.readers import InputFolder
@@ -34,7 +34,7 @@ def test_forecast_quantiles_have_rank_error_below_one_percent(spark, data_root,
     t = InputFolder(spark, os.path.join(data_root, scale))
     attrs = reports.forecast_attributes(t.users(), t.forecasts())
     values = {}
-    for r in attrs.where(F.col("reg_month").isNotNull() & F.col("forecast_1m_usd").isNotNull()) \
+    for r in scoring.expand_copies(attrs).where(F.col("reg_month").isNotNull() & F.col("forecast_1m_usd").isNotNull()) \
                   .select("reg_month", F.col("forecast_1m_usd").cast("double").alias("v")).collect():
         values.setdefault(r.reg_month, []).append(r.v)
     got = audits.forecast_quantiles_by_month(attrs).collect()

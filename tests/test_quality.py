@@ -133,3 +133,13 @@ def test_time_differences_ignore_the_session_time_zone(spark):
         assert row.neg == -(86_400_000_000 + 1_000_000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_repeated_users_rows_count_per_copy(spark, june):
+    users = BASE_USERS + [BASE_USERS[0]] * 2
+    f = [(u[0], "10.00", "2026-06-30 12:00:00") for u in BASE_USERS[1:]]
+    got = gate(spark, june, users=users, forecasts=f + [("n1", "-1", "2026-06-30 12:00:00")])
+    assert got[("negative", "")].n_bad == 3
+    assert got[("negative", "")].sample_ids == ["n1"]
+    assert set(gate(spark, june, users=users, min_rows=7)) == set()
+    assert set(gate(spark, june, users=users, min_rows=8)) == {("batch_size", "")}
