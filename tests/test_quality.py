@@ -143,3 +143,8 @@ def test_repeated_users_rows_count_per_copy(spark, june):
     assert got[("negative", "")].sample_ids == ["n1"]
     assert set(gate(spark, june, users=users, min_rows=7)) == set()
     assert set(gate(spark, june, users=users, min_rows=8)) == {("batch_size", "")}
+
+
+def test_future_newest_time_passes_freshness(spark, june):
+    f = [(u[0], "10.00", "2026-07-05 12:00:00") for u in BASE_USERS]
+    assert gate(spark, june, forecasts=f) == {}
