@@ -110,3 +110,12 @@ def test_csv_inputs_keep_empty_attributes(spark, scratch):
                                             nullValue="\\N").collect()}
     assert (got["u1"].country, got["u1"].gender) == ("", None)
     assert got["u2"].age_group == "" and str(got["u2"].registered_at) == "2026-01-05 10:00:00"
+
+
+def test_command_line_writes_a_query_result(spark, data_root, scratch):
+    from cohortcast.__main__ import main
+    out = scratch + "/report"
+    main(["coefficient_report", os.path.join(data_root, "sf0.001"), "kpi='2026-05-01'",
+          "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert rows and {str(r.kpi_dt) for r in rows} == {"2026-05-01"}
