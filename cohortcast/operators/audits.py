@@ -5,6 +5,8 @@ All are grouped aggregates or joins; none gathers a group in one place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from cohortcast.functions.columns import month_of, rank_of_weight, wallclock
 from cohortcast.operators.cohorts import daily_revenue
 from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.operators.scoring import expand_copies
-from cohortcast.settings import COMPLETED_STATUS, DIMENSIONS
+from cohortcast.settings import COMPLETED_STATUS, DIMENSIONS, THREE_MONTH_DAYS, as_datetime
 
 ATTRS = list(DIMENSIONS)
 
@@ -283,9 +285,6 @@ def forecast_backtest(stored: DataFrame, users: DataFrame, clean: DataFrame, as_
     earned); ``mean_abs_error`` is the
     mean of ``|forecast - actual|`` per user.
     """
-    import datetime as dt
-
-    from cohortcast.settings import THREE_MONTH_DAYS, as_datetime
     last_reg = as_datetime(as_of).date() - dt.timedelta(days=THREE_MONTH_DAYS[1] + 1)
     first = (users.select("user_id", F.col("registered_at").cast("date").alias("reg_date"))
              .where(F.col("reg_date").isNotNull())

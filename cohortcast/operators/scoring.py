@@ -13,7 +13,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import month_of, priority_weight, round_money, specificity
+from cohortcast.functions.columns import (month_lit, month_of, priority_weight, round_money,
+                                          specificity)
 from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.settings import DIMENSIONS
 
@@ -69,7 +70,6 @@ def reliable_segments(coefficients: DataFrame, min_buyers: int, month=None) -> D
     """Coefficient rows with at least ``min_buyers`` buyers (optionally one month)."""
     out = coefficients.where(F.col("buyers") >= F.lit(min_buyers))
     if month is not None:
-        from cohortcast.functions.columns import month_lit
         out = out.where(F.col("kpi_dt") == month_lit(month))
     return out
 

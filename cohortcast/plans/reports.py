@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import literal_table, month_lit
 from cohortcast.operators import cohorts, quality, scoring
-from cohortcast.operators.coefficients import coefficients_from_cube, segment_cube
+from cohortcast.operators.coefficients import (attribute_subsets, coefficients_from_cube,
+                                                segment_cube)
 from cohortcast.operators.joins import broadcast_if_small, materialize
 from cohortcast.settings import DIMENSIONS, month_start
 
@@ -90,7 +91,7 @@ def cohort_conversion_cube(users: DataFrame, payments: DataFrame, kpi) -> DataFr
     cohort = cohorts.mature_cohorts(users, months)
     per_member = cohorts.revenue_windows(cohort, clean_for_months(payments, kpi), how="left")
     cube = (per_member.select("kpi_dt", *ATTRS, (F.col("rev_1m") > 0).alias("is_buyer"))
-            .groupingSets([[*s] for s in _subsets()], "kpi_dt", *ATTRS)
+            .groupingSets(attribute_subsets(), "kpi_dt", *ATTRS)
             .agg(F.grouping_id().cast("int").alias("grouping_level"),
                  F.count("*").alias("members"),
                  F.count_if(F.coalesce(F.col("is_buyer"), F.lit(False))).alias("buyers")))
@@ -100,11 +101,6 @@ def cohort_conversion_cube(users: DataFrame, payments: DataFrame, kpi) -> DataFr
                        (F.col("buyers") / F.col("members")).cast("double").alias("conversion"))
 
 
-def _subsets():
-    from cohortcast.operators.coefficients import attribute_subsets
-    return attribute_subsets()
-
-
 def forecast_attributes(users: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Latest forecast of each known user with attributes and registration month."""
     batch = scoring.forecast_batch(scoring.latest_forecast(forecasts), users)

@@ -10,6 +10,9 @@ the next. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -99,7 +102,6 @@ def shared_dir(spark: SparkSession) -> str:
         master = conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        import tempfile
         d = tempfile.mkdtemp(prefix="cohortcast-")
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -109,5 +111,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
-    import uuid
     return f"{shared_dir(spark)}/cohortcast/{label}-{uuid.uuid4().hex[:12]}"
