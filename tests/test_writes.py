@@ -122,3 +122,14 @@ def test_passing_gate_scores_every_batch_user(spark, scratch):
                                Params(now=dt.datetime(2026, 7, 1))).collect()
     assert sorted(r.user_id for r in rows) == ["n1", "n2", "n3", "n4", "n5"]
     assert {r.forecast_3m_usd for r in rows} == {Decimal("15.00")}
+
+
+def test_month_reads_of_the_history_prune_partitions(spark, scratch):
+    from cohortcast.operators import scoring
+    history = jobs.coefficient_history(spark, scratch + "/h")
+    jobs.install(history, b.coefficients(spark, [("2026-05-01", "", "", "", "0.1", 500),
+                                                 ("2026-06-01", "", "", "", "0.2", 500)]))
+    df = scoring.reliable_segments(history.read(), 100, "2026-06-01")
+    assert [str(r.coeff_1m_to_3m) for r in df.collect()] == ["0.2000"]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kpi_dt" in plan and "2026-06-01" in plan
