@@ -74,6 +74,7 @@ def test_export_query_equals_stored_coefficients(spark, data_root):
 
 
 def test_unparseable_dates_fail_the_read(spark):
+    # deliberately malformed registration text, made up for the test
     users = b.users(spark, [("x", "US", "25-34", "F", "yesterday at noon")])
     with pytest.raises(Exception) as err:
         users.collect()
@@ -102,6 +103,7 @@ def test_shuffle_partitions_follow_input_size(spark, data_root):
 
 def test_csv_inputs_keep_empty_attributes(spark, scratch):
     from cohortcast.sources.readers import read_users
+    # two made-up users with an empty and a NULL attribute
     raw = spark.createDataFrame(
         [("u1", "", "25-34", None, "2026-01-05"), ("u2", "US", "", "F", "2026-01-05T10:00:00")],
         "user_id string, country string, age_group string, gender string, registered_at string")
