@@ -82,7 +82,10 @@ class VersionedTable:
         """Writes ``df`` as the next version and returns its number. Numbers
         skip any folder left by an earlier failed attempt."""
         versions = self._versions()
-        v = (versions[-1] + 1) if versions else 1
+        return self.commit_as(df, (versions[-1] + 1) if versions else 1)
+
+    def commit_as(self, df: DataFrame, v: int) -> int:
+        """Writes ``df`` as version ``v``, which must not exist yet."""
         writer = df.select(*[f.name for f in self.schema.fields]).write.format(self.fmt)
         for k, val in self.write_options.items():
             writer = writer.option(k, val)
@@ -112,3 +115,54 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return f"{shared_dir(spark)}/cohortcast/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class FoldedTable:
+    """A table kept as a compacted base plus small delta versions.
+
+    ``fold`` must be associative and idempotent (a maximum or minimum per
+    key, for instance), so that folding the base and every newer delta gives
+    the table however the rows were split. :meth:`append` writes only the
+    new rows, so a micro-batch costs what the batch costs; after
+    ``compact_every`` deltas it also writes a new base. A base version is
+    numbered by the last delta it contains, so readers take exactly the
+    deltas after it. Nothing is overwritten or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema, fold, compact_every: int = 16):
+        self.spark = spark
+        self.schema = schema
+        self.fold = fold
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{location.rstrip('/')}/base", schema)
+        self.deltas = VersionedTable(spark, f"{location.rstrip('/')}/delta", schema)
+
+    def _committed(self, table: VersionedTable) -> list[int]:
+        return [v for v in table._versions()
+                if exists(self.spark, table._dir(v) + "/_SUCCESS")]
+
+    def _pending(self):
+        bases = self._committed(self.base)
+        covered = bases[-1] if bases else 0
+        return covered, [v for v in self._committed(self.deltas) if v > covered]
+
+    def _load(self, covered: int, deltas: list[int]) -> DataFrame:
+        paths = ([self.base._dir(covered)] if covered else []) + [self.deltas._dir(v)
+                                                                   for v in deltas]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def read(self) -> DataFrame:
+        covered, deltas = self._pending()
+        return self.fold(self._load(covered, deltas)) if deltas else self._load(covered, [])
+
+    def append(self, rows: DataFrame) -> int:
+        """Commits ``fold(rows)`` as the next delta, compacting when due."""
+        n = self.deltas.commit(self.fold(rows))
+        covered, deltas = self._pending()
+        if len(deltas) >= self.compact_every and not exists(self.spark,
+                                                            self.base._dir(deltas[-1])):
+            self.base.commit_as(self.fold(self._load(covered, deltas)), deltas[-1])
+        return n
