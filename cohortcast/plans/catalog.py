@@ -41,20 +41,24 @@ def params_from(now=NOW, min_rows=1, max_usd=100_000.0, stale_hours=26.0, min_bu
 # ---------------------------------------------------------------- inputs
 
 def typed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with the registration text parsed as wall-clock time; repeats kept."""
     return InputFolder(spark, data_dir).users()
 
 
 def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with the payment-time text parsed as wall-clock time; copies kept."""
     return InputFolder(spark, data_dir).payments()
 
 
 # ---------------------------------------------------------------- cohorts
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed payments, one per payment id, with the payment's calendar date."""
     return cohorts.clean_payments(InputFolder(spark, data_dir).payments())
 
 
 def mature_cohort(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Users registered in the two-month cohort that matured for KPI month ``kpi``."""
     months = reports.month_table(spark, kpi)
     return cohorts.mature_cohorts(InputFolder(spark, data_dir).users(), months)
 
@@ -66,57 +70,68 @@ def _revenue(spark, data_dir, kpi):
 
 
 def user_revenue_windows(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """First-month and three-month revenue of each cohort user with clean payments."""
     return _revenue(spark, data_dir, kpi).drop("kpi_dt")
 
 
 def first_month_buyers(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Cohort users with positive first-month revenue, the base of every coefficient."""
     return cohorts.buyers_only(_revenue(spark, data_dir, kpi)).drop("kpi_dt")
 
 
 # ---------------------------------------------------------------- coefficients
 
 def coefficient_report(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Growth coefficients of KPI month ``kpi`` for every segment of the cube."""
     t = InputFolder(spark, data_dir)
     return reports.coefficient_report(t.users(), t.payments(), kpi)
 
 
 def segment_revenue_cube(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Buyers and summed revenues per segment at each of the eight levels."""
     t = InputFolder(spark, data_dir)
     return reports.revenue_cube(t.users(), t.payments(), reports.month_table(spark, kpi), kpi)
 
 
 def cohort_conversion_cube(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Cohort members, first-month buyers and conversion per segment."""
     t = InputFolder(spark, data_dir)
     return reports.cohort_conversion_cube(t.users(), t.payments(), kpi)
 
 
 def coefficient_key_violations(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Keys that the new coefficient rows of ``kpi`` would repeat."""
     t = InputFolder(spark, data_dir)
     rows = reports.coefficients_for(t.users(), t.payments(), kpi)
     return key_violations(rows, schemas.COEFFICIENT_KEY)
 
 
 def reliable_segments(spark: SparkSession, data_dir: str, min_buyers=100, month=None) -> DataFrame:
+    """Stored coefficient rows with at least ``min_buyers`` buyers."""
     return scoring.reliable_segments(InputFolder(spark, data_dir).coefficients(), min_buyers, month)
 
 
 # ---------------------------------------------------------------- scoring
 
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest one-month forecast."""
     return scoring.latest_forecast(InputFolder(spark, data_dir).forecasts())
 
 
 def forecast_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest forecast of each known user with attributes and registration month."""
     t = InputFolder(spark, data_dir)
     return scoring.expand_copies(reports.forecast_attributes(t.users(), t.forecasts()))
 
 
 def quality_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the gate validates: every forecast user's latest forecast and attributes."""
     t = InputFolder(spark, data_dir)
     return scoring.expand_copies(reports.quality_batch(t.users(), t.forecasts()).drop("_known"))
 
 
 def segment_candidates(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Every reliable stored segment that could score each users row."""
     t = InputFolder(spark, data_dir)
     attrs = reports.forecast_attributes(t.users(), t.forecasts())
     reliable = scoring.reliable_segments(t.coefficients(), min_buyers)
@@ -124,6 +139,7 @@ def segment_candidates(spark: SparkSession, data_dir: str, min_buyers=100) -> Da
 
 
 def best_segment(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """The one segment that scores each user."""
     t = InputFolder(spark, data_dir)
     attrs = reports.forecast_attributes(t.users(), t.forecasts())
     reliable = scoring.reliable_segments(t.coefficients(), min_buyers)
@@ -131,16 +147,19 @@ def best_segment(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFram
 
 
 def score_forecasts(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Three-month forecasts from the stored coefficients of each registration month."""
     t = InputFolder(spark, data_dir)
     return reports.score_forecasts(t.users(), t.forecasts(), t.coefficients(), min_buyers)
 
 
 def forecast_report(spark: SparkSession, data_dir: str, kpi=KPI, min_buyers=100) -> DataFrame:
+    """Forecasts of one month's registrants with coefficients computed from payments."""
     t = InputFolder(spark, data_dir)
     return reports.forecast_report(t.users(), t.payments(), t.forecasts(), kpi, min_buyers)
 
 
 def forecast_report_all_months(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Forecasts of every user with coefficients recomputed per registration month."""
     t = InputFolder(spark, data_dir)
     return reports.forecast_report_all_months(t.users(), t.payments(), t.forecasts(), min_buyers)
 
@@ -158,51 +177,62 @@ def _row_check(spark, data_dir, check, **kw):
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate check: NULLs in the six columns scoring needs."""
     return _row_check(spark, data_dir, "nulls")
 
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate check: forecast users without a registration month."""
     return _row_check(spark, data_dir, "orphans")
 
 
 def check_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate check: negative latest forecasts."""
     return _row_check(spark, data_dir, "negative")
 
 
 def check_ceiling(spark: SparkSession, data_dir: str, max_usd=100_000.0) -> DataFrame:
+    """Gate check: latest forecasts above ``max_usd``."""
     return _row_check(spark, data_dir, "ceiling", max_usd=max_usd)
 
 
 def check_missing_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate check: registration months with no stored coefficients."""
     return _row_check(spark, data_dir, "missing_month")
 
 
 def check_missing_fallback(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Gate check: months without a reliable all-users coefficient."""
     return _row_check(spark, data_dir, "missing_fallback", min_buyers=min_buyers)
 
 
 def check_freshness(spark: SparkSession, data_dir: str, now=NOW, stale_hours=26.0) -> DataFrame:
+    """Gate check: the newest forecast is older than ``stale_hours`` at ``now``."""
     batch, _ = _batch(spark, data_dir)
     return quality.freshness_check(batch, params_from(now=now, stale_hours=stale_hours))
 
 
 def check_batch_size(spark: SparkSession, data_dir: str, min_rows=1) -> DataFrame:
+    """Gate check: fewer than ``min_rows`` rows in the batch."""
     batch, _ = _batch(spark, data_dir)
     return quality.batch_size_check(batch, params_from(min_rows=min_rows))
 
 
 def batch_summary(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
+    """Size and freshness of the gate's batch."""
     batch, _ = _batch(spark, data_dir)
     return quality.batch_summary(batch, params_from(now=now).now)
 
 
 def coefficient_coverage(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Stored coefficient rows and fallback per registration month of the batch."""
     batch, coeffs = _batch(spark, data_dir)
     return quality.coefficient_coverage(batch, coeffs, min_buyers)
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                         max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
+    """Every failure of the gate; no rows means the hourly job may write."""
     batch, coeffs = _batch(spark, data_dir)
     return quality.gate_report(batch, coeffs, params_from(now, min_rows, max_usd, stale_hours,
                                                       min_buyers))
@@ -221,6 +251,7 @@ def seeded_store(spark, data_dir):
 
 
 def monthly_coefficient_build(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Rebuilds month ``kpi`` in a copy of the stored history; returns the history."""
     t = InputFolder(spark, data_dir)
     history = seeded_history(spark, data_dir)
     try:
@@ -231,6 +262,7 @@ def monthly_coefficient_build(spark: SparkSession, data_dir: str, kpi=KPI) -> Da
 
 
 def coefficient_backfill(spark: SparkSession, data_dir: str, kpis=BACKFILL_MONTHS) -> DataFrame:
+    """Rebuilds the months ``kpis`` in one pass in a copy of the history; returns it."""
     t = InputFolder(spark, data_dir)
     history = seeded_history(spark, data_dir)
     try:
@@ -241,6 +273,7 @@ def coefficient_backfill(spark: SparkSession, data_dir: str, kpis=BACKFILL_MONTH
 
 
 def merge_forecast_scores(spark: SparkSession, data_dir: str, now=NOW, min_buyers=100) -> DataFrame:
+    """Upserts the scores into a copy of ``user_forecast_3m``; returns the table."""
     t = InputFolder(spark, data_dir)
     store = seeded_store(spark, data_dir)
     updates = reports.score_forecasts(t.users(), t.forecasts(), t.coefficients(), min_buyers)
@@ -249,6 +282,7 @@ def merge_forecast_scores(spark: SparkSession, data_dir: str, now=NOW, min_buyer
 
 def hourly_forecast_refresh(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                             max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
+    """The gated hourly job on a copy of ``user_forecast_3m``; returns the table."""
     t = InputFolder(spark, data_dir)
     store = seeded_store(spark, data_dir)
     params = params_from(now, min_rows, max_usd, stale_hours, min_buyers)
@@ -264,45 +298,55 @@ def hourly_forecast_refresh(spark: SparkSession, data_dir: str, now=NOW, min_row
 # ---------------------------------------------------------------- audits
 
 def user_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids with several users rows, and whether those rows differ."""
     return audits.user_key_violations(InputFolder(spark, data_dir).raw_users())
 
 
 def payment_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment ids with several rows: copies, retries and conflicts."""
     return audits.payment_duplicate_audit(InputFolder(spark, data_dir).raw_payments())
 
 
 def payment_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw payment status with counts and amounts."""
     return audits.payment_status_profile(InputFolder(spark, data_dir).raw_payments())
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean payments of no known user."""
     t = InputFolder(spark, data_dir)
     return audits.orphan_payments(cohorts.clean_payments(t.payments()), t.users())
 
 
 def pre_registration_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean payments dated before the user registered."""
     t = InputFolder(spark, data_dir)
     return audits.pre_registration_payments(cohorts.clean_payments(t.payments()), t.users())
 
 
 def forecast_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, calc_dt) pairs with conflicting forecasts."""
     return audits.forecast_tie_audit(InputFolder(spark, data_dir).forecasts())
 
 
 def forecast_version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the shape of the model's forecast history."""
     return audits.forecast_version_stats(InputFolder(spark, data_dir).forecasts())
 
 
 def segment_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw attribute values with counts, and whether coefficients know them."""
     t = InputFolder(spark, data_dir)
     return audits.segment_attribute_profile(t.raw_users(), t.coefficients())
 
 
 def coefficient_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored coefficient against the same segment a month earlier."""
     return audits.coefficient_month_drift(InputFolder(spark, data_dir).coefficients())
 
 
 def coefficient_reconciliation(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Coefficients of ``kpi`` recomputed from payments against the stored ones."""
     t = InputFolder(spark, data_dir)
     computed = reports.coefficients_for(t.users(), t.payments(), kpi)
     stored = t.coefficients().where(F.col("kpi_dt") == month_lit(kpi))
@@ -310,46 +354,56 @@ def coefficient_reconciliation(spark: SparkSession, data_dir: str, kpi=KPI) -> D
 
 
 def shrinking_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored three-month forecasts below their one-month forecast."""
     return audits.shrinking_forecasts(InputFolder(spark, data_dir).user_forecasts())
 
 
 def abandoned_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecasts no hourly run can refresh any more."""
     t = InputFolder(spark, data_dir)
     return audits.abandoned_forecast_rows(t.user_forecasts(), t.forecasts(), t.raw_users())
 
 
 def fallback_rank_distribution(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Users scored by each fallback rank, per coefficient month."""
     return audits.fallback_rank_distribution(best_segment(spark, data_dir, min_buyers))
 
 
 def forecast_change_audit(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """What an upsert of today's scores would do to each stored row."""
     t = InputFolder(spark, data_dir)
     scores = reports.score_forecasts(t.users(), t.forecasts(), t.coefficients(), min_buyers)
     return audits.forecast_change_audit(scores, t.user_forecasts())
 
 
 def unscored_users(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Forecast users without a score, with the reason."""
     t = InputFolder(spark, data_dir)
     scores = reports.score_forecasts(t.users(), t.forecasts(), t.coefficients(), min_buyers)
     return audits.unscored_users(t.forecasts(), t.users(), t.coefficients(), scores)
 
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue and payers by day since registration, per month."""
     t = InputFolder(spark, data_dir)
     return audits.cohort_revenue_curve(t.users(), cohorts.clean_payments(t.payments()))
 
 
 def approx_payers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.approx_payers_by_month(cohorts.clean_payments(InputFolder(spark, data_dir).payments()))
+    """Monthly payments, revenue and an approximate count of payers."""
+    clean = cohorts.clean_payments(InputFolder(spark, data_dir).payments())
+    return audits.approx_payers_by_month(clean)
 
 
 def forecast_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate forecast percentiles per registration month."""
     t = InputFolder(spark, data_dir)
     return audits.forecast_quantiles_by_month(reports.forecast_attributes(t.users(), t.forecasts()))
 
 
 def min_buyers_sensitivity(spark: SparkSession, data_dir: str,
                            floors=(10, 50, 100, 200, 500)) -> DataFrame:
+    """Users per fallback rank, and unscored users, for several buyer floors."""
     t = InputFolder(spark, data_dir)
     attrs = reports.forecast_attributes(t.users(), t.forecasts())
     return sensitivity.min_buyers_sensitivity(attrs, t.coefficients(), t.forecasts(), floors)
@@ -358,6 +412,7 @@ def min_buyers_sensitivity(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- exports
 
 def export_coefficient_csv(spark: SparkSession, data_dir: str, location=None) -> DataFrame:
+    """Exports the stored coefficients as CSV and reads the export back."""
     location = location or new_work_dir(spark, "coefficients-csv")
     return export.export_coefficients(InputFolder(spark, data_dir).coefficients(), location)
 
@@ -365,6 +420,7 @@ def export_coefficient_csv(spark: SparkSession, data_dir: str, location=None) ->
 def hourly_catchup(spark: SparkSession, data_dir: str, first="2026-06-01 01:00:00",
                    last="2026-07-01 00:00:00", min_rows=1, max_usd=100_000.0,
                    stale_hours=26.0, min_buyers=100) -> DataFrame:
+    """Replays the gated refresh for every missed hour; returns the table."""
     t = InputFolder(spark, data_dir)
     store = seeded_store(spark, data_dir)
     params = params_from(last, min_rows, max_usd, stale_hours, min_buyers)
@@ -373,11 +429,13 @@ def hourly_catchup(spark: SparkSession, data_dir: str, first="2026-06-01 01:00:0
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, as_of=NOW) -> DataFrame:
+    """Stored three-month forecasts against realised 90-day revenue per month."""
     t = InputFolder(spark, data_dir)
     return audits.forecast_backtest(t.user_forecasts(), t.users(),
                                     cohorts.clean_payments(t.payments()), as_of)
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers and revenue per registration month and month offset."""
     t = InputFolder(spark, data_dir)
     return audits.cohort_retention_matrix(t.users(), cohorts.clean_payments(t.payments()))
