@@ -25,6 +25,7 @@ def _value(text: str):
 
 
 def main(argv=None) -> None:
+    """Parses the command line, runs the query and shows or writes the result."""
     parser = argparse.ArgumentParser(prog="cohortcast")
     parser.add_argument("query")
     parser.add_argument("data_dir")

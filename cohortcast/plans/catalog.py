@@ -34,6 +34,7 @@ BACKFILL_MONTHS = ("2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01", "2026
 
 
 def params_from(now=NOW, min_rows=1, max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> Params:
+    """Gate and scoring parameters from plain values."""
     return Params(min_buyers=min_buyers, max_usd=max_usd, stale_hours=stale_hours,
                   min_rows=min_rows, now=as_datetime(now))
 
@@ -241,11 +242,13 @@ def quality_gate_report(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
 # ---------------------------------------------------------------- jobs
 
 def seeded_history(spark, data_dir):
+    """A fresh coefficient history holding the folder's stored coefficients."""
     history = jobs.coefficient_history(spark, new_work_dir(spark, "coefficients"))
     return jobs.install(history, InputFolder(spark, data_dir).coefficients())
 
 
 def seeded_store(spark, data_dir):
+    """A fresh forecast store holding the folder's stored three-month forecasts."""
     store = jobs.forecast_store(spark, new_work_dir(spark, "user_forecast_3m"))
     return jobs.install(store, InputFolder(spark, data_dir).user_forecasts())
 

@@ -23,6 +23,7 @@ def month_table(spark: SparkSession, kpis) -> DataFrame:
 
 
 def month_list(kpis):
+    """The distinct first days of the months that ``kpis`` (a date or a list) name."""
     if isinstance(kpis, (str,)) or not hasattr(kpis, "__iter__"):
         kpis = [kpis]
     return sorted({month_start(k) for k in kpis})
@@ -152,4 +153,5 @@ def forecast_report_all_months(users: DataFrame, payments: DataFrame, forecasts:
 
 
 def gate_report(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame, params) -> DataFrame:
+    """The gate's failures for the latest forecasts of ``forecasts``."""
     return quality.gate_report(quality_batch(users, forecasts), coefficients, params)

@@ -36,6 +36,7 @@ class Params:
     now: dt.datetime = field(default_factory=lambda: dt.datetime(2026, 7, 1, 0, 0, 0))
 
     def with_(self, **changes) -> "Params":
+        """A copy with the given fields changed."""
         values = {f: getattr(self, f) for f in self.__dataclass_fields__}
         values.update(changes)
         return Params(**values)

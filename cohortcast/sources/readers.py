@@ -36,25 +36,30 @@ def typed_payments(raw: DataFrame) -> DataFrame:
 
 
 def read_users(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Users at ``path``, typed."""
     return typed_users(_read(spark, path, schemas.RAW_USERS, fmt, **options))
 
 
 def read_payments(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Payments at ``path``, typed."""
     return typed_payments(_read(spark, path, schemas.RAW_PAYMENTS, fmt, **options))
 
 
 def read_forecasts(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """One-month forecasts at ``path``."""
     return _read(spark, path, schemas.FORECASTS, fmt, **options)
 
 
 def read_coefficients(spark: SparkSession, path: str, fmt: str = "parquet",
                       **options) -> DataFrame:
+    """Stored coefficients at ``path``."""
     df = _read(spark, path, schemas.COEFFICIENTS, fmt, **options)
     return df.select(*[F.col(f.name) for f in schemas.COEFFICIENTS.fields])
 
 
 def read_user_forecasts(spark: SparkSession, path: str, fmt: str = "parquet",
                         **options) -> DataFrame:
+    """Stored three-month forecasts at ``path``."""
     return _read(spark, path, schemas.USER_FORECASTS, fmt, **options)
 
 
@@ -72,27 +77,35 @@ class InputFolder:
         self.options = options
 
     def path(self, name: str) -> str:
+        """Location of table ``name`` in the folder."""
         return f"{self.folder}/{name}.{self.fmt}"
 
     def raw_users(self) -> DataFrame:
+        """Users as stored, times still text."""
         return _read(self.spark, self.path("users"), schemas.RAW_USERS, self.fmt, **self.options)
 
     def raw_payments(self) -> DataFrame:
+        """Payments as stored, times still text."""
         return _read(self.spark, self.path("payments"), schemas.RAW_PAYMENTS, self.fmt,
                      **self.options)
 
     def users(self) -> DataFrame:
+        """Users with typed registration times."""
         return typed_users(self.raw_users())
 
     def payments(self) -> DataFrame:
+        """Payments with typed payment times."""
         return typed_payments(self.raw_payments())
 
     def forecasts(self) -> DataFrame:
+        """The versioned one-month forecasts."""
         return read_forecasts(self.spark, self.path("forecast_1m"), self.fmt, **self.options)
 
     def coefficients(self) -> DataFrame:
+        """The stored coefficient history."""
         return read_coefficients(self.spark, self.path("coefficients"), self.fmt, **self.options)
 
     def user_forecasts(self) -> DataFrame:
+        """The stored three-month forecasts."""
         return read_user_forecasts(self.spark, self.path("user_forecast_3m"), self.fmt,
                                    **self.options)

@@ -31,6 +31,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -155,6 +156,7 @@ class FoldedTable:
         return df.select(*[f.name for f in self.schema.fields])
 
     def read(self) -> DataFrame:
+        """The folded table: the newest base and every delta after it."""
         covered, deltas = self._pending()
         return self.fold(self._load(covered, deltas)) if deltas else self._load(covered, [])
 
