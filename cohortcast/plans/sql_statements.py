@@ -576,3 +576,47 @@ SELECT c.reg_month, c.month_offset, CAST(n.members AS BIGINT) AS members,
        CAST(COUNT(*) AS DOUBLE) / n.members AS retention
 FROM per_user c JOIN n_members n ON n.reg_month = c.reg_month
 GROUP BY c.reg_month, c.month_offset, n.members"""
+
+# The catch-up stated as a replay: for every whole hour from 2026-06-01 01:00 to 2026-07-01
+# 00:00, each user's latest forecast among rows made before it (or with no time), the gate
+# over that batch, and the table after the last passing hour's upsert.
+HOURLY_CATCHUP = _with(REG_CTE, """hours AS (
+    SELECT range AS h FROM range(TIMESTAMP '2026-06-01 01:00:00',
+                                 TIMESTAMP '2026-07-01 01:00:00', INTERVAL 1 HOUR)),
+visible AS (
+    SELECT h.h, f.user_id, f.forecast_1m_usd, f.calc_dt,
+           row_number() OVER (PARTITION BY h.h, f.user_id ORDER BY f.calc_dt DESC NULLS FIRST,
+                              f.forecast_1m_usd DESC NULLS LAST) AS rn
+    FROM hours h JOIN forecast_1m f ON f.calc_dt IS NULL OR f.calc_dt < h.h),
+hour_batch AS (
+    SELECT v.h, v.user_id, v.forecast_1m_usd, v.calc_dt, r.country, r.age_group, r.gender,
+           r.reg_month, r.user_id IS NOT NULL AS known
+    FROM visible v LEFT JOIN reg r ON r.user_id = v.user_id WHERE v.rn = 1)""", f"""coverage AS (
+    SELECT kpi_dt, COUNT(*) AS n_rows,
+           COUNT(*) FILTER (WHERE country = '' AND age_group = '' AND gender = ''
+                            AND buyers >= {MIN_BUYERS}) AS n_fallback
+    FROM coefficients GROUP BY kpi_dt),
+per_hour AS (
+    SELECT h.h, COUNT(b.user_id) AS n,
+           COUNT(*) FILTER (WHERE b.user_id IS NOT NULL AND (
+               b.forecast_1m_usd IS NULL OR b.calc_dt IS NULL OR b.country IS NULL
+               OR b.age_group IS NULL OR b.gender IS NULL OR b.reg_month IS NULL
+               OR b.forecast_1m_usd < 0 OR b.forecast_1m_usd > {MAX_USD}
+               OR (b.reg_month IS NOT NULL AND (c.n_rows IS NULL OR c.n_fallback = 0)))) AS n_bad,
+           max(b.calc_dt) AS newest
+    FROM hours h LEFT JOIN hour_batch b ON b.h = h.h
+    LEFT JOIN coverage c ON c.kpi_dt = b.reg_month
+    GROUP BY h.h),
+last_pass AS (
+    SELECT max(h) AS h FROM per_hour
+    WHERE n >= 1 AND n_bad = 0
+      AND NOT (newest IS NOT NULL AND epoch_us(h) - epoch_us(newest) > {STALE_US})),
+attrs AS (
+    SELECT b.user_id, b.forecast_1m_usd, b.country, b.age_group, b.gender, b.reg_month
+    FROM hour_batch b JOIN last_pass p ON b.h = p.h WHERE b.known)""",
+                       _candidates("coefficients")) + f"""
+SELECT {STORED_COLUMNS} FROM user_forecast_3m
+WHERE (SELECT h FROM last_pass) IS NULL OR user_id NOT IN (SELECT user_id FROM scores)
+UNION ALL
+SELECT s.user_id, s.forecast_1m_usd, s.coeff_1m_to_3m, s.forecast_3m_usd, p.h AS updated_at
+FROM scores s JOIN last_pass p ON p.h IS NOT NULL"""

@@ -94,3 +94,27 @@ def test_catchup_with_null_times_fails_every_hour_and_keeps_the_table(spark, scr
     got = catchup.hourly_catchup(users, forecasts, coeffs, store, scratch + "/state", params,
                                  FIRST, LAST)
     assert rows_of(got) == rows_of(replay_store.read()) == rows_of(seed)
+
+
+def test_catalog_catchup_equals_its_sql_on_a_folder_with_passing_hours(spark, scratch):
+    from cohortcast.plans import catalog, sql_statements
+    from cohortcast.sources import schemas
+    from tests.compare import duck_rows
+    folder = scratch + "/tables"
+    # the made-up afternoon above, stored as a table folder
+    spark.createDataFrame(SCORED_USERS[:5] + [("n2", "US", "18-24", "M", "2026-06-03 00:00:00")],
+                          schemas.RAW_USERS).write.parquet(folder + "/users.parquet")
+    spark.createDataFrame([], schemas.RAW_PAYMENTS).write.parquet(folder + "/payments.parquet")
+    b.forecasts(spark, FORECASTS).write.parquet(folder + "/forecast_1m.parquet")
+    b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500),
+                           ("2026-06-01", "US", "", "", "0.25", 500)]) \
+        .write.parquet(folder + "/coefficients.parquet")
+    b.stored(spark, [("old", "1", "0.1", "1.10", "2026-06-01 00:00:00"),
+                     ("n2", "2", "0.1", "2.20", "2026-06-01 00:00:00")]) \
+        .write.parquet(folder + "/user_forecast_3m.parquet")
+    got = catalog.hourly_catchup(spark, folder)
+    names, expected = duck_rows(folder, sql_statements.HOURLY_CATCHUP)
+    assert got.columns == names
+    assert rows_of(got) == expected
+    assert {str(r.updated_at) for r in got.collect() if r.user_id.startswith("n")} == {
+        "2026-06-30 15:00:00"}
