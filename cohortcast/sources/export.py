@@ -38,8 +38,15 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict,
                  key: str = "user_id") -> None:
     """Replaces the contents of a database table with ``df``.
 
-    ``truncate`` keeps the table, its key and grants, and only empties it. The
-    write is parallel, one connection per partition."""
+    ``truncate`` keeps the table, its key on ``key`` and its grants, and only
+    empties it, so the table should be created with its key beforehand (a
+    table Spark creates has no key). The write is parallel, one connection
+    per partition; ``df`` is checked for a repeated or NULL ``key`` first, so
+    the key constraint cannot fail half-way through the load."""
+    dup = (df.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
+           .limit(1).collect())
+    if dup:
+        raise ValueError(f"rows repeat or lack {key}; nothing published")
     (df.write.mode("overwrite").option("truncate", "true")
      .jdbc(url, table, properties=properties))
 
