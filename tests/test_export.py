@@ -18,3 +18,13 @@ def test_hash_ranges_partition_every_key():
     assert sorted(seen, key=repr) == sorted(ids, key=repr)
     sizes = [con.execute(f"SELECT COUNT(*) FROM t WHERE {p}").fetchone()[0] for p in preds]
     assert min(sizes) > 0
+
+
+def test_publishing_repeated_keys_fails_before_connecting(spark):
+    import pytest
+
+    from cohortcast.sources.export import publish_jdbc
+    df = spark.createDataFrame([("u1", 1), ("u1", 2)], "user_id string, v int")
+    # the address is made up; the check must fail before any connection
+    with pytest.raises(ValueError):
+        publish_jdbc(df, "jdbc:none://nowhere/db", "user_forecast_3m", {})
