@@ -116,3 +116,12 @@ def test_scoring_plan_broadcasts_segments_and_has_no_python(spark, june_coeffici
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_forecast_report_is_ordered_by_user(spark, data_root):
+    import os
+
+    from cohortcast.plans import catalog
+    rows = catalog.forecast_report(spark, os.path.join(data_root, "sf0.01")).collect()
+    ids = [r.user_id for r in rows]
+    assert ids and ids == sorted(ids) and len(ids) == len(set(ids))
