@@ -223,21 +223,24 @@ def unscored_users(forecasts: DataFrame, users: DataFrame, coefficients: DataFra
 def cohort_revenue_curve(users: DataFrame, clean: DataFrame, days: int = 90) -> DataFrame:
     """Cumulative revenue and payers by day since registration, per month.
 
-    Revenue is summed per (month, offset) and accumulated with a running
-    window over at most ``days`` rows per month. Payers are counted on the
-    offset of each member's first payment, so the running sum counts every
-    member once.
+    Payments are summed once per (month, user, offset); revenue per (month,
+    offset) and each user's first paying offset both come from that one
+    aggregate, and running windows over at most ``days`` rows per month
+    accumulate them, so every payer is counted once.
     """
     members = (users.select("user_id", F.col("registered_at").cast("date").alias("reg_date"))
                .where(F.col("reg_date").isNotNull()).distinct()
                .withColumn("reg_month", F.trunc("reg_date", "month")))
     n_members = members.groupBy("reg_month").agg(F.count("*").alias("members"))
     daily = daily_revenue(clean).where(F.col("pay_date").isNotNull())
-    offs = (members.join(daily, "user_id")
-            .withColumn("day_offset", F.datediff("pay_date", "reg_date"))
-            .where(F.col("day_offset").between(0, days - 1)))
-    revenue = offs.groupBy("reg_month", "day_offset").agg(F.sum("amount").alias("rev"))
-    first_pay = (offs.groupBy("reg_month", "user_id").agg(F.min("day_offset").alias("day_offset"))
+    per_user = (members.join(daily, "user_id")
+                .withColumn("day_offset", F.datediff("pay_date", "reg_date"))
+                .where(F.col("day_offset").between(0, days - 1))
+                .groupBy("reg_month", "user_id", "day_offset")
+                .agg(F.sum("amount").alias("rev")))
+    revenue = per_user.groupBy("reg_month", "day_offset").agg(F.sum("rev").alias("rev"))
+    first_pay = (per_user.groupBy("reg_month", "user_id")
+                 .agg(F.min("day_offset").alias("day_offset"))
                  .groupBy("reg_month", "day_offset").agg(F.count("*").alias("new_payers")))
     grid = n_members.select("reg_month", "members",
                             F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day_offset"))
