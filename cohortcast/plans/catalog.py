@@ -19,14 +19,13 @@ from cohortcast.functions.columns import month_lit
 from cohortcast.operators import audits, cohorts, quality, scoring, sensitivity
 from cohortcast.operators.coefficients import key_violations
 from cohortcast.plans import catchup, jobs, reports
-from cohortcast.settings import DIMENSIONS, Params, as_datetime
+from cohortcast.settings import Params, as_datetime
 from cohortcast.sources import export, schemas
 from cohortcast.sources.readers import InputFolder
 from cohortcast.sources.versioned import new_work_dir
 
 log = logging.getLogger(__name__)
 
-ATTRS = list(DIMENSIONS)
 KPI = "2026-06-01"
 NOW = "2026-07-01 00:00:00"
 BACKFILL_MONTHS = ("2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01", "2026-05-01",
