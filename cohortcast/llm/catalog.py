@@ -7,14 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import packing, sharding, token_files
-from cohortcast.sources.versioned import new_work_dir
+from cohortcast.llm import packing, quality_model, quality_rules, sharding, token_files, toxicity
+from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -42,3 +46,23 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shuffle_into_shards(_documents(spark, folder), shards=8).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
         F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the learned rules keep it."""
+    shared_dir(spark)
+    kept = quality_rules.apply_quality_rules(_documents(spark, folder), _labels(spark, folder))
+    return kept.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, with the passages that cause it."""
+    shared_dir(spark)
+    docs = _documents(spark, folder)
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _labels(spark, folder)))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document."""
+    shared_dir(spark)
+    return quality_model.score_quality(_documents(spark, folder), _labels(spark, folder))
