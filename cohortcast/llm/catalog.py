@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import packing, quality_model, quality_rules, sharding, token_files, toxicity
+from cohortcast.llm import packing, private_data, quality_model, quality_rules, sharding, token_files, toxicity
 from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
@@ -66,3 +66,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document."""
     shared_dir(spark)
     return quality_model.score_quality(_documents(spark, folder), _labels(spark, folder))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a checksum of the personal data in every document, and terms that reveal it."""
+    shared_dir(spark)
+    marked = private_data.mark_private_data(_documents(spark, folder).select("doc_id", "text"))
+    kinds = list(private_data.PATTERNS)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return marked.select("doc_id", *(count(k) for k in kinds), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
