@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import packing, private_data, quality_model, quality_rules, sharding, token_files, toxicity
+from cohortcast.llm import packing, private_data, quality_model, quality_rules, sharding, similar_sets, token_files, toxicity
 from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
@@ -77,3 +77,9 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(kinds))
     return marked.select("doc_id", *(count(k) for k in kinds), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    shared_dir(spark)
+    return similar_sets.similar_documents(_documents(spark, folder), n=3, percent=90)
