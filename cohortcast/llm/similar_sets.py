@@ -4,8 +4,9 @@ An exact size-aware join. Equal sets are one node. Small sets meet in equal subs
 for itself and for each subset that lacks one shingle. Large sets meet in inverted lists, which hold
 only the rarest shingles of each set, as many as two similar sets cannot both do without (prefix
 filtering). A sum of costs by set size, from the words' frequencies, decides where lists take over.
-Lists are scanned twice: first every member is compared with one leader, then only pairs that are not
-connected yet, so a list of many near copies does not lead to all of its pairs.
+Lists are scanned three times: first every member is compared with one leader, then with another, then
+only pairs that are not connected yet and whose sketches do not rule them out, so a list of many near copies does not lead to
+all of its pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from cohortcast.llm.text_arrays import LOWER_ASCII, TextBlock, mix, shingle_hash
 from cohortcast.operators.joins import broadcast_if_small
 
 COUNTER_BITS = 20
+#: Longs of 64 parities each that sketch a set: bit i says whether an odd number of shingles falls in bin i.
+PARITY_LONGS = 8
 
 
 def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,7 @@ def largest_small_size(percent: int) -> int:
 
 def set_keys(docs: DataFrame, n: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Of every document: id, size, set_key (equal for equal sets), the rarest shingles, the keys of
-    subsets (small sets only) and list_cost, the estimated length of the lists it would be in."""
+    subsets (small sets only), list_cost (the estimated length of the lists it would be in) and parities."""
     rarity, small = word_frequencies(docs, text_column), largest_small_size(percent)
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -115,13 +118,17 @@ def set_keys(docs: DataFrame, n: int, percent: int, id_column: str, text_column:
                 lacking = mix(total[texts[few]] - own[few] + (sizes[texts[few]] - 1).astype(np.uint64))
                 itself = mix(total + sizes.astype(np.uint64))
                 as_lists = lambda values, owners: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(block)))]), pa.int32()), pa.array(values.view(np.int64)))
+                bins = PARITY_LONGS * 64
+                odd = np.bincount(texts * bins + (hashes % np.uint64(bins)).astype(np.int64), minlength=len(block) * bins).astype(np.uint8) & 1
+                parities = np.packbits(odd.reshape(-1, bins), axis=1).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first_row, len(block)), pa.array(sizes, pa.int64()),
                     pa.array([x.tobytes() for x in np.column_stack([total, second])], pa.binary()),
-                    as_lists(hashes[rare], texts[rare]), as_lists(lacking, texts[few]), pa.array(itself.view(np.int64)), pa.array(cost)],
-                    names=["id", "size", "set_key", "rare", "lacking", "itself", "list_cost"])
+                    as_lists(hashes[rare], texts[rare]), as_lists(lacking, texts[few]), pa.array(itself.view(np.int64)), pa.array(cost),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * PARITY_LONGS, pa.int32()), pa.array(parities))],
+                    names=["id", "size", "set_key", "rare", "lacking", "itself", "list_cost", "parities"])
 
-    return docs.select(id_column, text_column).mapInArrow(describe, f"id {id_type}, size long, set_key binary, rare array<long>, lacking array<long>, itself long, list_cost double")
+    return docs.select(id_column, text_column).mapInArrow(describe, f"id {id_type}, size long, set_key binary, rare array<long>, lacking array<long>, itself long, list_cost double, parities array<long>")
 
 
 def choose_boundary(nodes: DataFrame, percent: int) -> int:
@@ -151,6 +158,32 @@ def compare_sets(pairs: DataFrame, docs: DataFrame, n: int, percent: int, id_col
     return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b").distinct()
 
 
+def open_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame | None, leaders: str, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a key, belong to different groups so far and may be similar.
+
+    With leaders "smallest" or "random" each member of a key is paired with one other; with "all", with
+    every other.
+    """
+    by_key = Window.partitionBy("key")
+    placed = members.select("key", "member.*").withColumn("group", F.col("id"))
+    if groups is not None:
+        placed = placed.drop("group").join(broadcast_if_small(groups), F.col("id") == F.col("node"), "left").select("key", "id", "size", F.coalesce("component", "id").alias("group"))
+        placed = placed.withColumn("least", F.min("group").over(by_key)).withColumn("most", F.max("group").over(by_key)).where(F.col("least") != F.col("most"))
+    placed = placed.join(nodes.select("id", "parities"), "id").select("key", F.struct("size", "id", "group", "parities").alias("x")).checkpoint()
+    if leaders == "all":
+        both = placed.join(placed.select("key", F.col("x").alias("y")), "key")
+    else:
+        order = F.col("x") if leaders == "smallest" else F.struct(F.xxhash64("key", "x.id"), "x.id")
+        both = placed.withColumn("y", F.min_by("x", order).over(by_key))
+    x, y = F.col("x"), F.col("y")
+    total = x["size"] + y["size"]
+    least = F.floor((percent * total + 99 + percent) / (100 + percent))
+    # Bins with different parities are no more than the shingles that only one of the two sets has.
+    different = sum((F.bit_count(x["parities"][i].bitwiseXOR(y["parities"][i])) for i in range(PARITY_LONGS)), F.lit(0))
+    open_ = (x["group"] < y["group"] if leaders == "all" else x["group"] != y["group"]) & (F.least(x["size"], y["size"]) >= least) & (different <= total - 2 * least)
+    return both.where(open_).select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document: id, n_shingles and component_id.
 
@@ -161,29 +194,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_column:
     """
     keys = set_keys(docs, n, percent, id_column, text_column).checkpoint()
     filled = keys.where((F.col("size") > 0) & F.col("id").isNotNull())
-    nodes = filled.groupBy("set_key").agg(F.min(F.struct("id", "size", "rare", "lacking", "itself", "list_cost")).alias("n")).select("set_key", "n.*").checkpoint()
+    nodes = filled.groupBy("set_key").agg(F.min(F.struct("id", "size", "rare", "lacking", "itself", "list_cost", "parities")).alias("n")).select("set_key", "n.*").checkpoint()
     boundary = choose_boundary(nodes, percent)
     subsets = F.when(F.col("size") <= boundary, F.concat("lacking", F.array("itself"))).otherwise(F.expr("cast(array() as array<long>)"))
     lists = F.when(100 * F.col("size") >= percent * (boundary + 1), F.col("rare")).otherwise(F.expr("cast(array() as array<long>)"))
     members = nodes.select(F.explode(F.array_distinct(F.concat(subsets, lists))).alias("key"), F.struct("size", "id").alias("member"))
     by_key = Window.partitionBy("key")
-    shared = members.withColumn("leader", F.min("member").over(by_key)).withColumn("last", F.max("member").over(by_key)).where(F.col("leader") != F.col("last"))
-    shared = shared.select("key", "member", "leader").checkpoint()
-
-    near = lambda a, b: 100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])
-    pair = lambda a, b: (F.least(a["id"], b["id"]).alias("a"), F.greatest(a["id"], b["id"]).alias("b"))
-    member, leader = F.col("member"), F.col("leader")
-    first = shared.where((member["id"] != leader["id"]) & near(member, leader)).select(*pair(member, leader)).distinct().checkpoint()
-    links = compare_sets(first, docs, n, percent, id_column, text_column).checkpoint()
-
-    groups = smallest_members(links).checkpoint()
-    placed = shared.select("key", "member", member["id"].alias("node")).join(broadcast_if_small(groups), "node", "left").select("key", "member", F.coalesce("component", "node").alias("group"))
-    apart = placed.withColumn("least", F.min("group").over(by_key)).withColumn("most", F.max("group").over(by_key)).where(F.col("least") != F.col("most")).select("key", "member", "group").checkpoint()
-    x, y = apart.select("key", F.col("member").alias("x"), F.col("group").alias("gx")), apart.select("key", F.col("member").alias("y"), F.col("group").alias("gy"))
-    open_pairs = x.join(y, "key").where((F.col("gx") < F.col("gy")) & near(F.col("x"), F.col("y"))).select(*pair(F.col("x"), F.col("y"))).distinct()
-    second = open_pairs.join(first, ["a", "b"], "left_anti").checkpoint()
-    more = compare_sets(second, docs, n, percent, id_column, text_column)
-    groups = smallest_members(links.union(more))
+    ends = members.withColumn("least", F.min("member").over(by_key)).withColumn("most", F.max("member").over(by_key))
+    members = ends.where(F.col("least") != F.col("most")).select("key", "member").checkpoint()
+    links = tried = None
+    for leaders in ("smallest", "random", "all"):
+        pairs = open_pairs(members, nodes, None if links is None else smallest_members(links).checkpoint(), leaders, percent)
+        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        found = compare_sets(pairs, docs, n, percent, id_column, text_column).checkpoint()
+        links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
+    groups = smallest_members(links)
 
     labelled = nodes.select("set_key", "id").join(broadcast_if_small(groups.checkpoint()), F.col("id") == F.col("node"), "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return keys.select("id", "size", F.when(F.col("size") > 0, F.col("set_key")).alias("set_key")).join(labelled, "set_key", "left").select(
