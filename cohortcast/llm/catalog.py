@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import packing, private_data, quality_model, quality_rules, sharding, similar_sets, token_files, toxicity
+from cohortcast.llm import packing, private_data, quality_model, quality_rules, repeated_text, sharding, similar_sets, token_files, toxicity
 from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
@@ -83,3 +83,11 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     shared_dir(spark)
     return similar_sets.similar_documents(_documents(spark, folder), n=3, percent=90)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    shared_dir(spark)
+    left = repeated_text.remove_repeats(_documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
