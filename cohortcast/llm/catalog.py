@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import packing, private_data, quality_model, quality_rules, repeated_text, sharding, similar_sets, token_files, toxicity
+from cohortcast.llm import decontamination, packing, private_data, quality_model, quality_rules, repeated_text, sharding, similar_sets, token_files, toxicity
 from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
@@ -91,3 +91,8 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = repeated_text.remove_repeats(_documents(spark, folder))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, exactly or with small edits."""
+    return decontamination.benchmark_matches(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
