@@ -56,9 +56,9 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(table[used, i]) for i in range(DIMENSIONS))], names=["row", *names])
 
     parts = docs.select("text").mapInArrow(gather, "row long, " + ", ".join(f"{n} long" for n in names))
-    rows = parts.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas()  # at most 2 ** ROW_BITS rows
+    rows = parts.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toArrow()  # at most 2 ** ROW_BITS rows
     vectors = np.zeros((1 << ROW_BITS, DIMENSIONS), dtype=np.float32)
-    vectors[rows["row"].to_numpy(dtype=np.int64)] = rows[names].to_numpy(dtype=np.float32)
+    vectors[rows["row"].to_numpy()] = np.column_stack([rows[n].to_numpy() for n in names])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -151,9 +151,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
 
     features = docs.select("doc_id", "text").mapInArrow(pool, f"doc_id {id_type}, features binary").checkpoint()
     chosen = F.broadcast(training_rows(labels, "quality", most_labelled))  # bounded by most_labelled
-    known = features.join(chosen, "doc_id").select("features", "label").toPandas()
+    known = features.join(chosen, "doc_id").select("features", "label").toArrow()
     as_array = lambda values: np.frombuffer(b"".join(values), dtype=np.float32).reshape(-1, 2 * DIMENSIONS + 1).astype(np.float64)
-    network = fit_network(as_array(known["features"]), known["label"].to_numpy(dtype=float))
+    network = fit_network(as_array(known["features"].to_pylist()), known["label"].to_numpy().astype(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -198,6 +198,6 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, most_labelled: int =
     stats = text_statistics(docs).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     stats = stats.checkpoint()
     known = stats.where(~F.col("base_failed")).join(training_rows(labels, "quality", most_labelled), "doc_id")
-    rows = known.select("label", *(F.expr(sql).alias(name) for name, sql in FEATURES.items())).toPandas()  # bounded by most_labelled
-    rules = learn_rejections({k: rows[k].to_numpy(dtype=float) for k in FEATURES}, rows["label"].to_numpy() == 0, precision)
+    rows = known.select("label", *(F.expr(sql).alias(name) for name, sql in FEATURES.items())).toArrow()  # bounded by most_labelled
+    rules = learn_rejections({k: rows[k].to_numpy().astype(float) for k in FEATURES}, rows["label"].to_numpy() == 0, precision)
     return stats.withColumn("rule", rejected(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

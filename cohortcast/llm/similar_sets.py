@@ -38,7 +38,10 @@ def _counter(words: np.ndarray) -> np.ndarray:
 
 
 def word_frequencies(docs: DataFrame, text_column: str) -> np.ndarray:
-    """Occurrences of words in all texts, in 2 ** COUNTER_BITS counters that words share by hash."""
+    """How frequent words are in all texts, as 16 times the logarithm to base 2 of their occurrences.
+
+    Words share 2 ** COUNTER_BITS counters by their hash.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
@@ -48,9 +51,9 @@ def word_frequencies(docs: DataFrame, text_column: str) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
 
-    rows = docs.select(text_column).mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()  # at most one row for each counter
-    out = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    out[rows["counter"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
+    rows = docs.select(text_column).mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()  # at most one row for each counter
+    out = np.zeros(1 << COUNTER_BITS, dtype=np.int16)
+    out[rows["counter"].to_numpy()] = np.round(16 * np.log2(rows["n"].to_numpy() + 1))
     return out
 
 
@@ -73,7 +76,7 @@ def shingle_sets(block: TextBlock, n: int, rarity: np.ndarray | None = None) ->
     hashes, owners, at, lengths = map(np.concatenate, (hashes, owners, at, lengths))
     ranks = np.zeros(len(hashes), dtype=np.int64)
     if rarity is not None and len(words):
-        logs = np.concatenate([[0], np.cumsum(np.round(16 * np.log2(rarity[_counter(words)] + 1)).astype(np.int64))])
+        logs = np.concatenate([[0], np.cumsum(rarity[_counter(words)], dtype=np.int64)])
         ranks = (logs[at + lengths] - logs[at]) // lengths
     order = np.lexsort((hashes, ranks, owners))
     hashes, owners, ranks = hashes[order], owners[order], ranks[order]

@@ -124,10 +124,10 @@ def _suspicious(counts: DataFrame, key: str, share: F.Column, base: float, stren
     toxic, clean = F.col("toxic") + strength * share, F.col("clean") + strength * (1 - share)
     weight = F.log(toxic / clean) - F.lit(float(np.log(base / (1 - base))))
     scored = counts.select(key, weight.alias("weight"), (weight / F.sqrt(1 / toxic + 1 / clean)).alias("z")).where((F.col("z") >= least_z) & (F.col("weight") >= least_weight))
-    rows = scored.orderBy(F.desc("z"), key).limit(most).toPandas()  # bounded by the model's size
-    hashes = rows[key].to_numpy(dtype=np.int64).view(np.uint64)
+    rows = scored.orderBy(F.desc("z"), key).limit(most).toArrow()  # bounded by the model's size
+    hashes = rows[key].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], rows["weight"].to_numpy(dtype=float)[order]
+    return hashes[order], rows["weight"].to_numpy()[order]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_words: int = 50_000, strength: float = 2.0, least_z: float = 4.0, least_weight: float = 2.5) -> ToxicityModel:
@@ -156,12 +156,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
                 x, passages, n = scan_block(block, model)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, len(block)), pa.array(x), pa.array([len(p) for p in passages], pa.int64()), pa.array(n)], names=["label", "x", "segments", "words"])
 
-    seen = known.mapInArrow(measure, "label int, x double, segments long, words long").toPandas()  # bounded by most_labelled
-    clean = seen[seen["label"] == 0]
-    rate = (clean["segments"].gt(0).sum() + 0.5) / (clean["words"].sum() + 1)
+    seen = known.mapInArrow(measure, "label int, x double, segments long, words long").toArrow()  # bounded by most_labelled
+    clean = seen["label"].to_numpy() == 0
+    rate = ((seen["segments"].to_numpy()[clean] > 0).sum() + 0.5) / (seen["words"].to_numpy()[clean].sum() + 1)
     model = ToxicityModel(model.words, model.word_weights, model.stems, model.stem_weights, rate=float(rate))
-    seen = known.mapInArrow(measure, "label int, x double, segments long, words long").toPandas()
-    slope, intercept = fit_logistic(np.minimum(seen["x"].to_numpy(), 50), seen["label"].to_numpy(dtype=float))
+    seen = known.mapInArrow(measure, "label int, x double, segments long, words long").toArrow()
+    slope, intercept = fit_logistic(np.minimum(seen["x"].to_numpy(), 50), seen["label"].to_numpy().astype(float))
     return ToxicityModel(model.words, model.word_weights, model.stems, model.stem_weights, rate=float(rate), slope=slope, intercept=intercept)
 
 
