@@ -25,6 +25,8 @@ from cohortcast.operators.joins import broadcast_if_small
 COUNTER_BITS = 20
 #: Longs of 64 parities each that sketch a set: bit i says whether an odd number of shingles falls in bin i.
 PARITY_LONGS = 8
+#: Bins of a larger sketch, which counts the shingles in each.
+HISTOGRAM_BINS = 1024
 
 
 def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +102,7 @@ def largest_small_size(percent: int) -> int:
 
 def set_keys(docs: DataFrame, n: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Of every document: id, size, set_key (equal for equal sets), the rarest shingles, the keys of
-    subsets (small sets only), list_cost (the estimated length of the lists it would be in) and parities."""
+    subsets (small sets only), list_cost (the estimated length of the lists it would be in), parities and histogram."""
     rarity, small = word_frequencies(docs, text_column), largest_small_size(percent)
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -124,14 +126,17 @@ def set_keys(docs: DataFrame, n: int, percent: int, id_column: str, text_column:
                 bins = PARITY_LONGS * 64
                 odd = np.bincount(texts * bins + (hashes % np.uint64(bins)).astype(np.int64), minlength=len(block) * bins).astype(np.uint8) & 1
                 parities = np.packbits(odd.reshape(-1, bins), axis=1).view(np.int64).ravel()
+                in_bins = np.bincount(texts * HISTOGRAM_BINS + (hashes >> np.uint64(32)).astype(np.int64) % HISTOGRAM_BINS, minlength=len(block) * HISTOGRAM_BINS)
+                histograms = np.minimum(in_bins, 255).astype(np.uint8).reshape(-1, HISTOGRAM_BINS)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first_row, len(block)), pa.array(sizes, pa.int64()),
                     pa.array([x.tobytes() for x in np.column_stack([total, second])], pa.binary()),
                     as_lists(hashes[rare], texts[rare]), as_lists(lacking, texts[few]), pa.array(itself.view(np.int64)), pa.array(cost),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * PARITY_LONGS, pa.int32()), pa.array(parities))],
-                    names=["id", "size", "set_key", "rare", "lacking", "itself", "list_cost", "parities"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * PARITY_LONGS, pa.int32()), pa.array(parities)),
+                    pa.array([h.tobytes() for h in histograms], pa.binary())],
+                    names=["id", "size", "set_key", "rare", "lacking", "itself", "list_cost", "parities", "histogram"])
 
-    return docs.select(id_column, text_column).mapInArrow(describe, f"id {id_type}, size long, set_key binary, rare array<long>, lacking array<long>, itself long, list_cost double, parities array<long>")
+    return docs.select(id_column, text_column).mapInArrow(describe, f"id {id_type}, size long, set_key binary, rare array<long>, lacking array<long>, itself long, list_cost double, parities array<long>, histogram binary")
 
 
 def choose_boundary(nodes: DataFrame, percent: int) -> int:
@@ -142,6 +147,23 @@ def choose_boundary(nodes: DataFrame, percent: int) -> int:
     return min(range(small + 1), key=total)
 
 
+def plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that the histograms do not rule out: the counts of two sets differ by no more than
+    the shingles that only one of them has."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HISTOGRAM_BINS).astype(np.int16) for c in ("histogram_a", "histogram_b"))
+            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            allowed = total - 2 * -(-percent * total // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(np.abs(x - y).sum(axis=1) <= allowed))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("histogram").alias(f"histogram_{side}")), side)
+    kind = pairs.schema["a"].dataType.simpleString()
+    return pairs.mapInArrow(keep, f"a {kind}, b {kind}").distinct()
+
+
 def compare_sets(pairs: DataFrame, docs: DataFrame, n: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough, by their full sets."""
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -197,7 +219,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_column:
     """
     keys = set_keys(docs, n, percent, id_column, text_column).checkpoint()
     filled = keys.where((F.col("size") > 0) & F.col("id").isNotNull())
-    nodes = filled.groupBy("set_key").agg(F.min(F.struct("id", "size", "rare", "lacking", "itself", "list_cost", "parities")).alias("n")).select("set_key", "n.*").checkpoint()
+    nodes = filled.groupBy("set_key").agg(F.min(F.struct("id", "size", "rare", "lacking", "itself", "list_cost", "parities", "histogram")).alias("n")).select("set_key", "n.*").checkpoint()
     boundary = choose_boundary(nodes, percent)
     subsets = F.when(F.col("size") <= boundary, F.concat("lacking", F.array("itself"))).otherwise(F.expr("cast(array() as array<long>)"))
     lists = F.when(100 * F.col("size") >= percent * (boundary + 1), F.col("rare")).otherwise(F.expr("cast(array() as array<long>)"))
@@ -209,7 +231,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_column:
     for leaders in ("smallest", "random", "all"):
         pairs = open_pairs(members, nodes, None if links is None else smallest_members(links).checkpoint(), leaders, percent)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
-        found = compare_sets(pairs, docs, n, percent, id_column, text_column).checkpoint()
+        found = compare_sets(plausible_pairs(pairs, nodes, percent).checkpoint(), docs, n, percent, id_column, text_column).checkpoint()
         links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
     groups = smallest_members(links)
 
