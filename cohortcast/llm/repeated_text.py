@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.text_arrays import TextBlock, _BASE, _BASE_INVERSE, _BYTE_VALUES, _power, mix, span_hashes, text_blocks
-from cohortcast.operators.joins import broadcast_if_small
 
 
 def anchored_runs(block: TextBlock, length: int) -> tuple[np.ndarray, ...]:
@@ -112,7 +111,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("key", pa.int64()), ("row", pa.int64()), ("anchor", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("open", pa.bool_()), ("context", pa.binary())]))
 
     places = runs.where("sorted").groupBy("row").agg(F.collect_list(F.struct("key", "anchor", "first", "last", "copies")).alias("places"))  # no more than a text has anchors
-    with_text = keyed.select("row", "text").join(broadcast_if_small(places.checkpoint()), "row").dropDuplicates(["row"])
+    with_text = keyed.select("row", "text").join(places, "row").dropDuplicates(["row"])
     contexts = with_text.select("row", "text", "places").mapInArrow(cut_contexts, "key long, row long, anchor int, first int, last int, open boolean, context binary")
 
     def settle(rows: list[dict]) -> pa.RecordBatch:
@@ -162,5 +161,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())], names=[id_column, "n_bytes", "removed", "kept"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    return keyed.join(broadcast_if_small(repeated.checkpoint()), "row", "left").select(id_column, "text", "strings").mapInArrow(
+    return keyed.join(repeated, "row", "left").select(id_column, "text", "strings").mapInArrow(
         remove, f"{id_column} {id_type}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
