@@ -27,7 +27,7 @@ class BatchEncoder:
     are ordinary text. At most `memo` pieces are remembered at a time.
     """
 
-    def __init__(self, path: str, memo: int = 1_000_000):
+    def __init__(self, path: str, memo: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
