@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from cohortcast.settings import DIMENSIONS, as_datetime, month_start
 
 
+#: A date, or a date and a time to the second or microsecond.
+WALLCLOCK_FORMS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+
+
 def wallclock(name: str) -> Column:
     """Parses text such as ``2026-01-05 13:04:59``, ``2026-01-05T13:04:59``,
     ``2026-01-05 13:04:59.000000`` or ``2026-01-05`` (midnight) into a
@@ -20,7 +24,7 @@ def wallclock(name: str) -> Column:
     raises, whatever the session's ANSI setting.
     """
     raw = F.col(name)
-    parsed = raw.try_cast("timestamp_ntz")
+    parsed = F.when(raw.rlike(WALLCLOCK_FORMS), raw.try_cast("timestamp_ntz"))
     return (F.when(raw.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit(f"unparseable {name}: "), raw)))
             .otherwise(parsed))

@@ -26,6 +26,7 @@ after a stop reuses the log and skips an upsert that was already applied.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,6 +178,9 @@ def gate_by_hour(users: DataFrame, forecasts: DataFrame, coefficients: DataFrame
                 .groupBy("k").agg(F.sort_array(F.collect_list("f")).alias("failures")))
     hours = spark.range(n_hours).select(F.col("id").cast("bigint").alias("k"))
     start = ntz_lit(first)
+    # A batch that is too small fails for its size alone, as in the gate.
+    by_size = F.filter("failures", lambda f: f.startswith("batch_size:"))
+    per_hour = per_hour.select("k", F.when(F.size(by_size) > 0, by_size).otherwise(F.col("failures")).alias("failures"))
     return (hours.join(per_hour, "k", "left")
             .select(F.timestamp_add("HOUR", F.col("k"), start).alias("hour"),
                     F.col("failures").isNull().alias("passed"),
@@ -187,12 +191,23 @@ def hourly_catchup(users: DataFrame, forecasts: DataFrame, coefficients: DataFra
                    store: VersionedTable, state_location: str, params: Params,
                    first="2026-06-01 01:00:00", last="2026-07-01 00:00:00") -> DataFrame:
     """Replays the gated refresh for every whole hour in ``[first, last]``,
-    each hour seeing only forecasts made before it, and returns the table."""
+    each hour seeing only forecasts made before it, and returns the table.
+
+    The state of a catch-up belongs to its hours and thresholds, so one location
+    serves any number of outages, and a repeated call resumes or changes nothing.
+    The inputs are copied there first: rows that land meanwhile play no part."""
     spark = users.sparkSession
-    log_table = VersionedTable(spark, f"{state_location}/gate_log", GATE_LOG)
-    progress = VersionedTable(spark, f"{state_location}/progress", PROGRESS)
+    request = repr((str(as_datetime(first)), str(as_datetime(last)), params.with_(now=last)))
+    run = f"{state_location}/{hashlib.sha256(request.encode()).hexdigest()[:16]}"
+    log_table = VersionedTable(spark, f"{run}/gate_log", GATE_LOG)
+    progress = VersionedTable(spark, f"{run}/progress", PROGRESS)
+    inputs = {"users": users, "forecasts": forecasts, "coefficients": coefficients}
+    copies = {name: VersionedTable(spark, f"{run}/{name}", df.schema) for name, df in inputs.items()}
     if log_table.current_version() is None:
-        log_table.commit(gate_by_hour(users, forecasts, coefficients, params, first, last))
+        for name, df in inputs.items():
+            copies[name].commit(df)
+        log_table.commit(gate_by_hour(*(copies[name].read() for name in inputs), params, first, last))
+    users, forecasts, coefficients = (copies[name].read() for name in inputs)
     last_pass = log_table.read().where(F.col("passed")).agg(F.max("hour").alias("h")).collect()[0]["h"]
     if last_pass is None:
         return store.read()

@@ -10,10 +10,30 @@ from cohortcast.sources.versioned import VersionedTable
 
 # How the text export spells NULL, so that an empty string stays ''.
 CSV_NULL = "\\N"
-CSV_OPTIONS = {"header": "true", "nullValue": CSV_NULL, "emptyValue": '""',
+CSV_OPTIONS = {"header": "true", "nullValue": CSV_NULL, "emptyValue": '""', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "dateFormat": "yyyy-MM-dd"}
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({c: change(F.col(c)) for c, kind in df.dtypes if kind == "string"})
+
+
+def escaped(text):
+    """Writes backslashes and line breaks as ``\\\\``, ``\\n`` and ``\\r``, so that each row is
+    one line and no text looks like the mark for NULL."""
+    for plain, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def unescaped(text):
+    """Undoes ``escaped``."""
+    def breaks(part):
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.array_join(F.transform(F.split(text, r"\\\\"), breaks), "\\")
+
+
 def coefficient_csv(spark: SparkSession, location: str) -> VersionedTable:
     """The coefficient history as headed CSV text under ``location``.
 
@@ -28,10 +48,11 @@ def coefficient_csv(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def export_coefficients(coefficients: DataFrame, location: str) -> DataFrame:
-    """Writes the coefficients as CSV and returns the export read back."""
+    """Writes the coefficients as CSV and returns the export read back, equal to
+    the input row by row; see ``escaped`` for backslashes and line breaks."""
     table = coefficient_csv(coefficients.sparkSession, location)
-    table.commit(coefficients.select(*[f.name for f in schemas.COEFFICIENTS.fields]))
-    return table.read()
+    table.commit(_texts(coefficients.select(*[f.name for f in schemas.COEFFICIENTS.fields]), escaped))
+    return _texts(table.read(), unescaped)
 
 
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict,

@@ -65,6 +65,23 @@ def test_catchup_equals_hourly_replay(spark, scratch, stale_hours, min_rows):
     assert rows_of(again) == rows_of(got)
 
 
+def test_each_outage_is_caught_up_from_one_state_location(spark, scratch):
+    users = b.users(spark, SCORED_USERS[:5])
+    forecasts = b.forecasts(spark, FORECASTS)
+    coeffs = b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500)])
+    params = Params(stale_hours=2.0)
+    seed = b.stored(spark, [("old", "1", "0.1", "1.10", "2026-06-01 00:00:00")])
+    store = jobs.install(jobs.forecast_store(spark, scratch + "/store"), seed)
+    middle = FIRST + (LAST - FIRST) // 2
+    middle = middle.replace(minute=0, second=0, microsecond=0)
+    for first, last in ((FIRST, middle), (middle, LAST)):
+        got = catchup.hourly_catchup(users, forecasts, coeffs, store, scratch + "/state", params, first, last)
+    whole = jobs.install(jobs.forecast_store(spark, scratch + "/whole"), seed)
+    replay = _replay(spark, users, forecasts, coeffs, whole, params)
+    assert any(passed for hour, passed in replay.items() if hour > middle)
+    assert rows_of(got) == rows_of(whole.read())
+
+
 def test_gate_log_agrees_with_the_gate_report(spark):
     users = b.users(spark, SCORED_USERS[:5])
     forecasts = b.forecasts(spark, FORECASTS)

@@ -28,3 +28,29 @@ def test_publishing_repeated_keys_fails_before_connecting(spark):
     # the address is made up; the check must fail before any connection
     with pytest.raises(ValueError):
         publish_jdbc(df, "jdbc:none://nowhere/db", "user_forecast_3m", {})
+
+
+def test_csv_export_keeps_every_text(spark, scratch):
+    import datetime
+
+    from cohortcast.sources import schemas
+    from cohortcast.sources.export import export_coefficients
+    # made-up segments that delimited text could change
+    texts = [" DE ", "", "\\N", "a\nb", "a\\nb", 'say "x", y', "\\", "c\r\nd", "\\\\N"]
+    rows = [(datetime.date(2026, 6, 1), t, "", "M", None, 5) for t in texts]
+    df = spark.createDataFrame(rows, schemas.COEFFICIENTS)
+    for _ in range(2):
+        got = export_coefficients(df, scratch + "/csv")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_only_the_listed_date_forms_parse(spark):
+    import pytest
+
+    from cohortcast.functions.columns import wallclock
+    good = ["2026-01-05 13:04:59", "2026-01-05T13:04:59", "2026-01-05 13:04:59.000000", "2026-01-05", None]
+    df = spark.createDataFrame([(t,) for t in good], "t string")
+    assert len(df.select(wallclock("t").alias("t")).collect()) == len(good)
+    for bad in ("2026", "2026-01", "2026-01-05 10", "soon"):
+        with pytest.raises(Exception, match="unparseable"):
+            spark.createDataFrame([(bad,)], "t string").select(wallclock("t")).collect()
