@@ -2,8 +2,8 @@
 
 Arrow hands a batch of strings to Python as one byte buffer and an array of offsets. The
 functions here find words, lines or other spans in that buffer and hash them without a Python
-loop over characters. A batch is handled in blocks of about `BLOCK_BYTES`, so memory depends on
-the block and the longest single text, not on the batch.
+loop over characters. A batch is handled in blocks of about `BLOCK_BYTES` and at most `BLOCK_ROWS`
+texts, so memory depends on the block and the longest single text, not on the batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
+BLOCK_ROWS = 2_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -54,20 +55,23 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + BLOCK_ROWS, len(column))
         yield TextBlock(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row)
         row = end
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, dtype=np.uint64)
     steps[:1] = 1
     return np.cumprod(steps)
 
 
+_block_powers = lru_cache(maxsize=2)(_powers)
+
+
 def _power(base: int, n: int) -> np.ndarray:
-    return _powers(base, max(BLOCK_BYTES, 1 << (n + 1).bit_length()) + 1)[:n]
+    """The first n powers; those that only a very long text needs are not kept."""
+    return _block_powers(base, BLOCK_BYTES + 1)[:n] if n <= BLOCK_BYTES + 1 else _powers(base, n)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
