@@ -112,12 +112,13 @@ class ItemIndex:
         text = block.texts_of(position)
         place = position - self.offsets[rows]
         found = []
+        in_text = place - block.bounds[text]  # what is found must not depend on the texts before
         band = np.maximum(1, (self.sizes[item] * self.share).astype(np.int64))
         for shift in (0, 1):  # two overlapping divisions, so that no group of near places is parted in both
-            bucket = (place + shift * band + self.width) // (2 * band)
+            bucket = (in_text + shift * band + self.width) // (2 * band)
             group = mix(text.astype(np.uint64) << np.uint64(32) ^ mix(item.astype(np.uint64) + np.uint64(1)) ^ mix(bucket.astype(np.uint64)))
-            _, where, inverse, size = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
-            good = where[size >= self.intact[item[where]]]
+            _, inverse, size = np.unique(group, return_inverse=True, return_counts=True)
+            good = size[inverse] >= self.intact[item]
             found += zip(text[good].tolist(), item[good].tolist(), place[good].tolist(), strict=True)
         return sorted(set(found))
 
