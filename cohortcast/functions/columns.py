@@ -6,6 +6,7 @@ plans stay inside whole-stage code generation.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,11 +77,14 @@ def round_money(c: Column, places: int, precision: int) -> Column:
 
 def growth_coefficient(rev_3m_sum: Column, rev_1m_sum: Column) -> Column:
     """``sum(rev_3m) / sum(rev_1m) - 1`` rounded to 4 places, halves away
-    from zero. Both sums are first narrowed to ``decimal(18,2)``: a quotient
-    of two ``decimal(38,2)`` keeps only 6 places and would round twice.
+    from zero. Computed in whole cents with an integer division, because a
+    quotient of two ``decimal(38,2)`` keeps only 6 places and would round twice.
     """
-    q = rev_3m_sum.cast("decimal(18,2)") / rev_1m_sum.cast("decimal(18,2)")
-    return round_money(q - F.lit(1), 4, 12)
+    start, end = ((c * F.lit(100)).cast("decimal(38,0)") for c in (rev_1m_sum, rev_3m_sum))
+    gain = end - start
+    size = F.call_function("div", F.abs(gain) * F.lit(20_000) + start, start * F.lit(2))
+    signed = F.when(gain < 0, -size).otherwise(size).cast("decimal(19,0)")
+    return (signed * F.lit(Decimal("0.0001"))).cast("decimal(12,4)")
 
 
 def specificity(prefix: str = "") -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cohortcast.functions.columns import month_of, rank_of_weight, wallclock
 from cohortcast.operators.cohorts import daily_revenue
 from cohortcast.operators.joins import broadcast_if_small
-from cohortcast.operators.scoring import expand_copies
 from cohortcast.settings import COMPLETED_STATUS, DIMENSIONS, THREE_MONTH_DAYS, as_datetime
 
 ATTRS = list(DIMENSIONS)
@@ -41,21 +40,17 @@ def payment_duplicate_audit(payments_raw: DataFrame) -> DataFrame:
     ``completed_conflict`` is true when the completed rows disagree in
     user_id, amount or calendar date (NULLs equal).
     """
-    cols = ["payment_id", "user_id", "amount", "status", "created_at"]
-    variants = _distinct_rows(payments_raw, "payment_id", cols)
-    completed = (payments_raw.where(F.col("status") == F.lit(COMPLETED_STATUS))
-                 .select("payment_id", "user_id", "amount",
-                         wallclock("created_at").cast("date").alias("d"))
-                 .groupBy("payment_id", "user_id", "amount", "d").agg(F.count("*").alias("c"))
-                 .groupBy("payment_id").agg(F.sum("c").alias("n_completed"),
-                                            F.count("*").alias("n_completed_variants")))
-    return (variants.where(F.col("n_rows") > 1)
-            .join(completed, "payment_id", "left")
-            .select("payment_id", F.col("n_rows").cast("bigint"),
-                    F.col("n_variants").cast("bigint"),
-                    F.coalesce(F.col("n_completed"), F.lit(0)).cast("bigint").alias("n_completed"),
-                    (F.coalesce(F.col("n_completed_variants"), F.lit(0)) > 1)
-                    .alias("completed_conflict")))
+    done = F.col("status") == F.lit(COMPLETED_STATUS)
+    paid = F.when(done, F.struct("user_id", "amount",
+                                 wallclock("created_at").cast("date").alias("pay_date")))
+    return (payments_raw.groupBy("payment_id", "user_id", "amount", "status", "created_at")
+            .agg(F.count("*").alias("copies")).groupBy("payment_id")
+            .agg(F.sum("copies").cast("bigint").alias("n_rows"),
+                 F.count("*").cast("bigint").alias("n_variants"),
+                 F.coalesce(F.sum(F.when(done, F.col("copies"))), F.lit(0)).cast("bigint")
+                 .alias("n_completed"),
+                 (~F.min(paid).eqNullSafe(F.max(paid))).alias("completed_conflict"))
+            .where(F.col("n_rows") > 1))
 
 
 def payment_status_profile(payments_raw: DataFrame) -> DataFrame:
@@ -266,9 +261,7 @@ def approx_payers_by_month(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def forecast_quantiles_by_month(attrs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50/90/99th percentiles of latest forecasts per registration
-    month, counting every users row (collapsed copies are expanded first)."""
-    if "_m" in attrs.columns:
-        attrs = expand_copies(attrs)
+    month, counting every users row in ``attrs``."""
     v = F.col("forecast_1m_usd").cast("double")
     q = F.percentile_approx(v, [0.5, 0.9, 0.99], accuracy)
     return (attrs.where(F.col("reg_month").isNotNull() & F.col("forecast_1m_usd").isNotNull())

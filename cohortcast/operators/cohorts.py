@@ -101,6 +101,13 @@ def _add_months(d, n):
     return dt.date(d.year + m // 12, m % 12 + 1, 1)
 
 
+def dated_up_to(completed: DataFrame, last: dt.date) -> DataFrame:
+    """Completed payments up to a day. The earliest date of a payment id wins, so
+    this may come before de-duplication: an id loses its survivor only if that
+    lies after ``last`` too."""
+    return completed.where(F.col("pay_date") <= F.lit(last.isoformat()).cast("date"))
+
+
 def within_dates(clean: DataFrame, bounds) -> DataFrame:
     """Clean payments dated within ``bounds``. Applied after de-duplication,
     so the survivor of every payment id is unchanged; for buyer-based outputs

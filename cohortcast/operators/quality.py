@@ -61,8 +61,10 @@ def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks
     row-level condition, ``_m`` being the number of identical batch rows. ``with_batch_rows`` adds one ``__batch`` row per batch row plus
     one padding row of weight 0, so that a grouped sum over the result always
     holds the batch size and newest calc_dt, even when the batch is empty."""
-    cov = broadcast_if_small(coverage_by_month(coefficients, params.min_buyers))
-    rows = batch.join(cov.withColumnRenamed("kpi_dt", "reg_month"), "reg_month", "left")
+    rows = batch
+    if {"missing_month", "missing_fallback"} & set(checks):  # the others need no coefficients
+        cov = broadcast_if_small(coverage_by_month(coefficients, params.min_buyers))
+        rows = batch.join(cov.withColumnRenamed("kpi_dt", "reg_month"), "reg_month", "left")
     month_text = F.date_format("reg_month", "yyyy-MM-dd")
     f = F.col("forecast_1m_usd")
     conds = []
@@ -211,6 +213,16 @@ def gate_report(batch: DataFrame, coefficients: DataFrame, params: Params) -> Da
             .select("r.*"))
 
 
+def require_quality(batch: DataFrame, coefficients: DataFrame, params: Params) -> int:
+    """Raises :class:`GateFailed` with every failure, or returns the number of
+    users rows to forecast. A caller that reads the batch again passes a
+    materialised one."""
+    failures = [r.asDict() for r in gate_report(batch, coefficients, params).collect()]
+    if failures:
+        raise GateFailed(ordered_failures(failures))
+    return batch.agg(F.coalesce(F.sum("_m"), F.lit(0)).alias("n")).collect()[0]["n"]
+
+
 def ordered_failures(report_rows):
     """Report rows in the order a person reads them: size, nulls by column
     order, orphans, negative, ceiling, freshness, then months ascending."""

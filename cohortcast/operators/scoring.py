@@ -41,8 +41,8 @@ def forecast_batch(latest: DataFrame, users: DataFrame) -> DataFrame:
 
     Identical users rows (same id, attributes and registration month) are
     collapsed first and ``_m`` counts them, so a row repeated any number of
-    times joins once; counts downstream sum ``_m``, and :func:`expand_copies`
-    restores one row per users row where a result must list them. ``_known``
+    times joins once; counts downstream sum ``_m``, and :func:`listed_batch`
+    serves results that must list every users row. ``_known``
     tells a user missing from users (attributes NULL, ``_m`` 1) apart from a
     known user whose attributes are NULL.
     """
@@ -55,10 +55,14 @@ def forecast_batch(latest: DataFrame, users: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_m"), F.lit(1)).alias("_m")))
 
 
-def expand_copies(df: DataFrame) -> DataFrame:
-    """One row per counted copy (column ``_m``), without the count."""
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))).alias("_copy")
-    return df.select("*", copies).drop("_copy", "_m")
+def listed_batch(latest: DataFrame, users: DataFrame) -> DataFrame:
+    """Latest forecasts with one row for each users row, copies included, and one
+    for each unknown user. The known users are an inner join, whose users side
+    adaptive execution can split, so the copies of one row need not meet in a task."""
+    listed = users.select("user_id", *ATTRS, month_of(F.col("registered_at")).alias("reg_month"))
+    known = latest.join(listed, "user_id").withColumn("_known", F.lit(True))
+    unknown = latest.join(users.select("user_id").distinct(), "user_id", "left_anti")
+    return known.unionByName(unknown.withColumn("_known", F.lit(False)), allowMissingColumns=True)
 
 
 def user_attributes(batch: DataFrame) -> DataFrame:

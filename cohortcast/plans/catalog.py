@@ -121,21 +121,21 @@ def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest forecast of each known user with attributes and registration month."""
     t = InputFolder(spark, data_dir)
-    return scoring.expand_copies(reports.forecast_attributes(t.users(), t.forecasts()))
+    return scoring.user_attributes(reports.listed_batch(t.users(), t.forecasts()))
 
 
 def quality_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the gate validates: every forecast user's latest forecast and attributes."""
     t = InputFolder(spark, data_dir)
-    return scoring.expand_copies(reports.quality_batch(t.users(), t.forecasts()).drop("_known"))
+    return reports.listed_batch(t.users(), t.forecasts()).drop("_known")
 
 
 def segment_candidates(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
     """Every reliable stored segment that could score each users row."""
     t = InputFolder(spark, data_dir)
-    attrs = reports.forecast_attributes(t.users(), t.forecasts())
+    attrs = scoring.user_attributes(reports.listed_batch(t.users(), t.forecasts()))
     reliable = scoring.reliable_segments(t.coefficients(), min_buyers)
-    return scoring.expand_copies(scoring.candidates(attrs, reliable).drop("forecast_1m_usd"))
+    return scoring.candidates(attrs, reliable).drop("forecast_1m_usd", "_m")
 
 
 def best_segment(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
@@ -168,12 +168,13 @@ def forecast_report_all_months(spark: SparkSession, data_dir: str, min_buyers=10
 
 def _batch(spark, data_dir):
     t = InputFolder(spark, data_dir)
-    return reports.quality_batch(t.users(), t.forecasts()), t.coefficients()
+    return reports.quality_batch(t.users(), t.forecasts())
 
 
 def _row_check(spark, data_dir, check, **kw):
-    batch, coeffs = _batch(spark, data_dir)
-    return quality.row_checks(batch, coeffs, params_from(**kw), checks=(check,))
+    by_month = check in ("missing_month", "missing_fallback")
+    coeffs = InputFolder(spark, data_dir).coefficients() if by_month else None
+    return quality.row_checks(_batch(spark, data_dir), coeffs, params_from(**kw), checks=(check,))
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,32 +209,32 @@ def check_missing_fallback(spark: SparkSession, data_dir: str, min_buyers=100) -
 
 def check_freshness(spark: SparkSession, data_dir: str, now=NOW, stale_hours=26.0) -> DataFrame:
     """Gate check: the newest forecast is older than ``stale_hours`` at ``now``."""
-    batch, _ = _batch(spark, data_dir)
+    batch = _batch(spark, data_dir)
     return quality.freshness_check(batch, params_from(now=now, stale_hours=stale_hours))
 
 
 def check_batch_size(spark: SparkSession, data_dir: str, min_rows=1) -> DataFrame:
     """Gate check: fewer than ``min_rows`` rows in the batch."""
-    batch, _ = _batch(spark, data_dir)
+    batch = _batch(spark, data_dir)
     return quality.batch_size_check(batch, params_from(min_rows=min_rows))
 
 
 def batch_summary(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     """Size and freshness of the gate's batch."""
-    batch, _ = _batch(spark, data_dir)
+    batch = _batch(spark, data_dir)
     return quality.batch_summary(batch, params_from(now=now).now)
 
 
 def coefficient_coverage(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
     """Stored coefficient rows and fallback per registration month of the batch."""
-    batch, coeffs = _batch(spark, data_dir)
+    batch, coeffs = _batch(spark, data_dir), InputFolder(spark, data_dir).coefficients()
     return quality.coefficient_coverage(batch, coeffs, min_buyers)
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                         max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
     """Every failure of the gate; no rows means the hourly job may write."""
-    batch, coeffs = _batch(spark, data_dir)
+    batch, coeffs = _batch(spark, data_dir), InputFolder(spark, data_dir).coefficients()
     return quality.gate_report(batch, coeffs, params_from(now, min_rows, max_usd, stale_hours,
                                                       min_buyers))
 
@@ -400,7 +401,8 @@ def approx_payers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate forecast percentiles per registration month."""
     t = InputFolder(spark, data_dir)
-    return audits.forecast_quantiles_by_month(reports.forecast_attributes(t.users(), t.forecasts()))
+    return audits.forecast_quantiles_by_month(
+        scoring.user_attributes(reports.listed_batch(t.users(), t.forecasts())))
 
 
 def min_buyers_sensitivity(spark: SparkSession, data_dir: str,

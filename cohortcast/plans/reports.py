@@ -31,11 +31,13 @@ def month_list(kpis):
 
 def clean_for_months(payments: DataFrame, kpis=None) -> DataFrame:
     """Clean payments, narrowed to the days that can count for ``kpis`` when
-    the months are known up front."""
-    clean = cohorts.clean_payments(payments)
+    the months are known up front. Later payments are left out before the
+    shuffle by payment id, earlier ones after it."""
+    completed = cohorts.completed_payments(payments)
     if kpis is None:
-        return clean
-    return cohorts.within_dates(clean, cohorts.payment_date_bounds(month_list(kpis)))
+        return cohorts.dedupe_payments(completed)
+    bounds = cohorts.payment_date_bounds(month_list(kpis))
+    return cohorts.within_dates(cohorts.dedupe_payments(cohorts.dated_up_to(completed, bounds[1])), bounds)
 
 
 def monthly_buyers(users: DataFrame, payments: DataFrame, months: DataFrame,
@@ -60,18 +62,18 @@ def revenue_cube(users: DataFrame, payments: DataFrame, months: DataFrame,
 
 
 def coefficient_table(users: DataFrame, payments: DataFrame, months: DataFrame,
-                      kpis=None) -> DataFrame:
+                      kpis=None, clean: DataFrame = None) -> DataFrame:
     """Coefficient rows for every month in ``months``, in one pass over the
-    payments: one de-duplication, one join and one eight-way grouping."""
-    return coefficients_from_cube(revenue_cube(users, payments, months, kpis))
+    payments: one de-duplication (none with a maintained ``clean`` table), one
+    join and one eight-way grouping."""
+    buyers = monthly_buyers(users, payments, months, kpis, clean)
+    return coefficients_from_cube(segment_cube(buyers, months))
 
 
 def coefficients_from_clean(users: DataFrame, clean: DataFrame, kpis) -> DataFrame:
     """Coefficient rows of the listed months from a maintained clean-payment
     table, which saves the whole-history de-duplication shuffle."""
-    months = month_table(users.sparkSession, kpis)
-    buyers = monthly_buyers(users, None, months, kpis, clean=clean)
-    return coefficients_from_cube(segment_cube(buyers, months))
+    return coefficient_table(users, None, month_table(users.sparkSession, kpis), kpis, clean)
 
 
 def coefficients_for(users: DataFrame, payments: DataFrame, kpis) -> DataFrame:
@@ -108,6 +110,11 @@ def forecast_attributes(users: DataFrame, forecasts: DataFrame) -> DataFrame:
     return scoring.user_attributes(batch)
 
 
+def listed_batch(users: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The same rows with every copy of a users row listed."""
+    return scoring.listed_batch(scoring.latest_forecast(forecasts), users)
+
+
 def quality_batch(users: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every forecast user's latest forecast, with attributes where known."""
     return scoring.forecast_batch(scoring.latest_forecast(forecasts), users)

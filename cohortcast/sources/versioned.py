@@ -98,10 +98,11 @@ class VersionedTable:
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's
-    ``spark.checkpoint.dir``. Only when that is unset and Spark runs in local
-    mode does this pick a fresh local folder and register it."""
+    ``spark.checkpoint.dir``, or else the checkpoint folder that was set on its
+    Spark context. Only when neither is set and Spark runs in local mode does this pick a fresh local folder and register it."""
     conf = spark.sparkContext.getConf()
     d = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    d = d or spark.sparkContext.getCheckpointDir()
     if not d:
         master = conf.get("spark.master", "")
         if not master.startswith("local"):

@@ -32,9 +32,9 @@ def test_approx_payers_within_five_percent(spark, data_root, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_forecast_quantiles_have_rank_error_below_one_percent(spark, data_root, scale):
     t = InputFolder(spark, os.path.join(data_root, scale))
-    attrs = reports.forecast_attributes(t.users(), t.forecasts())
+    attrs = scoring.user_attributes(reports.listed_batch(t.users(), t.forecasts()))
     values = {}
-    for r in scoring.expand_copies(attrs).where(F.col("reg_month").isNotNull() & F.col("forecast_1m_usd").isNotNull()) \
+    for r in attrs.where(F.col("reg_month").isNotNull() & F.col("forecast_1m_usd").isNotNull()) \
                   .select("reg_month", F.col("forecast_1m_usd").cast("double").alias("v")).collect():
         values.setdefault(r.reg_month, []).append(r.v)
     got = audits.forecast_quantiles_by_month(attrs).collect()
