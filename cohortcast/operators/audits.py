@@ -308,15 +308,16 @@ def forecast_backtest(stored: DataFrame, users: DataFrame, clean: DataFrame, as_
 def cohort_retention_matrix(users: DataFrame, clean: DataFrame) -> DataFrame:
     """Payers and revenue per registration month and calendar-month offset.
 
-    Members are the distinct (user_id, registration date) pairs; a payment
-    counts from its member's registration day on, in the calendar month
+    Members are the users who registered in a month, from their first
+    registration day in it; a payment counts from that day on, in the calendar month
     ``month_offset`` months after the registration month. ``retention`` is
     payers over members. Per-user sums come first, so the second grouping
     counts payers without a distinct aggregate.
     """
     members = (users.select("user_id", F.col("registered_at").cast("date").alias("reg_date"))
-               .where(F.col("reg_date").isNotNull()).distinct()
-               .withColumn("reg_month", F.trunc("reg_date", "month")))
+               .where(F.col("reg_date").isNotNull())
+               .groupBy("user_id", F.trunc("reg_date", "month").alias("reg_month"))
+               .agg(F.min("reg_date").alias("reg_date")))
     n_members = members.groupBy("reg_month").agg(F.count("*").alias("members"))
     month_index = F.year("pay_date") * 12 + F.month("pay_date")
     reg_index = F.year("reg_month") * 12 + F.month("reg_month")

@@ -561,7 +561,8 @@ SELECT CAST(date_trunc('month', reg_date) AS DATE) AS reg_month, CAST(COUNT(*) A
 FROM per_user GROUP BY ALL"""
 
 COHORT_RETENTION_MATRIX = _with(REG_CTE, CLEAN_CTE) + """,
-members AS (SELECT DISTINCT user_id, reg_date, reg_month FROM reg WHERE reg_date IS NOT NULL),
+members AS (SELECT user_id, reg_month, min(reg_date) AS reg_date FROM reg
+            WHERE reg_date IS NOT NULL GROUP BY user_id, reg_month),
 n_members AS (SELECT reg_month, COUNT(*) AS members FROM members GROUP BY reg_month),
 per_user AS (
     SELECT m.reg_month,

@@ -62,3 +62,10 @@ def test_monthly_build_takes_maintained_payments(spark, tmp_path):
     history = jobs.coefficient_history(spark, str(tmp_path / "history"))
     got = jobs.monthly_coefficient_build(users, None, history, "2026-06-01", clean=cohorts.clean_payments(payments))
     assert sorted((r.country, r.age_group, r.gender, str(r.coeff_1m_to_3m), r.buyers) for r in got.collect()) == builders.COHORT_REPORT
+
+
+def test_retention_counts_users(spark):
+    users = builders.users(spark, [("a", "US", "18-24", "F", "2026-01-01"), ("a", "US", "18-24", "F", "2026-01-20"), ("b", "US", "18-24", "F", "2026-01-02")])
+    clean = cohorts.clean_payments(builders.payments(spark, [("p", "a", 10, "completed", "2026-01-25"), ("q", "a", 5, "completed", "2026-02-01")]))
+    got = sorted(tuple(r)[1:] for r in audits.cohort_retention_matrix(users, clean).collect())
+    assert got == [(0, 2, 1, Decimal("10.00"), 0.5), (1, 2, 1, Decimal("5.00"), 0.5)]
