@@ -4,8 +4,9 @@ Addresses, card and phone numbers are found by pattern. A term beside one of the
 same person: how strongly follows from the corpus. If a term keeps company with one address far
 more often than chance, knowing the term reveals the address. The pointwise mutual information of
 the two, as a share of the address's own information, measures that; terms above a threshold are
-treated like personal data. Every text is read as a whole; a term is a word in the same line
-within `reach` characters of the address.
+treated like personal data wherever they stand, as they disclose the person most where the address
+is missing. Every text is read as a whole; evidence is any word within `reach` characters of the
+address, on its line or on others.
 """
 
 from __future__ import annotations
@@ -69,17 +70,24 @@ def find_private_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs.withColumn("spans", matches).withColumn("spans", F.concat(*(_spans(text, k, F.col("spans")[k]) for k in PATTERNS)))
 
 
-def _terms(piece: Column, offset: Column) -> Column:
-    """Runs of letters and digits of a piece of text, in lower case, with their place in the whole text."""
-    step = lambda state, word: F.struct(
-        (state["at"] + F.length(word) + 1).alias("at"),
-        F.concat(state["found"], F.array(F.struct(F.lower(word).alias("term"), state["at"].alias("start"), (state["at"] + F.length(word)).alias("end")))).alias("found"))
-    start = F.struct(offset.cast("int").alias("at"), F.expr("cast(array() as array<struct<term:string,start:int,end:int>>)").alias("found"))
-    return F.aggregate(F.split(piece, _NO_WORD, -1), start, step, lambda state: F.filter(state["found"], lambda t: F.length(t["term"]) >= 3))
+def _words(text: Column) -> Column:
+    """Different runs of letters and digits, in lower case."""
+    return F.array_distinct(F.transform(F.split(text, _NO_WORD + "+"), F.lower))
+
+
+def _places(text: Column, terms: Column) -> Column:
+    """Every place of the given terms in the text, in order, like `spans`."""
+
+    def step(state: Column, word: Column) -> Column:
+        end = state["at"] + F.length(word)
+        span = F.struct(F.lit("term").alias("kind"), state["at"].alias("start"), end.alias("end"), F.lower(word).alias("value"))
+        return F.struct((end + 1).alias("at"), F.when(F.array_contains(terms, F.lower(word)), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    return F.aggregate(F.split(text, _NO_WORD, -1), F.expr(f"struct(0 as at, {_NO_SPANS} as spans)"), step, lambda state: state["spans"])
 
 
 def revealing_terms(docs: DataFrame, reach: int = 60, support: int = 5, threshold: float = 0.9, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Terms that disclose the personal data beside them: id, text_key and terms (like `spans`).
+    """Terms that disclose personal data, each once, in the column term.
 
     A pair of address and term seen together in fewer than `support` different texts is no evidence.
     Otherwise the term discloses the address if log(P(address | term) / P(address)) is at least
@@ -89,48 +97,52 @@ def revealing_terms(docs: DataFrame, reach: int = 60, support: int = 5, threshol
 
     def with_context(span: Column) -> Column:
         low = F.greatest(span["start"] - reach, F.lit(0))
-        before = F.substring_index(F.substring(text, low + 1, span["start"] - low), "\n", -1)
-        after = F.substring_index(F.substring(text, span["end"] + 1, F.lit(reach)), "\n", 1)
+        before = F.substring(text, low + 1, span["start"] - low)
+        after = F.substring(text, span["end"] + 1, F.lit(reach))
         # The outermost word of each side may be cut there, so it does not count.
         before = F.when(F.length(before) == reach, F.regexp_replace(before, r"^[\p{L}\p{N}]+", " ")).otherwise(before)
         after = F.when(F.length(after) == reach, F.regexp_replace(after, r"[\p{L}\p{N}]+$", " ")).otherwise(after)
-        return F.struct(span["value"].alias("entity"), span["start"].alias("start"), span["end"].alias("end"), before.alias("before"), after.alias("after"))
+        return F.struct(span["value"].alias("entity"), F.concat_ws(" ", before, after).alias("context"))
 
     found = find_private_data(docs, text_column).where(F.size("spans") > 0)
     near = found.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), F.explode(F.transform("spans", with_context)).alias("s")).select("id", "text_key", "s.*")
     near = near.where(F.col("entity").isNotNull()).checkpoint()
-    terms = F.concat(_terms(F.col("before"), F.col("start") - F.length("before")), _terms(F.col("after"), F.col("end")))
-    beside = near.select("id", "text_key", "entity", F.explode(terms).alias("t")).select("id", "text_key", "entity", "t.*")
+    beside = near.select("id", "text_key", "entity", F.explode(_words(F.col("context"))).alias("term")).where(F.length("term") >= 3)
 
-    pairs = beside.select("id", "text_key", "entity", "term").distinct().groupBy("entity", "term", "text_key").agg(F.count("*").alias("rows"))
+    pairs = beside.distinct().groupBy("entity", "term", "text_key").agg(F.count("*").alias("rows"))
     pairs = pairs.groupBy("entity", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("different")).where(F.col("different") >= support).checkpoint()
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), _NO_WORD + "+"))).alias("term"))
-    with_term = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    # Words are counted before the join, as most texts are full of words that stand beside some address.
+    with_term = docs.select(F.explode(_words(text)).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = near.select("id", "text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = docs.count()
-    known = pairs.join(with_term, "term").join(with_entity, "entity")
+    known = with_term.join(broadcast_if_small(pairs), "term").join(with_entity, "entity")
     information = F.log(total / F.col("with_entity"))
     shared = F.log(F.col("together") * total / (F.greatest("with_term", "together") * F.col("with_entity")))
-    disclosed = known.where((information > 0) & (shared >= threshold * information)).select("entity", "term")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    return beside.join(disclosed, ["entity", "term"]).groupBy("id", "text_key").agg(F.array_sort(F.collect_set(span)).alias("terms"))
+    return known.where((information > 0) & (shared >= threshold * information)).select("term").distinct()
 
 
 def mark_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
-    """Adds `spans`: personal data by kind and start, then the terms that reveal it.
+    """Adds `spans`: personal data by kind and start, then every place of the terms that reveal some.
 
+    A term is marked in all documents, with or without the address, and also inside an address.
     Settings are those of `revealing_terms`. Rows with equal id and text get equal spans.
     """
-    terms = revealing_terms(docs, id_column=id_column, text_column=text_column, **settings)
-    terms = broadcast_if_small(terms.select(F.struct("id", "text_key").alias("of"), "terms").checkpoint())
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("text_key"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    disclosing = broadcast_if_small(revealing_terms(docs, id_column=id_column, text_column=text_column, **settings).checkpoint())
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"))
+    terms = docs.select(key.alias("of"), F.explode(_words(text)).alias("term")).join(disclosing, "term").groupBy("of").agg(F.collect_set("term").alias("terms"))
+    terms = broadcast_if_small(terms.checkpoint())
     marked = find_private_data(docs, text_column)
+    places = F.when(F.col("terms").isNotNull(), _places(text, F.col("terms"))).otherwise(F.expr(_NO_SPANS))
     return marked.join(terms, key.eqNullSafe(F.col("of")), "left").select(
-        *(marked[c] for c in docs.columns if c != "spans"), F.concat("spans", F.coalesce("terms", F.expr(_NO_SPANS))).alias("spans"))
+        *(marked[c] for c in docs.columns if c != "spans"), F.concat("spans", places).alias("spans"))
 
 
 def sanitised(marked: DataFrame, text_column: str = "text") -> DataFrame:
-    """Replaces every span of the text by its kind's label and drops `spans`. NULL stays NULL."""
+    """Replaces every span of the text by its kind's label and drops `spans`. NULL stays NULL.
+
+    Of spans that start together, the longest gives the label.
+    """
     text = F.col(text_column)
     label = F.create_map(*(F.lit(x) for pair in LABELS.items() for x in pair))
 
@@ -139,6 +151,6 @@ def sanitised(marked: DataFrame, text_column: str = "text") -> DataFrame:
         added = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), label[span["kind"]])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(ahead, added).otherwise(state["out"]).alias("out"))
 
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
     clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     return marked.withColumn(text_column, F.when(F.size("spans") > 0, clean).otherwise(text)).drop("spans")

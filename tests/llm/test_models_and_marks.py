@@ -24,6 +24,18 @@ def test_personal_data_and_what_reveals_it(spark):
     assert clean[12] == "Text 2: [TERM] [EMAIL] writes number 2" and clean[3] is None and clean[30] == "Plain text writes number 0"
 
 
+def test_revealing_terms_are_marked_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"Zebulon\nMail: zebulon.k@example.org\nNumber {i}") for i in range(6)]
+    rows += [(10, "Yesterday ZEBULON came.\n\nNobody saw Zebulon leave, or Zebulons"), (11, "é zebulon")] + [(30 + i, f"Mail and number {i}") for i in range(200)]
+    marked = mark_private_data(documents(spark, rows).drop("spans"))
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in marked.collect()}
+    assert found[3] == [("email", 14, 35), ("term", 0, 7), ("term", 14, 21)]
+    assert found[10] == [("term", 10, 17), ("term", 36, 43)] and found[11] == [("term", 2, 9)] and found[30] == []
+    clean = {r.doc_id: r.text for r in sanitised(marked).collect()}
+    assert clean[3] == "[TERM]\nMail: [EMAIL]\nNumber 3" and clean[11] == "é [TERM]"
+
+
 def test_shards_are_exact_and_lose_nothing(spark):
     docs = spark.range(1003, numPartitions=5).selectExpr("id", "'x' as shard")
     rows = shuffle_into_shards(docs, shards=4, blocks_per_shard=3).collect()
