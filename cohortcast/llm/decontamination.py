@@ -1,15 +1,12 @@
 """Benchmark items found in documents, also with small edits.
 
-Texts are read in windows as long as an item. The random walk of Chakraborty, Goldenberg and Koucky
-embeds a window so that a small edit distance becomes a small Hamming distance, and repeated tables
-of sampled positions find the items whose embedding is near; the number of tables follows from the
-wanted recall. An exact edit distance decides. A window can only match if some fragments of the item
-are intact in it and in line, so windows are laid where that is the case.
+An item is cut into fragments of eight bytes. An edit changes one of them at most, so a passage within
+the edits allowed keeps some intact and nearly in line. Every place where that is so is compared by its
+exact edit distance, and no match is lost.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.text_arrays import LOWER_ASCII, TextBlock, mix, text_blocks
+from cohortcast.llm.text_arrays import LOWER_ASCII, TextBlock, text_blocks
 
 FRAGMENT = 8  # bytes, so that a fragment is one 64-bit number
 
@@ -27,23 +24,12 @@ def edits_allowed(size: int, share: float) -> int:
     return int(size * share)
 
 
-def embed(rows: np.ndarray, seed: int) -> np.ndarray:
-    """Random-walk embedding of each row of bytes; 0 fills up the ends. Three steps for each byte."""
-    count, width = rows.shape
-    steps = 3 * width
-    stays = np.random.default_rng(seed).integers(0, 2, (steps, 256)).astype(np.int64)
-    padded = np.concatenate([rows, np.zeros((count, 1), np.uint8)], axis=1)
-    at, out, every = np.zeros(count, np.int64), np.zeros((count, steps), np.uint8), np.arange(count)
-    for step in range(steps):
-        letter = padded[every, at]
-        out[:, step] = letter
-        at = np.minimum(at + stays[step, letter], width)
-    return out
-
-
 def distance_within(item: bytes, text: bytes, most: int) -> tuple[int, int] | None:
     """The smallest edit distance of the item to any part of the text, and where that part ends, if it
     is at most `most`. Bit-parallel over the item (Myers)."""
+    exact = text.find(item)
+    if exact >= 0:
+        return 0, exact + len(item)
     where: dict[int, int] = defaultdict(int)
     for i, letter in enumerate(item):
         where[letter] |= 1 << i
@@ -62,9 +48,9 @@ def distance_within(item: bytes, text: bytes, most: int) -> tuple[int, int] | No
 
 
 class ItemIndex:
-    """Fragments and sampled embeddings of benchmark items (lower case in A-Z)."""
+    """Fragments of benchmark items (lower case in A-Z)."""
 
-    def __init__(self, items: list[tuple[object, bytes]], share: float, recall: float, sampled: int, near: float):
+    def __init__(self, items: list[tuple[object, bytes]], share: float):
         self.items, self.share = items, share
         cut = [(int.from_bytes(text[o : o + FRAGMENT], "little"), i, o) for i, (_, text) in enumerate(items) for o in range(0, len(text) - FRAGMENT + 1, FRAGMENT)]
         table = np.array(sorted(cut), dtype=[("value", np.uint64), ("item", np.int64), ("offset", np.int64)])
@@ -73,32 +59,18 @@ class ItemIndex:
         self.sizes = np.array([len(text) for _, text in items], dtype=np.int64)
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self._slot(self.values)] = True
-        #: Fragments that stay intact under the most edits, and two of them at least where possible.
-        self.intact = np.array([max(1, n // FRAGMENT - edits_allowed(n, share)) for n in self.sizes.tolist()], dtype=np.int64)
-        # A table finds an item with probability (1 - near) ** sampled if `near` of the embedding differs.
-        self.tables = math.ceil(math.log(1 - recall) / math.log(1 - (1 - near) ** sampled))
+        #: Fragments that stay intact under the most edits.
+        self.intact = np.array([n // FRAGMENT - edits_allowed(n, share) for n in self.sizes.tolist()], dtype=np.int64)
+        if self.intact.min() < 1:
+            raise ValueError(f"edits of {share} of the bytes may leave no {FRAGMENT} bytes of an item intact; allow fewer, or longer items only")
         self.width = int(self.sizes.max())
-        self.sample = np.random.default_rng(7).random((self.tables, sampled))
-        self.keys = self.table_keys([text for _, text in items], self.sizes)
 
     @staticmethod
     def _slot(values: np.ndarray) -> np.ndarray:
         return (values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
-    def table_keys(self, texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
-        """One key for each text and table, from sampled positions of the part that its size fills."""
-        rows = np.zeros((len(texts), self.width), np.uint8)
-        for i, text in enumerate(texts):
-            rows[i, : len(text)] = np.frombuffer(text, np.uint8)
-        walked = embed(rows, seed=11)
-        keys = np.zeros((len(texts), self.tables), np.uint64)
-        for k in range(self.sample.shape[1]):
-            places = (self.sample[None, :, k] * 2 * sizes[:, None]).astype(np.int64)  # the walk ends near twice the size
-            keys = mix(keys + np.take_along_axis(walked, places, axis=1).astype(np.uint64) + np.uint64(1))
-        return keys
-
-    def candidates(self, data: np.ndarray, block: TextBlock) -> list[tuple[int, int, int]]:
-        """(text, item, place) where enough of an item's fragments are intact and in line."""
+    def candidates(self, data: np.ndarray, block: TextBlock) -> list[tuple[int, int, int, int]]:
+        """(text, item, first place, last place) where enough of an item's fragments are intact and in line."""
         if len(data) < FRAGMENT:
             return []
         grams = np.ndarray(len(data) - FRAGMENT + 1, dtype="<u8", buffer=np.ascontiguousarray(data), strides=(1,))
@@ -106,53 +78,51 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.values, grams[hits]), len(self.values) - 1)
         exact = self.values[at] == grams[hits]
         hits, at = hits[exact], at[exact]
+        if not len(hits):
+            return []
         n = self.counts[at]
-        rows = np.repeat(self.first[at] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum()) if len(n) else np.empty(0, np.int64)
+        rows = np.repeat(self.first[at] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         position, item = np.repeat(hits, n), self.owners[rows]
         text = block.texts_of(position)
         place = position - self.offsets[rows]
-        found = []
+        found: set[tuple[int, int, int, int]] = set()
         in_text = place - block.bounds[text]  # what is found must not depend on the texts before
         band = np.maximum(1, (self.sizes[item] * self.share).astype(np.int64))
         for shift in (0, 1):  # two overlapping divisions, so that no group of near places is parted in both
             bucket = (in_text + shift * band + self.width) // (2 * band)
-            group = mix(text.astype(np.uint64) << np.uint64(32) ^ mix(item.astype(np.uint64) + np.uint64(1)) ^ mix(bucket.astype(np.uint64)))
-            _, inverse, size = np.unique(group, return_inverse=True, return_counts=True)
-            good = size[inverse] >= self.intact[item]
-            found += zip(text[good].tolist(), item[good].tolist(), place[good].tolist(), strict=True)
-        return sorted(set(found))
+            order = np.lexsort((place, bucket, item, text))
+            starts = np.ones(len(order), dtype=bool)
+            starts[1:] = np.any([np.diff(key[order]) != 0 for key in (bucket, item, text)], axis=0)
+            first = np.flatnonzero(starts)
+            last = np.append(first[1:], len(order)) - 1
+            good = last - first + 1 >= self.intact[item[order[first]]]
+            low, high = order[first[good]], order[last[good]]
+            found.update(zip(text[low].tolist(), item[low].tolist(), place[low].tolist(), place[high].tolist(), strict=True))
+        return sorted(found)
 
     def matches(self, block: TextBlock) -> list[tuple[int, int, int, int, int]]:
         """(text, item, start, end, edits) in bytes; the best place of each item in each text."""
         data = LOWER_ASCII[block.data]
-        found = self.candidates(data, block)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for first in range(0, len(found), 2000):
-            part = found[first : first + 2000]
-            low = [max(int(block.bounds[t]), p) for t, _, p in part]
-            windows = [data[a : min(int(block.bounds[t + 1]), p + int(self.sizes[i]))].tobytes() for a, (t, i, p) in zip(low, part, strict=True)]
-            items = np.array([i for _, i, _ in part])
-            near = (self.table_keys(windows, self.sizes[items]) == self.keys[items]).any(axis=1)
-            for (text, item, place), hit in zip(part, near.tolist(), strict=True):
-                if hit:
-                    size, zero = int(self.sizes[item]), int(block.bounds[text])
-                    most = edits_allowed(size, self.share)
-                    a = max(zero, place - 2 * most)
-                    end = distance_within(self.items[item][1], data[a : min(int(block.bounds[text + 1]), place + size + 2 * most)].tobytes(), most)
-                    if end:
-                        new = (end[0], max(0, a + end[1] - size - zero), a + end[1] - zero)
-                        best[text, item] = min(best.get((text, item), new), new)
+        for text, item, low, high in self.candidates(data, block):
+            size, zero = int(self.sizes[item]), int(block.bounds[text])
+            most = edits_allowed(size, self.share)
+            a = max(zero, low - most)
+            end = distance_within(self.items[item][1], data[a : min(int(block.bounds[text + 1]), high + size + most)].tobytes(), most)
+            if end:
+                new = (end[0], max(0, a + end[1] - size - zero), a + end[1] - zero)
+                best[text, item] = min(best.get((text, item), new), new)
         return [(text, item, start, end, edits) for (text, item), (edits, start, end) in sorted(best.items())]
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.1, recall: float = 0.99, shortest: int = 40, sampled: int = 6, near: float = 0.4, items_at_once: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.1, shortest: int = 40, items_at_once: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item with edits up to `share` of its bytes.
 
     Returns the document's id, item_id, start and end (bytes; exact where there are no edits) and edits,
     for the best place of each item in each document. A-Z count as a-z. Items that are NULL or shorter
     than `shortest` bytes prove nothing and match nothing, as do NULL and empty texts. Items that are
     equal are all named; repeated documents give repeated rows. Larger benchmarks are searched
-    `items_at_once` items at a time.
+    `items_at_once` items at a time. If `share` may leave no eight bytes of some item intact, the search fails.
     """
     usable = benchmark.where(F.octet_length("text") >= shortest).select("item_id", "text")
     parts = max(1, -(-usable.count() // items_at_once))
@@ -163,7 +133,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.1,
         items = [(r[0], bytes(LOWER_ASCII[np.frombuffer(r[1].encode(), np.uint8)])) for r in rows]
 
         def search(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(items, share, recall, sampled, near) if items else None
+            index = ItemIndex(items, share) if items else None
             for batch in batches:
                 for block in text_blocks(batch.column(1)) if index else ():
                     out = index.matches(block)

@@ -1,5 +1,6 @@
 """Repeated strings, similar documents and benchmark leaks against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -51,3 +52,33 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert set(found) == {(1, 7), (2, 7)}
     assert (found[1, 7].start, found[1, 7].end, found[1, 7].edits) == (8, 8 + len(item), 0)
     assert found[2, 7].edits == 4
+
+
+def _edits(item: str, text: str) -> int:
+    """The smallest edit distance of the item to any part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_no_item_edited_up_to_the_limit_is_missed(spark):
+    pick = random.Random(8)
+    prose = lambda size: "".join(pick.choices("abcdefghij klmnop", k=size))
+    items, rows, expected = [prose(size) for size in (40, 47, 71, 120, 250, 330, 400)], [], {}
+    for i in range(140):  # edits are made up for the test and spread over the whole item
+        item, more = items[i % 7], i % 2
+        edited = list(item)
+        for at in sorted(pick.sample(range(len(item)), len(item) // 10 + more), reverse=True):
+            edited[at : at + 1] = pick.choice(["", "z", edited[at] + "y"])
+        text = prose(90) + "".join(edited) + prose(50)
+        rows.append((i, text))
+        edits = _edits(item, text)
+        if edits <= len(item) // 10:
+            expected[i, i % 7] = edits
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert len(expected) >= 70
+    assert {(r.doc_id, r.item_id): r.edits for r in benchmark_matches(documents(spark, rows), benchmark).collect()} == expected
