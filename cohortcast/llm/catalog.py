@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import decontamination, packing, private_data, quality_model, quality_rules, repeated_text, sharding, similar_sets, token_files, toxicity
+from cohortcast.llm import decontamination, packing, private_data, quality_model, quality_rules, ranked_search, repeated_text, sharding, similar_sets, spelling_variants, token_automaton, token_files, toxicity
 from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
@@ -96,3 +96,21 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, exactly or with small edits."""
     return decontamination.benchmark_matches(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's tokens and of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = token_automaton.decode_ids(token_automaton.encode_texts(_documents(spark, folder), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def spelling_variants_of_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with the word that it is a variant of."""
+    shared_dir(spark)
+    return spelling_variants.spelling_groups(_documents(spark, folder))

@@ -120,3 +120,39 @@ def runs(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of every run, one run after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+class RunMemo:
+    """Remembers a run of values for each 64-bit key, for at most `most` keys at a time."""
+
+    def __init__(self, most: int):
+        self._most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        self._rows: dict[int, int] = {}
+        self._values = np.empty(1 << 16, dtype=np.uint32)
+        self._starts = np.zeros(1 << 16, dtype=np.int64)
+
+    def unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Positions of the keys that have to be added before all can be taken."""
+        if len(self._rows) + len(keys) > self._most:
+            self._forget()
+        return np.flatnonzero([key not in self._rows for key in keys.tolist()])
+
+    def add(self, keys: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Append runs of the given lengths, which follow each other in `values`."""
+        first, end = len(self._rows), int(self._starts[len(self._rows)])
+        while end + len(values) > len(self._values):
+            self._values = np.concatenate([self._values, np.empty_like(self._values)])
+        while first + len(keys) >= len(self._starts):
+            self._starts = np.concatenate([self._starts, np.empty_like(self._starts)])
+        self._values[end : end + len(values)] = values
+        self._starts[first + 1 : first + 1 + len(keys)] = end + np.cumsum(lengths)
+        self._rows.update(zip(keys.tolist(), range(first, first + len(keys)), strict=True))
+
+    def take(self, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of keys[order], one after the other, and the bounds of each in them."""
+        rows = np.fromiter(map(self._rows.__getitem__, keys.tolist()), dtype=np.int64, count=len(keys))[order]
+        lengths = self._starts[rows + 1] - self._starts[rows]
+        return self._values[runs(lengths, self._starts[rows])], np.concatenate([[0], np.cumsum(lengths)])
