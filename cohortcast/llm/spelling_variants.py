@@ -100,7 +100,7 @@ class LetterTree:
     def _grow(self, counts: np.ndarray, members: np.ndarray, leaf_size: int) -> int | tuple:
         if len(members) > leaf_size:
             some = counts[members[:: -(-len(members) // 1_000)]]
-            held = (some[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).sum(axis=0)
+            held = (some[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).sum(axis=0, dtype=np.int64)
             bit = np.uint64(np.argmin(np.abs(2 * held - len(some))))
             side = (counts[members] >> bit & np.uint64(1)).astype(bool)
             if side.any() and not side.all():
