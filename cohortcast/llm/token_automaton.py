@@ -34,7 +34,7 @@ class TokenAutomaton:
     may make the same token.
     """
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_arcs: int = 4_000_000):
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = "", most_arcs: int = 500_000):
         size = max(vocabulary.values(), default=-1) + 1
         self._made = [0] * size  # number of the merge that made a token; 0 for a single symbol
         self._head = [-1] * size  # first part of a merged token
@@ -114,13 +114,13 @@ class TokenAutomaton:
 
 
 class AutomatonEncoder:
-    """Encodes and decodes with a file of the tokenizers library, each different word once.
+    """Encodes with a file of the tokenizers library, as a rule each different word once.
 
     The library's own normaliser and splitter prepare the text; they must not join text across ASCII
     white space. The strings of special tokens in a text become those tokens.
     """
 
-    def __init__(self, path: str, memo: int = 1_000_000):
+    def __init__(self, path: str, chunks: int = 500_000, words: int = 200_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -133,9 +133,7 @@ class AutomatonEncoder:
         self._automaton = TokenAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self._added, self._any_added = added, re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")" if added else r"(?!)()")
         self._words: dict[str, list[int]] = {}
-        self._memo, self._most = RunMemo(memo), memo
-        labels = {i: token for token, i in (model["vocab"] | added).items()}
-        self._labels = pa.array([labels.get(i, "") for i in range(max(labels) + 1)], pa.string())
+        self._memo, self._most = RunMemo(chunks), words
 
     def _encoded(self, word: str) -> list[int]:
         ids = self._words.get(word)
@@ -179,11 +177,6 @@ class AutomatonEncoder:
         ids, bounds = self._memo.take(keys, where)
         return ids, bounds[np.searchsorted(texts, np.arange(len(block) + 1))]
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The labels of each run of ids with a space between any two."""
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self._labels.take(pa.array(ids)))
-        return pc.binary_join(lists, " ")
-
 
 @lru_cache(maxsize=2)
 def automaton_encoder(path: str) -> AutomatonEncoder:
@@ -191,6 +184,20 @@ def automaton_encoder(path: str) -> AutomatonEncoder:
     return AutomatonEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_labels(path: str) -> pa.Array:
+    """The string of every id, in the order of ids."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    labels = {i: token for token, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+    return pa.array([labels.get(i, "") for i in range(max(labels) + 1)], pa.string())
+
+
+def joined_labels(ids: np.ndarray, bounds: np.ndarray, labels: pa.Array) -> pa.Array:
+    """The labels of each run of ids with a space between any two."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), labels.take(pa.array(ids))), " ")
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id and ids, the tokens of every whole text as the tokenizers library gives them.
 
@@ -217,15 +224,15 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_at_once: int = 250_0
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = automaton_encoder(tokenizer_path)
+        labels = token_labels(tokenizer_path)
         for batch in batches:
             lengths = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
             bounds, ids = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), batch.column(1).flatten().to_numpy()
             row = 0
             while row < len(lengths):
                 end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + ids_at_once, side="right")) - 1)
-                text = encoder.decode(ids[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row), text.cast(pa.string())], names=["doc_id", "ids", "text"])
+                text = joined_labels(ids[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row], labels)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row), text], names=["doc_id", "ids", "text"])
                 row = end
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
