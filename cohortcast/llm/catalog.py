@@ -35,9 +35,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents to token files in the shared folder and describes what is read back."""
-    out = new_work_dir(spark, "tokens")
-    token_files.write_token_files(_documents(spark, folder), out, _tokenizer())
-    return token_files.read_token_files(spark, out).select("doc_id", "start", _count_of_ids("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    out, docs = new_work_dir(spark, "tokens"), _documents(spark, folder)
+    token_files.write_token_files(docs, out, _tokenizer())
+    return token_files.read_token_files(spark, out, docs.schema["doc_id"].dataType.simpleString()).select("doc_id", "start", _count_of_ids("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

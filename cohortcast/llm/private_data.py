@@ -131,11 +131,13 @@ def mark_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
     disclosing = broadcast_if_small(revealing_terms(docs, id_column=id_column, text_column=text_column, **settings).checkpoint())
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"))
     terms = docs.select(key.alias("of"), F.explode(_words(text)).alias("term")).join(disclosing, "term").groupBy("of").agg(F.collect_set("term").alias("terms"))
-    terms = broadcast_if_small(terms.checkpoint())
+    terms = broadcast_if_small(terms.checkpoint())  # its columns are named through it, as documents may have such names too
     marked = find_private_data(docs, text_column)
-    places = F.when(F.col("terms").isNotNull(), _places(text, F.col("terms"))).otherwise(F.expr(_NO_SPANS))
-    return marked.join(terms, key.eqNullSafe(F.col("of")), "left").select(
-        *(marked[c] for c in docs.columns if c != "spans"), F.concat("spans", places).alias("spans"))
+    text = F.coalesce(marked[text_column], F.lit(""))
+    own = F.struct(marked[id_column].alias("id"), F.xxhash64(text).alias("text_key"))
+    places = F.when(terms["terms"].isNotNull(), _places(text, terms["terms"])).otherwise(F.expr(_NO_SPANS))
+    return marked.join(terms, own.eqNullSafe(terms["of"]), "left").select(
+        *(marked[c] for c in docs.columns if c != "spans"), F.concat(marked["spans"], places).alias("spans"))
 
 
 def sanitised(marked: DataFrame, text_column: str = "text") -> DataFrame:

@@ -148,15 +148,19 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray, most: int, thresholds:
     return rule
 
 
-def learn_rejections(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, most_rules: int = 12, most_conditions: int = 4, thresholds: int = 24, seed: int = 0) -> list[list[Condition]]:
-    """An ordered list of rules that cover bad rows, each right for `precision` of what it covers."""
+def learn_rejections(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, most_conditions: int = 4, thresholds: int = 24, seed: int = 0) -> list[list[Condition]]:
+    """An ordered list of rules that cover bad rows, each right for `precision` of what it covers.
+
+    The bad rows of a rule that isn't are set aside, and learning goes on with the others until fewer
+    than five are left.
+    """
     rules: list[list[Condition]] = []
     left = np.ones(len(bad), dtype=bool)
     random = np.random.default_rng(seed)
-    while (bad & left).sum() >= 5 and len(rules) < most_rules:
+    while (bad & left).sum() >= 5:
         growing = left & (random.random(len(bad)) < 2 / 3)
         if not (bad & growing).any():
-            break
+            continue
         rule = _grow({k: v[growing] for k, v in values.items()}, bad[growing], most_conditions, thresholds)
         pruning = left & ~growing
 
@@ -168,10 +172,11 @@ def learn_rejections(values: dict[str, np.ndarray], bad: np.ndarray, precision:
         if rule:
             rule = max((rule[:k] for k in range(1, len(rule) + 1)), key=worth)  # the shortest of the best
         covered = _all_hold(rule, values, len(bad)) & left
-        if not rule or (covered & bad).sum() < precision * covered.sum():
-            break
-        rules.append(rule)
-        left &= ~covered
+        if rule and (covered & bad).sum() >= precision * covered.sum() > 0:
+            rules.append(rule)
+            left &= ~covered
+        else:
+            left &= ~(covered & bad)
     return rules
 
 

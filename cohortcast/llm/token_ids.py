@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from cohortcast.llm.text_arrays import TextBlock, runs, span_hashes
+from cohortcast.llm.text_arrays import RunMemo, TextBlock, span_hashes
 
 #: Bytes that may follow a space in the same piece: white space, control characters, and the first
 #: bytes of characters that can be white space outside ASCII.
@@ -23,8 +23,9 @@ class BatchEncoder:
     A byte-level BPE with the usual split pattern never joins text across a space that a
     non-blank character follows, nor across an English letter and a mark that ends the word, so
     texts are cut there and equal pieces share one encoding.
-    The ids are those of `encode(text, add_special_tokens=False)`; the strings of special tokens
-    are ordinary text. At most `memo` pieces are remembered at a time.
+    The ids are those of `encode(text, add_special_tokens=False)`, so the strings of special tokens
+    become those tokens; none may hold a place where texts are cut. At most `memo` pieces are
+    remembered at a time.
     """
 
     def __init__(self, path: str, memo: int = 500_000):
@@ -32,18 +33,13 @@ class BatchEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        if any(set(token.content) & set(" ,.;:!?") for token in self._tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("a special token holds a space or a mark that ends words")
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._id_bytes = np.zeros(self.vocabulary_size, dtype=np.int64)
         for token, i in self._tokenizer.get_vocab().items():
             self._id_bytes[i] = len(token)  # a byte-level vocabulary writes each byte as one character
-        self._memo = memo
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids = np.empty(1 << 16, dtype=np.uint32)
-        self._starts = np.zeros(1 << 16, dtype=np.int64)
+        self._memo = RunMemo(memo)
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes], kinds: np.ndarray) -> None:
         """Add pieces to the memo. Pieces of kind 1 or 2 part from any other of their kind, so many are encoded as one text."""
@@ -61,20 +57,10 @@ class BatchEncoder:
                 ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
                 ends = np.cumsum(np.fromiter(map(len, joined), dtype=np.int64, count=len(joined)))
                 parts = np.diff(np.searchsorted(np.cumsum(self._id_bytes[ids]), ends, side="right"), prepend=0)
-                self._remember(hashes[group].tolist(), ids, parts)
+                self._memo.add(hashes[group], ids, parts)
         for i in alone:
             ids = self._tokenizer.encode(pieces[i].decode("utf-8", "replace"), add_special_tokens=False).ids
-            self._remember([int(hashes[i])], np.array(ids, dtype=np.uint32), np.array([len(ids)]))
-
-    def _remember(self, hashes: list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
-        first, end = len(self._known), int(self._starts[len(self._known)])
-        while end + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-        while first + len(hashes) >= len(self._starts):
-            self._starts = np.concatenate([self._starts, np.empty_like(self._starts)])
-        self._ids[end : end + len(ids)] = ids
-        self._starts[first + 1 : first + 1 + len(hashes)] = end + np.cumsum(lengths)
-        self._known.update(zip(hashes, range(first, first + len(hashes)), strict=True))
+            self._memo.add(hashes[i : i + 1], np.array(ids, dtype=np.uint32), np.array([len(ids)]))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block's texts, one text after the other, and the bounds of each text in them."""
@@ -90,19 +76,14 @@ class BatchEncoder:
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
         distinct, first, where = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self._known) + len(keys) > self._memo:
-            self._forget()
-        new = np.array([key not in self._known for key in keys])
-        if new.any():
+        new = self._memo.unknown(distinct)
+        if len(new):
             raw, at = data.tobytes(), first[new]
             kinds = kind[starts[at]]
             kinds[(kinds == 2) & ~letter[ends[at] - 1]] = 0
             self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)], kinds)
-        rows = np.fromiter(map(self._known.__getitem__, keys), dtype=np.int64, count=len(keys))[where]
-        lengths = self._starts[rows + 1] - self._starts[rows]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        return self._ids[runs(lengths, self._starts[rows])], total[np.searchsorted(starts, bounds)]
+        ids, total = self._memo.take(distinct, where)
+        return ids, total[np.searchsorted(starts, bounds)]
 
 
 @lru_cache(maxsize=2)

@@ -28,7 +28,8 @@ def test_revealing_terms_are_marked_wherever_they_stand(spark):
     # Names and addresses are made up for the test.
     rows = [(i, f"Zebulon\nMail: zebulon.k@example.org\nNumber {i}") for i in range(6)]
     rows += [(10, "Yesterday ZEBULON came.\n\nNobody saw Zebulon leave, or Zebulons"), (11, "é zebulon")] + [(30 + i, f"Mail and number {i}") for i in range(200)]
-    marked = mark_private_data(documents(spark, rows).drop("spans"))
+    clashing = documents(spark, rows).drop("spans").selectExpr("*", "lang as terms", "lang as of", "lang as term", "lang as id")
+    marked = mark_private_data(clashing)
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in marked.collect()}
     assert found[3] == [("email", 14, 35), ("term", 0, 7), ("term", 14, 21)]
     assert found[10] == [("term", 10, 17), ("term", 36, 43)] and found[11] == [("term", 2, 9)] and found[30] == []

@@ -14,12 +14,14 @@ from tests.llm.texts import documents, made_up_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
+#: With the string of a special token, which the tokenizer turns into that token.
+TEXTS = [*made_up_texts(), (900, "One.<|endoftext|> Two <|endoftext|>,<|endoftext|>three <|endoftext |>")]
+
 
 @pytest.fixture(scope="module")
 def expected():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in made_up_texts()}
+    return {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in TEXTS}
 
 
 def test_windows_are_nearly_equal():
@@ -29,7 +31,7 @@ def test_windows_are_nearly_equal():
 
 
 def test_every_id_is_packed_once(spark, expected):
-    pieces = pack_documents(documents(spark, made_up_texts()).repartition(2), PATH, sequence_length=256, windows_at_once=4).collect()
+    pieces = pack_documents(documents(spark, TEXTS).repartition(2), PATH, sequence_length=256, windows_at_once=4).collect()
     found, sequences = defaultdict(dict), defaultdict(list)
     for p in pieces:
         ids = np.frombuffer(p.ids, "<u4").tolist()
@@ -46,7 +48,7 @@ def test_every_id_is_packed_once(spark, expected):
 
 
 def test_token_files_round_trip(spark, scratch, expected):
-    write_token_files(documents(spark, made_up_texts()), f"{scratch}/tokens", PATH)
+    write_token_files(documents(spark, TEXTS), f"{scratch}/tokens", PATH)
     start = 0
     for row in read_token_files(spark, f"{scratch}/tokens").orderBy("doc_id").collect():
         ids = [*expected[row.doc_id], 2]
@@ -56,3 +58,9 @@ def test_token_files_round_trip(spark, scratch, expected):
     with fs.LocalFileSystem().open_input_file(f"{scratch}/tokens/{name}") as file:
         tokens = TokenFile(file)
         assert tokens.ids(len(tokens) - 1).tolist() == [*expected[tokens.keys[-1].as_py()], 2]
+
+
+def test_token_files_with_text_ids(spark, scratch):
+    docs = spark.createDataFrame([("b", "two"), ("a", "one"), (None, None)], "doc_id string, text string")
+    write_token_files(docs, f"{scratch}/tokens", PATH)
+    assert [r.doc_id for r in read_token_files(spark, f"{scratch}/tokens", "string").orderBy("start").collect()] == [None, "a", "b"]
