@@ -127,12 +127,13 @@ def best_segments(cands: DataFrame) -> DataFrame:
                     "buyers", "specificity", "weight"))
 
 
-def project(best: DataFrame) -> DataFrame:
+def project(best: DataFrame, keep=()) -> DataFrame:
     """``forecast_3m_usd = forecast_1m_usd * (1 + coeff)``, exact in decimals and
-    rounded to cents with halves away from zero; NULL if either input is."""
+    rounded to cents with halves away from zero; NULL if either input is. Columns
+    in ``keep`` come along."""
     f3 = F.col("forecast_1m_usd") * (F.lit(1) + F.col("coeff_1m_to_3m"))
     return best.select("user_id", "forecast_1m_usd", "coeff_1m_to_3m",
-                       round_money(f3, 2, 18).alias("forecast_3m_usd"))
+                       round_money(f3, 2, 18).alias("forecast_3m_usd"), *keep)
 
 
 def score(attrs: DataFrame, segments: DataFrame, small_segments: bool = True) -> DataFrame:

@@ -16,18 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import month_lit
-from cohortcast.operators import audits, cohorts, quality, scoring, sensitivity
+from cohortcast.operators import (audits, cohorts, forecast_versions, quality, reliability,
+                                  scoring, sensitivity)
 from cohortcast.operators.coefficients import key_violations
+from cohortcast.operators.first_month_model import first_month_revenue
+from cohortcast.operators.joins import materialize
 from cohortcast.plans import catchup, jobs, reports
 from cohortcast.settings import Params, as_datetime
 from cohortcast.sources import export, schemas
 from cohortcast.sources.readers import InputFolder
-from cohortcast.sources.versioned import new_work_dir
+from cohortcast.sources.versioned import VersionedTable, new_work_dir
 
 log = logging.getLogger(__name__)
 
 KPI = "2026-06-01"
 NOW = "2026-07-01 00:00:00"
+# Cleaned tables that stand in for the raw exports where a job has to get past its checks.
+VERIFIED = {"users": "verified_users", "forecast_1m": "verified_forecasts"}
 BACKFILL_MONTHS = ("2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01", "2026-05-01",
                    "2026-06-01")
 
@@ -239,8 +244,61 @@ def quality_gate_report(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                                                       min_buyers))
 
 
+def quality_gate(spark: SparkSession, data_dir: str, now=NOW, min_rows=1, max_usd=100_000.0,
+                 stale_hours=26.0, min_buyers=100) -> DataFrame:
+    """How many users can be forecast; fails with every failure of the gate if there is one."""
+    t = InputFolder(spark, data_dir, names=VERIFIED)
+    batch = materialize(reports.quality_batch(t.users(), t.forecasts()))
+    n = quality.require_quality(batch, t.coefficients(),
+                                params_from(now, min_rows, max_usd, stale_hours, min_buyers))
+    return spark.range(1).select(F.lit(n).cast("bigint").alias("users_to_forecast"))
+
+
+# ---------------------------------------------------------------- reliability and history
+
+def coefficient_reliability(spark: SparkSession, data_dir: str, kpi=KPI) -> DataFrame:
+    """Standard error and largest single-buyer shift of every segment's coefficient."""
+    t = InputFolder(spark, data_dir, names=VERIFIED)
+    buyers = reports.monthly_buyers(t.users(), t.payments(), reports.month_table(spark, kpi), kpi)
+    return reliability.coefficient_reliability(materialize(buyers))
+
+
+def coefficient_change_explained(spark: SparkSession, data_dir: str, old="2026-04-01",
+                                 new=KPI) -> DataFrame:
+    """How much of the all-users growth's change is a new mix of buyers, and how much new growth."""
+    t, kpis = InputFolder(spark, data_dir, names=VERIFIED), [old, new]
+    buyers = reports.monthly_buyers(t.users(), t.payments(), reports.month_table(spark, kpis), kpis)
+    return reliability.coefficient_change(materialize(buyers), old, new)
+
+
+def forecast_history(spark: SparkSession, data_dir: str, min_buyers=100) -> DataFrame:
+    """Every scored user's three-month forecast after each model run, with its period."""
+    t = InputFolder(spark, data_dir)
+    scores = reports.score_forecasts(t.users(), t.forecasts(), t.coefficients(), min_buyers)
+    return forecast_versions.forecast_history(t.forecasts(), scores)
+
+
+def model_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour's run of the one-month model changed."""
+    return forecast_versions.model_run_impact(InputFolder(spark, data_dir, names=VERIFIED).forecasts())
+
+
+def first_month_revenue_model(spark: SparkSession, data_dir: str, as_of=KPI) -> DataFrame:
+    """First-month revenue of last month's new users, predicted by a model trained before ``as_of``."""
+    t = InputFolder(spark, data_dir, names=VERIFIED)
+    return first_month_revenue(t.users(), t.payments(), as_of)
+
+
 # ---------------------------------------------------------------- jobs
 
+def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One usable row per account; accounts that no cohort can hold are stored apart."""
+    work = new_work_dir(spark, "clean-users")
+    return jobs.build_clean_users(InputFolder(spark, data_dir).raw_users(),
+                                  VersionedTable(spark, f"{work}/clean", schemas.CLEAN_USERS),
+                                  VersionedTable(spark, f"{work}/set-aside", schemas.RAW_USERS))
+
+
 def seeded_history(spark, data_dir):
     """A fresh coefficient history holding the folder's stored coefficients."""
     history = jobs.coefficient_history(spark, new_work_dir(spark, "coefficients"))
@@ -283,6 +341,33 @@ def merge_forecast_scores(spark: SparkSession, data_dir: str, now=NOW, min_buyer
     return jobs.merge_scores(store, updates, params_from(now=now).now)
 
 
+def monthly_rollover(spark: SparkSession, data_dir: str, kpi=KPI, now=NOW, min_rows=1,
+                     max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
+    """The month start on copies of both stored tables; returns the three-month forecasts."""
+    t = InputFolder(spark, data_dir, names=VERIFIED)
+    store = seeded_store(spark, data_dir)
+    params = params_from(now, min_rows, max_usd, stale_hours, min_buyers)
+    try:
+        jobs.monthly_rollover(t.users(), t.payments(), t.forecasts(),
+                              seeded_history(spark, data_dir), store, kpi, params)
+    except* (jobs.KeyViolation, quality.GateFailed) as group:
+        log.warning("%s: %s", group, group.exceptions)
+    return store.read()
+
+
+def withdraw_model_run(spark: SparkSession, data_dir: str, start="2026-06-30 00:00:00",
+                       end="2026-06-30 12:00:00", now=NOW, min_rows=1, max_usd=100_000.0,
+                       stale_hours=26.0, min_buyers=100) -> DataFrame:
+    """Withdraws a faulty model run from copies of the stored tables; returns the forecasts."""
+    t, work = InputFolder(spark, data_dir, names=VERIFIED), new_work_dir(spark, "withdrawal")
+    forecasts = jobs.install(VersionedTable(spark, f"{work}/forecasts", schemas.FORECASTS), t.forecasts())
+    store = seeded_store(spark, data_dir)
+    return jobs.withdraw_model_run(t.users(), forecasts,
+                                   VersionedTable(spark, f"{work}/withdrawn", schemas.FORECASTS),
+                                   t.coefficients(), store, start, end,
+                                   params_from(now, min_rows, max_usd, stale_hours, min_buyers))
+
+
 def hourly_forecast_refresh(spark: SparkSession, data_dir: str, now=NOW, min_rows=1,
                             max_usd=100_000.0, stale_hours=26.0, min_buyers=100) -> DataFrame:
     """The gated hourly job on a copy of ``user_forecast_3m``; returns the table."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Segment attributes, in priority order: country outranks age group, which
 # outranks gender, when two segments are equally specific.
@@ -26,14 +26,14 @@ class Params:
     """Thresholds of the scoring and of the quality gate.
 
     ``now`` is the run time as a wall-clock UTC value; it stamps upserted rows
-    and is the point the freshness check measures from.
+    and is the point the freshness check measures from, so every caller names it.
     """
 
+    now: dt.datetime
     min_buyers: int = 100
     max_usd: float = 100_000.0
     stale_hours: float = 26.0
     min_rows: int = 1
-    now: dt.datetime = field(default_factory=lambda: dt.datetime(2026, 7, 1, 0, 0, 0))
 
     def with_(self, **changes) -> "Params":
         """A copy with the given fields changed."""

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.sources import schemas
+from cohortcast.sources.readers import CSV_NULL
 from cohortcast.sources.versioned import VersionedTable
 
-# How the text export spells NULL, so that an empty string stays ''.
-CSV_NULL = "\\N"
 CSV_OPTIONS = {"header": "true", "nullValue": CSV_NULL, "emptyValue": '""', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "dateFormat": "yyyy-MM-dd"}

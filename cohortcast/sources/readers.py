@@ -14,10 +14,14 @@ from cohortcast.functions.columns import wallclock
 from cohortcast.sources import schemas
 
 
+#: How delimited text spells NULL, so that an empty text stays ''.
+CSV_NULL = "\\N"
+
+
 def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
+    if fmt == "csv":  # an empty attribute is the wildcard, so NULL needs a mark of its own
+        reader = reader.option("header", True).option("nullValue", CSV_NULL)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.format(fmt).load(path)
@@ -66,19 +70,21 @@ def read_user_forecasts(spark: SparkSession, path: str, fmt: str = "parquet",
 class InputFolder:
     """The five tables of one folder, each stored as ``<name>.<fmt>``.
 
-    ``options`` go to every reader, for example ``nullValue`` for CSV files,
-    whose default would turn an empty attribute (the wildcard) into NULL.
+    ``names`` says under which other names tables are stored, for example
+    ``{"users": "clean_users"}``. ``options`` go to every reader.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", **options):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", names=None,
+                 **options):
         self.spark = spark
+        self.names = dict(names or {})
         self.folder = folder.rstrip("/")
         self.fmt = fmt
         self.options = options
 
     def path(self, name: str) -> str:
         """Location of table ``name`` in the folder."""
-        return f"{self.folder}/{name}.{self.fmt}"
+        return f"{self.folder}/{self.names.get(name, name)}.{self.fmt}"
 
     def raw_users(self) -> DataFrame:
         """Users as stored, times still text."""

@@ -86,3 +86,17 @@ USER_REVENUE = T.StructType([
     T.StructField("rev_1m", T.DecimalType(28, 2)),
     T.StructField("rev_3m", T.DecimalType(28, 2)),
 ])
+
+CLEAN_USERS = T.StructType([T.StructField(c, T.StringType()) for c in
+                            ("user_id", "country", "age_group", "gender")]
+                           + [T.StructField("registered_at", T.TimestampNTZType())])
+
+# The state behind a stream of payments: each user's revenue rows after a batch.
+USER_REVENUE_VERSIONS = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("rows", T.ArrayType(T.StructType(USER_REVENUE.fields[1:]))),
+])
+
+TOUCHED_USERS = T.StructType([T.StructField("batch", T.LongType()),
+                              T.StructField("user_id", T.StringType())])

@@ -139,14 +139,11 @@ class FoldedTable:
         self.base = VersionedTable(spark, f"{location.rstrip('/')}/base", schema)
         self.deltas = VersionedTable(spark, f"{location.rstrip('/')}/delta", schema)
 
-    def _committed(self, table: VersionedTable) -> list[int]:
-        return [v for v in table._versions()
-                if exists(self.spark, table._dir(v) + "/_SUCCESS")]
-
     def _pending(self):
-        bases = self._committed(self.base)
-        covered = bases[-1] if bases else 0
-        return covered, [v for v in self._committed(self.deltas) if v > covered]
+        """The newest base and the committed deltas after it; older ones are never looked at."""
+        covered = self.base.current_version() or 0
+        return covered, [v for v in self.deltas._versions()
+                         if v > covered and exists(self.spark, self.deltas._dir(v) + "/_SUCCESS")]
 
     def _load(self, covered: int, deltas: list[int]) -> DataFrame:
         paths = ([self.base._dir(covered)] if covered else []) + [self.deltas._dir(v)
@@ -161,6 +158,11 @@ class FoldedTable:
         covered, deltas = self._pending()
         return self.fold(self._load(covered, deltas)) if deltas else self._load(covered, [])
 
+    def unfolded(self) -> DataFrame:
+        """The rows behind :meth:`read`, which may hold several for a key. Rows can be
+        chosen by key here, so that only those are folded."""
+        return self._load(*self._pending())
+
     def append(self, rows: DataFrame) -> int:
         """Commits ``fold(rows)`` as the next delta, compacting when due."""
         n = self.deltas.commit(self.fold(rows))

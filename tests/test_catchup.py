@@ -47,7 +47,7 @@ def test_catchup_equals_hourly_replay(spark, scratch, stale_hours, min_rows):
                                     ("2026-06-01", "US", "", "", "0.25", 500)])
     seed = b.stored(spark, [("old", "1", "0.1", "1.10", "2026-06-01 00:00:00"),
                             ("n2", "2", "0.1", "2.20", "2026-06-01 00:00:00")])
-    params = Params(min_buyers=100, stale_hours=stale_hours, min_rows=min_rows)
+    params = Params(now=dt.datetime(2026, 7, 1), min_buyers=100, stale_hours=stale_hours, min_rows=min_rows)
 
     replay_store = jobs.install(jobs.forecast_store(spark, scratch + "/replay"), seed)
     outcomes = _replay(spark, users, forecasts, coeffs, replay_store, params)
@@ -69,7 +69,7 @@ def test_each_outage_is_caught_up_from_one_state_location(spark, scratch):
     users = b.users(spark, SCORED_USERS[:5])
     forecasts = b.forecasts(spark, FORECASTS)
     coeffs = b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500)])
-    params = Params(stale_hours=2.0)
+    params = Params(now=dt.datetime(2026, 7, 1), stale_hours=2.0)
     seed = b.stored(spark, [("old", "1", "0.1", "1.10", "2026-06-01 00:00:00")])
     store = jobs.install(jobs.forecast_store(spark, scratch + "/store"), seed)
     middle = FIRST + (LAST - FIRST) // 2
@@ -86,7 +86,7 @@ def test_gate_log_agrees_with_the_gate_report(spark):
     users = b.users(spark, SCORED_USERS[:5])
     forecasts = b.forecasts(spark, FORECASTS)
     coeffs = b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500)])
-    params = Params(stale_hours=1.0)
+    params = Params(now=dt.datetime(2026, 7, 1), stale_hours=1.0)
     log = {r.hour: r.passed for r in
            catchup.gate_by_hour(users, forecasts, coeffs, params, FIRST, LAST).collect()}
     for h, passed in log.items():
@@ -101,7 +101,7 @@ def test_catchup_with_null_times_fails_every_hour_and_keeps_the_table(spark, scr
     forecasts = b.forecasts(spark, rows)
     coeffs = b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500)])
     seed = b.stored(spark, [("old", "1", "0.1", "1.10", "2026-06-01 00:00:00")])
-    params = Params(stale_hours=2.0)
+    params = Params(now=dt.datetime(2026, 7, 1), stale_hours=2.0)
     replay_store = jobs.install(jobs.forecast_store(spark, scratch + "/replay"), seed)
     outcomes = _replay(spark, users, forecasts, coeffs, replay_store, params)
     log = catchup.gate_by_hour(users, forecasts, coeffs, params, FIRST, LAST)

@@ -114,7 +114,7 @@ def test_sample_window_is_limited_before_the_shuffle(spark, june):
     batch = reports.quality_batch(b.users(spark, BASE_USERS),
                                   b.forecasts(spark, [("n1", "-1", "2026-06-30 12:00:00")]))
     coeffs = b.coefficients(spark, [("2026-06-01", "", "", "", "0.5", 500)])
-    df = quality.row_checks(batch, coeffs, Params())
+    df = quality.row_checks(batch, coeffs, Params(now=NOW))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
 
