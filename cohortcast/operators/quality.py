@@ -25,8 +25,9 @@ class GateFailed(RuntimeError):
 
     def __init__(self, rows):
         self.rows = list(rows)
-        lines = [f"  - {r['check_name']}[{r['subject']}]: {r['message']}" for r in self.rows]
-        super().__init__("Data-quality checks failed, nothing written:\n" + "\n".join(lines))
+        lines = [" ".join(filter(None, (r["check_name"], r["subject"], f"({r['n_bad']}):", r["message"])))
+                 for r in self.rows]
+        super().__init__("\n".join(["the quality gate refuses this batch", *lines]))
 
 
 def coverage_by_month(coefficients: DataFrame, min_buyers: int) -> DataFrame:
@@ -101,17 +102,24 @@ def _offenders(batch: DataFrame, coefficients: DataFrame, params: Params, checks
     return bad
 
 
+STALE = "the model has produced nothing within the allowed hours"
+
+
+def _size_message(n: F.Column, params: Params) -> F.Column:
+    return F.format_string("%d rows to forecast where %d are expected", n, F.lit(params.min_rows))
+
+
 def _messages() -> F.Column:
     c, s, n = F.col("check_name"), F.col("subject"), F.col("n_bad")
-    return (F.when(c == "nulls", F.format_string("%d users have NULL '%s'", n, s))
-            .when(c == "orphans", F.format_string("%d forecast users have no registration month", n))
-            .when(c == "negative", F.format_string("%d users have a negative forecast_1m_usd", n))
-            .when(c == "ceiling", F.format_string("%d users have forecast_1m_usd above the ceiling", n))
-            .when(c == "missing_month", F.format_string(
-                "no coefficients for kpi_dt=%s (%d users)", s, n))
-            .when(c == "missing_fallback", F.format_string(
-                "no reliable all-users coefficient for kpi_dt=%s (%d users)", s, n))
-            .otherwise(F.lit("")))
+    texts = {
+        "nulls": F.format_string("column %s is empty in %d rows", s, n),
+        "orphans": F.format_string("%d rows belong to no registration month", n),
+        "negative": F.format_string("%d latest forecasts lie below zero", n),
+        "ceiling": F.format_string("%d latest forecasts lie above the plausible maximum", n),
+        "missing_month": F.format_string("month %s was never built, but %d rows need it", s, n),
+        "missing_fallback": F.format_string("month %s may leave some of %d rows unscored", s, n),
+    }
+    return F.coalesce(*[F.when(c == name, text) for name, text in texts.items()], F.lit(""))
 
 
 def _checked(bad: DataFrame) -> DataFrame:
@@ -161,7 +169,7 @@ def freshness_check(batch: DataFrame, params: Params) -> DataFrame:
             .select(F.lit("freshness").alias("check_name"), F.lit("").alias("subject"),
                     F.lit(1).cast("bigint").alias("n_bad"),
                     F.array().cast("array<string>").alias("sample_ids"),
-                    F.lit("the newest forecast is older than the freshness limit").alias("message")))
+                    F.lit(STALE).alias("message")))
 
 
 def batch_size_check(batch: DataFrame, params: Params) -> DataFrame:
@@ -170,8 +178,7 @@ def batch_size_check(batch: DataFrame, params: Params) -> DataFrame:
             .where(F.col("n") < F.lit(params.min_rows))
             .select(F.lit("batch_size").alias("check_name"), F.lit("").alias("subject"),
                     F.col("n").alias("n_bad"), F.array().cast("array<string>").alias("sample_ids"),
-                    F.format_string("batch too small: %d users (minimum %d)", F.col("n"),
-                                    F.lit(params.min_rows)).alias("message")))
+                    _size_message(F.col("n"), params).alias("message")))
 
 
 def gate_report(batch: DataFrame, coefficients: DataFrame, params: Params) -> DataFrame:
@@ -200,10 +207,9 @@ def gate_report(batch: DataFrame, coefficients: DataFrame, params: Params) -> Da
                         samples.alias("sample_ids"), message.alias("message"))
 
     size_row = row("batch_size", F.lit(""), n, empty,
-                   F.format_string("batch too small: %d users (minimum %d)", n,
-                                   F.lit(params.min_rows)))
+                   _size_message(n, params))
     fresh_row = row("freshness", F.lit(""), F.lit(1), empty,
-                    F.lit("the newest forecast is older than the freshness limit"))
+                    F.lit(STALE))
     check_row = row(F.col("check_name"), F.col("subject"), F.col("n_bad"),
                     F.coalesce(F.col("sample_ids"), empty), _messages())
     out = F.when(is_batch, F.array(F.when(~ok, size_row),

@@ -57,18 +57,18 @@ reg AS (
 # All cohorts of the months in ``kpi_months(kpi_dt)``, with users and clean payments.
 COHORTS_CTE = REG_CTE + ",\n" + CLEAN_CTE + """,
 cohort AS (
-    SELECT m.kpi_dt, r.user_id, r.country, r.age_group, r.gender, r.reg_date
-    FROM reg r JOIN kpi_months m
-      ON r.reg_date >= CAST(m.kpi_dt - INTERVAL 5 MONTH AS DATE)
-     AND r.reg_date < CAST(m.kpi_dt - INTERVAL 3 MONTH AS DATE)),
+    SELECT CAST(reg_month + to_months(age) AS DATE) AS kpi_dt, user_id, country, age_group, gender,
+           reg_date
+    FROM reg, (VALUES (4), (5)) AS ages(age)
+    WHERE CAST(reg_month + to_months(age) AS DATE) IN (SELECT kpi_dt FROM kpi_months)),
+paid AS (SELECT user_id, pay_date, SUM(amount) AS usd FROM clean GROUP BY ALL),
 revenue AS (
-    SELECT c.kpi_dt, c.user_id, c.country, c.age_group, c.gender,
-           CAST(SUM(CASE WHEN p.pay_date - c.reg_date BETWEEN 0 AND 30 THEN p.amount END)
-                AS DECIMAL(28,2)) AS rev_1m,
-           CAST(SUM(CASE WHEN p.pay_date - c.reg_date BETWEEN 0 AND 89 THEN p.amount END)
-                AS DECIMAL(28,2)) AS rev_3m
-    FROM cohort c JOIN clean p ON p.user_id = c.user_id
-    GROUP BY c.kpi_dt, c.user_id, c.country, c.age_group, c.gender),
+    SELECT kpi_dt, user_id, country, age_group, gender,
+           CAST(SUM(usd) FILTER (WHERE day <= 30) AS DECIMAL(28,2)) AS rev_1m,
+           CAST(SUM(usd) FILTER (WHERE day <= 89) AS DECIMAL(28,2)) AS rev_3m
+    FROM (SELECT cohort.*, usd, nullif(greatest(pay_date - reg_date, -1), -1) AS day
+          FROM cohort JOIN paid USING (user_id))
+    GROUP BY ALL),
 buyers AS (SELECT * FROM revenue WHERE rev_1m > 0),
 cube AS (
     SELECT kpi_dt, CAST(GROUPING(country, age_group, gender) AS INTEGER) AS grouping_level,
@@ -116,25 +116,26 @@ batch AS (
 attrs AS (SELECT * FROM batch WHERE known)"""
 
 
+# The eight keys to look a user up with: which attributes are kept, from all three to none.
+LOOKUPS = ", ".join(f"({c}, {a}, {g})" for c in (1, 0) for a in (1, 0) for g in (1, 0))
+
+
 def _candidates(segments: str, min_buyers: int = MIN_BUYERS) -> str:
-    return f"""candidates AS (
-    SELECT a.user_id, a.forecast_1m_usd, c.kpi_dt, c.country, c.age_group, c.gender,
-           c.coeff_1m_to_3m, c.buyers,
-           CAST((c.country <> '')::INT + (c.age_group <> '')::INT + (c.gender <> '')::INT
-                AS INTEGER) AS specificity,
-           CAST(4 * (c.country <> '')::INT + 2 * (c.age_group <> '')::INT
-                + (c.gender <> '')::INT AS INTEGER) AS weight
-    FROM attrs a JOIN {segments} c
-      ON c.kpi_dt = a.reg_month AND c.buyers >= {min_buyers}
-     AND (c.country = '' OR c.country = a.country)
-     AND (c.age_group = '' OR c.age_group = a.age_group)
-     AND (c.gender = '' OR c.gender = a.gender)),
+    return f"""lookups AS (
+    SELECT user_id, forecast_1m_usd, reg_month AS kpi_dt,
+           if(c = 1, nullif(country, ''), '') AS country,
+           if(a = 1, nullif(age_group, ''), '') AS age_group,
+           if(g = 1, nullif(gender, ''), '') AS gender,
+           CAST(c + a + g AS INTEGER) AS specificity, CAST(4 * c + 2 * a + g AS INTEGER) AS weight
+    FROM attrs, (VALUES {LOOKUPS}) AS kept(c, a, g)),
+candidates AS (
+    SELECT lookups.*, coeff_1m_to_3m, buyers
+    FROM lookups JOIN (SELECT * FROM {segments} WHERE buyers >= {min_buyers}) AS reliable
+      USING (kpi_dt, country, age_group, gender)),
 best AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY user_id
-            ORDER BY specificity DESC, weight DESC, buyers DESC,
-                     coeff_1m_to_3m ASC NULLS LAST, kpi_dt DESC) AS rn
-        FROM candidates) WHERE rn = 1),
+    SELECT DISTINCT ON (user_id) * FROM candidates
+    ORDER BY user_id, specificity DESC, weight DESC, buyers DESC, coeff_1m_to_3m NULLS LAST,
+             kpi_dt DESC),
 scores AS (
     SELECT user_id, forecast_1m_usd, coeff_1m_to_3m,
            CAST(round(CAST(forecast_1m_usd AS DECIMAL(38,6))
@@ -257,14 +258,14 @@ row_checks AS (
 reported AS (
     SELECT check_name, subject, n_bad, sample_ids,
            CASE check_name
-             WHEN 'nulls' THEN printf('%d users have NULL ''%s''', n_bad, subject)
-             WHEN 'orphans' THEN printf('%d forecast users have no registration month', n_bad)
-             WHEN 'negative' THEN printf('%d users have a negative forecast_1m_usd', n_bad)
-             WHEN 'ceiling' THEN printf('%d users have forecast_1m_usd above the ceiling', n_bad)
-             WHEN 'missing_month' THEN printf('no coefficients for kpi_dt=%s (%d users)',
+             WHEN 'nulls' THEN printf('column %s is empty in %d rows', subject, n_bad)
+             WHEN 'orphans' THEN printf('%d rows belong to no registration month', n_bad)
+             WHEN 'negative' THEN printf('%d latest forecasts lie below zero', n_bad)
+             WHEN 'ceiling' THEN printf('%d latest forecasts lie above the plausible maximum', n_bad)
+             WHEN 'missing_month' THEN printf('month %s was never built, but %d rows need it',
                                               subject, n_bad)
-             WHEN 'missing_fallback' THEN printf(
-                 'no reliable all-users coefficient for kpi_dt=%s (%d users)', subject, n_bad)
+             WHEN 'missing_fallback' THEN printf('month %s may leave some of %d rows unscored',
+                                                 subject, n_bad)
            END AS message
     FROM row_checks),
 summary AS (
@@ -275,12 +276,12 @@ summary AS (
 freshness AS (
     SELECT 'freshness' AS check_name, '' AS subject, CAST(1 AS BIGINT) AS n_bad,
            CAST([] AS VARCHAR[]) AS sample_ids,
-           'the newest forecast is older than the freshness limit' AS message
+           'the model has produced nothing within the allowed hours' AS message
     FROM summary WHERE epoch_us({NOW}) - epoch_us(newest_calc_dt) > {STALE_US}),
 batch_size AS (
     SELECT 'batch_size' AS check_name, '' AS subject, n_rows AS n_bad,
            CAST([] AS VARCHAR[]) AS sample_ids,
-           printf('batch too small: %d users (minimum %d)', n_rows, 1) AS message
+           printf('%d rows to forecast where %d are expected', n_rows, 1) AS message
     FROM summary WHERE n_rows < 1)"""
 
 
@@ -621,3 +622,117 @@ WHERE (SELECT h FROM last_pass) IS NULL OR user_id NOT IN (SELECT user_id FROM s
 UNION ALL
 SELECT s.user_id, s.forecast_1m_usd, s.coeff_1m_to_3m, s.forecast_3m_usd, p.h AS updated_at
 FROM scores s JOIN last_pass p ON p.h IS NOT NULL"""
+
+# ------------------------------------------------------------------ on the cleaned tables
+
+VERIFIED_CTE = """users AS (SELECT * FROM verified_users),
+forecast_1m AS (SELECT * FROM verified_forecasts)"""
+
+INCREMENTAL_COEFFICIENT_BUILD = _with(VERIFIED_CTE, ONE_MONTH, COHORTS_CTE, REPLACE_MONTHS) \
+    + "SELECT * FROM history"
+
+QUALITY_GATE = _with(VERIFIED_CTE, GATE_CTES, GATE_REPORT_CTE) + """
+SELECT CAST(COUNT(*) AS BIGINT) AS users_to_forecast FROM batch
+HAVING NOT EXISTS (SELECT 1 FROM gate)"""
+
+MONTHLY_ROLLOVER = _with(
+    VERIFIED_CTE, ONE_MONTH, COHORTS_CTE, REPLACE_MONTHS,
+    "coefficients AS (SELECT * FROM history)", GATE_CTES.replace(REG_CTE + ",\n", "", 1),
+    GATE_REPORT_CTE, _candidates("coefficients"), MERGE_CTE) + f"""
+SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM gate)
+UNION ALL
+SELECT {STORED_COLUMNS} FROM user_forecast_3m WHERE EXISTS (SELECT 1 FROM gate)"""
+
+# The gate passes on what this withdrawal leaves.
+WITHDRAW_MODEL_RUN = _with(
+    """users AS (SELECT * FROM verified_users),
+affected AS (
+    SELECT user_id FROM verified_forecasts GROUP BY user_id
+    HAVING max(calc_dt) >= TIMESTAMP '2026-06-30 00:00:00'
+       AND max(calc_dt) < TIMESTAMP '2026-06-30 12:00:00'),
+forecast_1m AS (
+    SELECT * FROM verified_forecasts
+    WHERE calc_dt < TIMESTAMP '2026-06-30 00:00:00' OR calc_dt >= TIMESTAMP '2026-06-30 12:00:00')""",
+    BATCH_CTE, _candidates("coefficients")) + f"""
+SELECT {STORED_COLUMNS} FROM user_forecast_3m WHERE user_id NOT IN (FROM affected)
+UNION ALL
+SELECT user_id, forecast_1m_usd, coeff_1m_to_3m, forecast_3m_usd, {NOW_UTC}
+FROM scores WHERE user_id IN (FROM affected)"""
+
+COEFFICIENT_RELIABILITY = _with(VERIFIED_CTE, ONE_MONTH, COHORTS_CTE) + """,
+keyed AS (
+    SELECT b.*, c.* EXCLUDE (country, age_group, gender), c.country AS c, c.age_group AS a,
+           c.gender AS g, c.rev_1m_sum AS x, c.rev_3m_sum AS y, c.buyers AS n,
+           c.rev_3m_sum::DOUBLE / c.rev_1m_sum::DOUBLE AS r
+    FROM buyers b JOIN cube c
+      ON (c.grouping_level >= 4 OR c.country = b.country)
+     AND (c.grouping_level % 4 >= 2 OR c.age_group = b.age_group)
+     AND (c.grouping_level % 2 = 1 OR c.gender = b.gender))
+SELECT DATE '2026-06-01' AS kpi_dt, grouping_level, c AS country, a AS age_group, g AS gender,
+       CAST(round((y - x) * 10000 / x / 10000, 4) AS DECIMAL(12,4)) AS coeff_1m_to_3m,
+       n AS buyers,
+       CASE WHEN n > 1 THEN sqrt(n / (n - 1.0) * sum((rev_3m::DOUBLE - r * rev_1m::DOUBLE) ** 2))
+                            / x::DOUBLE END AS std_error,
+       max(CASE WHEN n > 1 THEN abs((y - rev_3m)::DOUBLE / (x - rev_1m)::DOUBLE - r) END) AS max_shift
+FROM keyed GROUP BY grouping_level, c, a, g, x, y, n"""
+
+COEFFICIENT_CHANGE_EXPLAINED = _with(VERIFIED_CTE, _months("2026-04-01", "2026-06-01"),
+                                     COHORTS_CTE) + """,
+sums AS (
+    SELECT kpi_dt, country, age_group, gender, COUNT(*) AS n, sum(rev_1m)::DOUBLE AS x,
+           sum(rev_3m)::DOUBLE / sum(rev_1m)::DOUBLE - 1 AS growth
+    FROM buyers GROUP BY ALL),
+totals AS (
+    SELECT kpi_dt, sum(rev_1m)::DOUBLE AS x, sum(rev_3m)::DOUBLE / sum(rev_1m)::DOUBLE - 1 AS growth
+    FROM buyers GROUP BY kpi_dt),
+old AS (SELECT s.* EXCLUDE x, s.x / t.x AS share, t.growth AS overall
+        FROM sums s JOIN totals t USING (kpi_dt) WHERE kpi_dt = DATE '2026-04-01'),
+new AS (SELECT s.* EXCLUDE x, s.x / t.x AS share, t.growth AS overall
+        FROM sums s JOIN totals t USING (kpi_dt) WHERE kpi_dt = DATE '2026-06-01'),
+both_months AS (
+    SELECT country, age_group, gender, COALESCE(old.n, 0) AS old_buyers,
+           COALESCE(new.n, 0) AS new_buyers, COALESCE(old.share, 0) AS old_share,
+           COALESCE(new.share, 0) AS new_share, COALESCE(old.growth, new.growth) AS old_growth,
+           COALESCE(new.growth, old.growth) AS new_growth
+    FROM old FULL JOIN new USING (country, age_group, gender))
+SELECT *, (new_share - old_share) * ((old_growth + new_growth) / 2 -
+           (SELECT avg(growth) FROM totals)) AS mix_effect,
+       (new_growth - old_growth) * (old_share + new_share) / 2 AS growth_effect
+FROM both_months WHERE (SELECT COUNT(*) FROM totals) = 2"""
+
+MODEL_RUN_IMPACT = """
+WITH runs AS (
+    SELECT user_id, date_trunc('hour', calc_dt) AS run_hour,
+           arg_max(forecast_1m_usd, (calc_dt, forecast_1m_usd)) AS v
+    FROM verified_forecasts GROUP BY ALL),
+steps AS (SELECT *, lag(v) OVER (PARTITION BY user_id ORDER BY run_hour) AS b FROM runs)
+SELECT CAST(run_hour AS TIMESTAMP) AS run_hour, COUNT(*) AS users,
+       COUNT(*) FILTER (WHERE b IS NULL) AS new_users, COUNT(*) FILTER (WHERE v > b) AS raised,
+       COUNT(*) FILTER (WHERE v < b) AS lowered, COUNT(*) FILTER (WHERE v < 0) AS negative,
+       CAST(sum(v - COALESCE(b, 0)) AS DECIMAL(38,6)) AS net_change_usd
+FROM steps GROUP BY run_hour"""
+
+# ------------------------------------------------------------------ accounts and history
+
+CLEAN_USERS = """
+WITH cleaned AS (
+    SELECT user_id, COALESCE(nullif(upper(trim(country, ' ')), ''), 'UNKNOWN') AS country,
+           COALESCE(nullif(upper(trim(age_group, ' ')), ''), 'UNKNOWN') AS age_group,
+           COALESCE(nullif(upper(trim(gender, ' ')), ''), 'UNKNOWN') AS gender,
+           CAST(registered_at AS TIMESTAMP) AS registered_at
+    FROM users WHERE registered_at IS NOT NULL)
+SELECT user_id, r.country, r.age_group, r.gender, r.registered_at
+FROM (SELECT user_id, min({'registered_at': registered_at, 'country': country,
+                           'age_group': age_group, 'gender': gender}) AS r
+      FROM cleaned GROUP BY user_id)"""
+
+FORECAST_HISTORY = _with(BATCH_CTE, _candidates("coefficients")) + """
+SELECT v.user_id, v.calc_dt AS valid_from, min(later.calc_dt) AS valid_to, v.usd AS forecast_1m_usd,
+       s.coeff_1m_to_3m,
+       CAST(round(CAST(v.usd AS DECIMAL(38,6)) * CAST(1 + s.coeff_1m_to_3m AS DECIMAL(20,4)), 2)
+            AS DECIMAL(18,2)) AS forecast_3m_usd
+FROM (SELECT user_id, calc_dt, max(forecast_1m_usd) AS usd FROM forecast_1m
+      WHERE calc_dt IS NOT NULL GROUP BY ALL) v
+JOIN scores s USING (user_id)
+LEFT JOIN forecast_1m later ON later.user_id = v.user_id AND later.calc_dt > v.calc_dt
+GROUP BY ALL"""

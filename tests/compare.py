@@ -2,11 +2,13 @@
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ("users", "payments", "forecast_1m", "coefficients", "user_forecast_3m")
+TABLES = ("users", "payments", "forecast_1m", "coefficients", "user_forecast_3m",
+          "verified_users", "verified_forecasts")
 
 
 def norm(v):
@@ -37,7 +39,8 @@ def duck_rows(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        if os.path.exists(f"{folder}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, Counter(tuple(norm(x) for x in r) for r in cur.fetchall())

@@ -15,6 +15,8 @@ PAIRS = {
     and callable(getattr(catalog, name))
 }
 PAIRS.update({
+    "incremental_coefficient_build": (streaming_catalog.incremental_coefficient_build,
+                                      sql_statements.INCREMENTAL_COEFFICIENT_BUILD),
     "streaming_latest_forecast": (streaming_catalog.streaming_latest_forecast,
                                   sql_statements.LATEST_FORECAST),
     "streaming_clean_payments": (streaming_catalog.streaming_clean_payments,
