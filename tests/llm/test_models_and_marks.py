@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
+
 from cohortcast.llm.private_data import mark_private_data, sanitised
 from cohortcast.llm.quality_model import score_quality
 from cohortcast.llm.quality_rules import apply_quality_rules
 from cohortcast.llm.sharding import shuffle_into_shards
-from cohortcast.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from cohortcast.llm.toxicity import fit_toxicity, highest_segments, maximal_segments, score_toxicity
 from tests.llm.texts import documents, made_up_texts
 
 
@@ -47,8 +49,34 @@ def test_shards_are_exact_and_lose_nothing(spark):
 
 
 def test_maximal_segments():
-    assert maximal_segments([0, 1, 9], [2.0, 3.0, 4.0], -1.0) == [(0, 1, 5.0), (9, 9, 4.0)]
-    assert maximal_segments([0, 2], [2.0, 3.0], -1.0) == [(0, 2, 4.0)]
+    assert maximal_segments([2.0, 3.0, *[-1.0] * 7, 4.0]) == [(0, 1, 5.0), (9, 9, 4.0)]
+    assert maximal_segments([2.0, -1.0, 3.0]) == [(0, 2, 4.0)]
+    pick = np.random.default_rng(1)
+    lengths = [0, 1, 40, 0, 300, 5]
+    weights, first = pick.normal(-0.3, 1, sum(lengths)), np.cumsum([0, *lengths])
+    best = [max([s for _, _, s in maximal_segments(weights[a:b].tolist())], default=0) for a, b in zip(first[:-1], first[1:], strict=True)]
+    assert np.allclose(highest_segments(weights, first), best)
+
+
+def test_several_moderately_telling_words_make_a_toxic_passage(spark):
+    # Each made-up word is common in clean texts too; only toxic ones have a run of them.
+    pick = random.Random(7)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(200)]
+    telling = ["zonk", "yelp", "vext", "wump", "quob", "jarg"]
+    rows, labels = [], []
+    for i in range(1200):
+        text, toxic = pick.choices(words, k=80), i % 4 == 1
+        if toxic:
+            text[30:36] = pick.sample(telling, 6)
+        else:
+            text[pick.randrange(80)] = pick.choice(telling)
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(toxic)))
+    docs = documents(spark, rows)
+    found = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))).where("held_out").collect()
+    assert sum(r.predicted == labels[r.doc_id][1] for r in found) >= 0.97 * len(found)
+    starts = [r.passages[0].start for r in found if r.predicted]
+    assert starts and all(s == 30 * 6 for s in starts)
 
 
 def test_models_separate_held_out_rows(spark):
