@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import month_lit
-from cohortcast.operators import (audits, cohorts, forecast_versions, quality, reliability,
-                                  scoring, sensitivity)
+from cohortcast.operators import (audits, cohorts, forecast_versions, outlook, quality,
+                                  reliability, scoring, sensitivity)
 from cohortcast.operators.coefficients import key_violations
 from cohortcast.operators.first_month_model import first_month_revenue
 from cohortcast.operators.joins import materialize
@@ -283,6 +283,18 @@ def model_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_versions.model_run_impact(InputFolder(spark, data_dir, names=VERIFIED).forecasts())
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str, as_of="2026-07-01") -> DataFrame:
+    """How much of recent users' forecast revenue is earned, and how much is to come."""
+    t = InputFolder(spark, data_dir, names=VERIFIED)
+    return outlook.revenue_outlook(t.users(), cohorts.clean_payments(t.payments()), t.user_forecasts(), as_of)
+
+
+def cohort_revenue_projection(spark: SparkSession, data_dir: str, as_of="2026-07-01") -> DataFrame:
+    """Each registration month's cumulative revenue, projected to the age of the oldest month."""
+    t = InputFolder(spark, data_dir, names=VERIFIED)
+    return outlook.cohort_revenue_projection(t.users(), cohorts.clean_payments(t.payments()), as_of)
+
+
 def first_month_revenue_model(spark: SparkSession, data_dir: str, as_of=KPI) -> DataFrame:
     """First-month revenue of last month's new users, predicted by a model trained before ``as_of``."""
     t = InputFolder(spark, data_dir, names=VERIFIED)
