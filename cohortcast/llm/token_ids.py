@@ -41,6 +41,10 @@ class BatchEncoder:
             self._id_bytes[i] = len(token)  # a byte-level vocabulary writes each byte as one character
         self._memo = RunMemo(memo)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, without the places of the tokens, which take longer to find."""
+        return [np.array(e.ids, dtype=np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, hashes: np.ndarray, pieces: list[bytes], kinds: np.ndarray) -> None:
         """Add pieces to the memo. Pieces of kind 1 or 2 part from any other of their kind, so many are encoded as one text."""
         alone = np.flatnonzero(kinds == 0).tolist()
@@ -54,13 +58,13 @@ class BatchEncoder:
                 except UnicodeDecodeError:
                     alone += group.tolist()
                     continue
-                ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+                ids = self._ids([text])[0]
                 ends = np.cumsum(np.fromiter(map(len, joined), dtype=np.int64, count=len(joined)))
                 parts = np.diff(np.searchsorted(np.cumsum(self._id_bytes[ids]), ends, side="right"), prepend=0)
                 self._memo.add(hashes[group], ids, parts)
-        for i in alone:
-            ids = self._tokenizer.encode(pieces[i].decode("utf-8", "replace"), add_special_tokens=False).ids
-            self._memo.add(hashes[i : i + 1], np.array(ids, dtype=np.uint32), np.array([len(ids)]))
+        if alone:
+            ids = self._ids([pieces[i].decode("utf-8", "replace") for i in alone])
+            self._memo.add(hashes[alone], np.concatenate(ids), np.array([len(x) for x in ids]))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block's texts, one text after the other, and the bounds of each text in them."""
