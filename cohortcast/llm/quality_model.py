@@ -134,11 +134,11 @@ def fit_network(x: np.ndarray, y: np.ndarray, units: int = 32, epochs: int = 60,
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, threshold: float = 0.5) -> DataFrame:
-    """doc_id, held_out, score (0 to 1, higher is better) and predicted for every document.
+    """doc_id, held_out, score (0 to 1, higher is better), predicted and text_key for every document.
 
     Word vectors come from all texts; the network learns from at most `most_labelled` labelled
     documents. NULL and empty texts are scored from zero vectors; repeated rows are scored alike; other
-    columns are ignored. Without labels of both kinds every document gets the same score.
+    columns are ignored. text_key, the text's xxhash64, tells texts with equal ids apart. Without labels of both kinds every document gets the same score.
     """
     vectors = word_vectors(docs)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -147,9 +147,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 rows = pa.array([r.tobytes() for r in pooled(block, vectors)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, len(block)), rows], names=["doc_id", "features"])
+                own = batch.slice(block.first_row, len(block))
+                yield pa.RecordBatch.from_arrays([own.column(0), rows, own.column(2)], names=["doc_id", "features", "text_key"])
 
-    features = docs.select("doc_id", "text").mapInArrow(pool, f"doc_id {id_type}, features binary").checkpoint()
+    features = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(pool, f"doc_id {id_type}, features binary, text_key long").checkpoint()
     chosen = F.broadcast(training_rows(labels, "quality", most_labelled))  # bounded by most_labelled
     known = features.join(chosen, "doc_id").select("features", "label").toArrow()
     as_array = lambda values: np.frombuffer(b"".join(values), dtype=np.float32).reshape(-1, 2 * DIMENSIONS + 1).astype(np.float64)
@@ -157,7 +158,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probability(as_array(batch.column(1).to_pylist())))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probability(as_array(batch.column(1).to_pylist()))), batch.column(2)], names=["doc_id", "score", "text_key"])
 
-    scored = features.mapInArrow(score, f"doc_id {id_type}, score double")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = features.mapInArrow(score, f"doc_id {id_type}, score double, text_key long")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "text_key")

@@ -118,7 +118,7 @@ def set_keys(docs: DataFrame, n: int, percent: int, id_column: str, text_column:
                 prefix = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
                 place = np.arange(len(hashes)) - (ends - sizes)[texts]
                 rare = place < prefix[texts]
-                cost = np.bincount(texts[rare], weights=2.0 ** (ranks[rare] / 16), minlength=len(block))
+                cost = np.bincount(texts[rare], weights=2.0 ** (ranks[rare] / 16), minlength=len(block)).astype(np.float64)  # whole numbers where no text has a word
                 few = sizes[texts] <= small
                 lacking = mix(total[texts[few]] - own[few] + (sizes[texts[few]] - 1).astype(np.uint64))
                 itself = mix(total + sizes.astype(np.uint64))
