@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.llm import decontamination, packing, private_data, quality_model, similar_sets
@@ -17,29 +17,48 @@ from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.sources.versioned import new_work_dir, shared_dir
 
 
+def _row() -> Column:
+    """What decisions are taken on: a text under its id, as ids may repeat or be NULL."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_row().alias("row"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the dropped ones; a NULL id stays."""
-    return docs.join(broadcast_if_small(dropped.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose row is not among the dropped ones."""
+    dropped = broadcast_if_small(dropped.select(F.col("row").alias("dropped_row")).distinct().checkpoint())
+    return docs.join(dropped, _row().eqNullSafe(dropped["dropped_row"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality model rejects."""
     shared_dir(spark)
     scores = quality_model.score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, scores.where("predicted = 0"))
+    return _without(docs, scores.where("predicted = 0").select(F.struct("doc_id", "text_key").alias("row")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates, and one copy of repeated rows.
+
+    Texts without a word belong to no group.
+    """
     shared_dir(spark)
-    groups = similar_sets.similar_documents(docs, n=5, percent=80)
-    return _without(docs, groups.where("component_id != doc_id"))
+    groups = similar_sets.similar_documents(_texts(docs), n=5, percent=80, id_column="row").checkpoint()
+    kept = _without(docs, groups.where("component_id != row"))
+    copies = groups.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select(F.col("row").alias("repeated_row")).checkpoint()
+    if copies.isEmpty():
+        return kept
+    copies = broadcast_if_small(copies)
+    same = _row().eqNullSafe(copies["repeated_row"])
+    return kept.join(copies, same, "left_anti").unionByName(kept.join(copies, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     shared_dir(spark)
-    return _without(docs, decontamination.benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return _without(docs, decontamination.benchmark_matches(_texts(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="row"))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
