@@ -52,6 +52,12 @@ def month_of(c: Column) -> Column:
     return F.trunc(c.cast("date"), "month")
 
 
+def hour_of(c: Column) -> Column:
+    """Start of the clock hour of a wall-clock time. ``date_trunc`` would pass through the
+    session's time zone, where an hour that daylight saving skips turns into the next one."""
+    return c.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(c))
+
+
 def _micros_of_day(c: Column) -> Column:
     whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * F.lit(1_000_000)
     return whole + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")

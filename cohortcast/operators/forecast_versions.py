@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.functions.columns import hour_of
 from cohortcast.operators.scoring import project
 
 
@@ -33,7 +34,7 @@ def model_run_impact(forecasts: DataFrame) -> DataFrame:
     A NULL forecast counts as no forecast, and so does one without a time.
     """
     known = forecasts.where(F.col("calc_dt").isNotNull() & F.col("forecast_1m_usd").isNotNull())
-    hour = F.date_trunc("hour", F.col("calc_dt")).cast("timestamp_ntz")
+    hour = hour_of(F.col("calc_dt"))
     runs = (known.groupBy("user_id", hour.alias("run_hour"))
             .agg(F.max(F.struct("calc_dt", "forecast_1m_usd")).alias("last"))
             .select("user_id", "run_hour", F.col("last.forecast_1m_usd").alias("value")))
