@@ -42,16 +42,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, and one copy of repeated rows.
 
-    Texts without a word belong to no group.
+    Groups go by id: texts that share one stay or go together, and those with a NULL id stay. Texts
+    without a word belong to no group.
     """
     shared_dir(spark)
-    groups = similar_sets.similar_documents(_texts(docs), n=5, percent=80, id_column="row").checkpoint()
-    kept = _without(docs, groups.where("component_id != row"))
-    copies = groups.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select(F.col("row").alias("repeated_row")).checkpoint()
+    groups = similar_sets.similar_documents(docs, n=5, percent=80).checkpoint()
+    kept = docs.join(broadcast_if_small(groups.where("component_id != doc_id").select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("repeated_id")).checkpoint()
     if copies.isEmpty():
         return kept
     copies = broadcast_if_small(copies)
-    same = _row().eqNullSafe(copies["repeated_row"])
+    same = kept["doc_id"].eqNullSafe(copies["repeated_id"])
     return kept.join(copies, same, "left_anti").unionByName(kept.join(copies, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
