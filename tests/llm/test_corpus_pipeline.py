@@ -17,12 +17,12 @@ def _kept(docs):
     return sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=repr)
 
 
-def test_near_duplicates_are_judged_by_row(spark, scratch):
+def test_one_document_of_each_group_and_one_copy_of_each_row_stay(spark, scratch):
     first, second, third = (t for _, t in made_up_texts()[-3:])
     rows = [(1, first), (1, first), (1, second), (2, second), (3, first + " end"), (None, third), (None, third), (4, third), (5, None), (6, ""), (6, "")]
     kept = corpus_pipeline.one_of_each_group(spark, _documents(spark, rows), scratch)
-    # A NULL id sorts first, so its row stands for its group.
-    assert _kept(kept) == sorted([(1, first), (1, second), (None, third), (5, None), (6, "")], key=repr)
+    # A document without an id stands for no group and stays beside it.
+    assert _kept(kept) == sorted([(1, first), (1, second), (None, third), (4, third), (5, None), (6, "")], key=repr)
     assert kept.columns == _documents(spark, rows).columns
 
 
