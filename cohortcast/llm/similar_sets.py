@@ -27,6 +27,8 @@ COUNTER_BITS = 20
 PARITY_LONGS = 8
 #: Bins of a larger sketch, which counts the shingles in each.
 HISTOGRAM_BINS = 1024
+#: Pairs of histograms that are compared at once.
+PAIRS_AT_ONCE = 500
 
 
 def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -147,16 +149,28 @@ def choose_boundary(nodes: DataFrame, percent: int) -> int:
     return min(range(small + 1), key=total)
 
 
+def within_reach(batch: pa.RecordBatch, percent: int) -> pa.Array:
+    """Which pairs of sets have histograms that differ by no more than the shingles that only one may have.
+
+    A batch is compared in slices, as widened histograms take many times its own memory.
+    """
+    parts = []
+    for at in range(0, batch.num_rows, PAIRS_AT_ONCE):
+        some = batch.slice(at, PAIRS_AT_ONCE)
+        x, y = (np.frombuffer(b"".join(some.column(c).to_pylist()), np.uint8).reshape(-1, HISTOGRAM_BINS).astype(np.int16) for c in ("histogram_a", "histogram_b"))
+        total = some.column("size_a").to_numpy() + some.column("size_b").to_numpy()
+        allowed = total - 2 * -(-percent * total // (100 + percent))
+        parts.append(np.abs(x - y).sum(axis=1) <= allowed)
+    return pa.array(np.concatenate([np.empty(0, bool), *parts]))
+
+
 def plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that the histograms do not rule out: the counts of two sets differ by no more than
     the shingles that only one of them has."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HISTOGRAM_BINS).astype(np.int16) for c in ("histogram_a", "histogram_b"))
-            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            allowed = total - 2 * -(-percent * total // (100 + percent))
-            yield batch.select(["a", "b"]).filter(pa.array(np.abs(x - y).sum(axis=1) <= allowed))
+            yield batch.select(["a", "b"]).filter(within_reach(batch, percent))
 
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("histogram").alias(f"histogram_{side}")), side)

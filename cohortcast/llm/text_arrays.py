@@ -123,36 +123,57 @@ def runs(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class RunMemo:
-    """Remembers a run of values for each 64-bit key, for at most `most` keys at a time."""
+    """Remembers a run of values for each 64-bit key, for at most `most` keys at a time.
+
+    Keys are kept as a sorted array: a Python process that is used again keeps its memo, and a dict of
+    as many keys takes several times the memory.
+    """
 
     def __init__(self, most: int):
         self._most = most
         self._forget()
 
     def _forget(self) -> None:
-        self._rows: dict[int, int] = {}
+        self._keys, self._rows = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)
+        self._added: list[np.ndarray] = []  # keys of the last rows, not sorted in yet
+        self._count = 0
         self._values = np.empty(1 << 16, dtype=np.uint32)
         self._starts = np.zeros(1 << 16, dtype=np.int64)
 
+    def _sort_in(self) -> None:
+        if self._added:
+            keys = np.concatenate(self._added)
+            order = np.argsort(keys)
+            places = np.searchsorted(self._keys, keys[order])
+            self._rows = np.insert(self._rows, places, order + len(self._keys))
+            self._keys = np.insert(self._keys, places, keys[order])
+            self._added = []
+
     def unknown(self, keys: np.ndarray) -> np.ndarray:
         """Positions of the keys that have to be added before all can be taken."""
-        if len(self._rows) + len(keys) > self._most:
+        if self._count + len(keys) > self._most:
             self._forget()
-        return np.flatnonzero([key not in self._rows for key in keys.tolist()])
+        self._sort_in()
+        if not self._count:
+            return np.arange(len(keys))
+        places = np.minimum(np.searchsorted(self._keys, keys), self._count - 1)
+        return np.flatnonzero(self._keys[places] != keys)
 
     def add(self, keys: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> None:
-        """Append runs of the given lengths, which follow each other in `values`."""
-        first, end = len(self._rows), int(self._starts[len(self._rows)])
+        """Append runs of the given lengths, which follow each other in `values`; the keys are unknown so far."""
+        first, end = self._count, int(self._starts[self._count])
         while end + len(values) > len(self._values):
             self._values = np.concatenate([self._values, np.empty_like(self._values)])
         while first + len(keys) >= len(self._starts):
             self._starts = np.concatenate([self._starts, np.empty_like(self._starts)])
         self._values[end : end + len(values)] = values
         self._starts[first + 1 : first + 1 + len(keys)] = end + np.cumsum(lengths)
-        self._rows.update(zip(keys.tolist(), range(first, first + len(keys)), strict=True))
+        self._added.append(keys)
+        self._count += len(keys)
 
     def take(self, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs of keys[order], one after the other, and the bounds of each in them."""
-        rows = np.fromiter(map(self._rows.__getitem__, keys.tolist()), dtype=np.int64, count=len(keys))[order]
+        self._sort_in()
+        rows = self._rows[np.searchsorted(self._keys, keys)][order]
         lengths = self._starts[rows + 1] - self._starts[rows]
         return self._values[runs(lengths, self._starts[rows])], np.concatenate([[0], np.cumsum(lengths)])
